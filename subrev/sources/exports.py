@@ -71,9 +71,9 @@ def checked_records(records: DataFrame) -> DataFrame:
     return joined.withColumn("reason", reason)
 
 
-def load_report(records: DataFrame) -> DataFrame:
+def load_report(records: DataFrame, checked: DataFrame | None = None) -> DataFrame:
     """Per file: target table, ``loaded`` or ``rejected``, loaded and rejected data records."""
-    checked = checked_records(records)
+    checked = checked_records(records) if checked is None else checked
     counts = (checked.groupBy("file_name")
               .agg(F.count_if(F.col("reason").isNull()).alias("rows_loaded"),
                    F.count_if(F.col("reason").isNotNull()).alias("rows_rejected")))
@@ -86,28 +86,33 @@ def load_report(records: DataFrame) -> DataFrame:
             .orderBy("file_name"))
 
 
-def rejected_records(records: DataFrame) -> DataFrame:
+def rejected_records(records: DataFrame, checked: DataFrame | None = None) -> DataFrame:
     """Every rejected data record with its reason and raw text."""
-    return (checked_records(records).where(F.col("reason").isNotNull())
+    checked = checked_records(records) if checked is None else checked
+    return (checked.where(F.col("reason").isNotNull())
             .select("file_name", "record_no", "reason", "record")
             .orderBy("file_name", "record_no"))
 
 
 def target_columns(records: DataFrame, target: str) -> list[str]:
     """Final column names of a target over its accepted files, by first position then name."""
-    heads = export_headers(records)
-    accepted = (file_headers(records).where(~F.col("collided") & (F.col("target_table") == target))
-                .select("file_name"))
-    rows = (heads.join(accepted, "file_name", "left_semi")
-            .groupBy("final_name").agg(F.min("position").alias("p"))
+    heads = (file_headers(records).where(~F.col("collided") & (F.col("target_table") == target))
+             .select(F.posexplode("names").alias("position", "final_name")))
+    rows = (heads.groupBy("final_name").agg(F.min("position").alias("p"))
             .orderBy("p", "final_name").collect())
     return [r["final_name"] for r in rows]
 
 
-def accepted_rows(records: DataFrame, target: str, columns: list[str] | None = None) -> DataFrame:
-    """Accepted data records of a target as string columns (NULL for empty or ``NA``)."""
+def accepted_rows(records: DataFrame, target: str, columns: list[str] | None = None,
+                  checked: DataFrame | None = None) -> DataFrame:
+    """Accepted data records of a target as string columns (NULL for empty or ``NA``).
+
+    ``checked`` may pass the output of ``checked_records`` when it is already
+    stored, so the records are not parsed again.
+    """
     columns = target_columns(records, target) if columns is None else columns
-    ok = checked_records(records).where(F.col("reason").isNull() & (F.col("target_table") == target))
+    checked = checked_records(records) if checked is None else checked
+    ok = checked.where(F.col("reason").isNull() & (F.col("target_table") == target))
     m = F.map_from_arrays("names", "fields")
     return ok.select("file_name", "record_no",
                      *[null_token(F.element_at(m, F.lit(c))).alias(c) for c in columns])
@@ -141,10 +146,10 @@ def infer_types(rows: DataFrame, columns: list[str]) -> dict[str, str]:
     return out
 
 
-def typed_rows(records: DataFrame, target: str) -> DataFrame:
+def typed_rows(records: DataFrame, target: str, checked: DataFrame | None = None) -> DataFrame:
     """Accepted rows of a target with inferred column types, as the loader writes them."""
     columns = target_columns(records, target)
-    rows = accepted_rows(records, target, columns)
+    rows = accepted_rows(records, target, columns, checked)
     types = infer_types(rows, columns)
     casts = []
     for c in columns:
@@ -159,17 +164,26 @@ def typed_rows(records: DataFrame, target: str) -> DataFrame:
 
 
 def ingest_export_records(records: DataFrame, mode: str = "append", root: str | None = None,
-                          quarantine_table: str = "export_quarantine") -> DataFrame:
+                          quarantine_table: str = "export_quarantine",
+                          parsed_table: str = "export_records_parsed") -> DataFrame:
     """Load accepted rows into the target tables and set rejected records aside.
 
-    ``mode="append"`` adds to the tables, so a rerun appends again;
+    The records are parsed and checked once and stored as ``parsed_table``
+    in the same folder; every later step reads that table, which also cuts
+    the lineage a restarted task would otherwise recompute.
+    ``mode="append"`` adds to the target tables, so a rerun appends again;
     ``mode="overwrite"`` replaces them.  Returns the per-file load report.
     """
+    spark = records.sparkSession
+    save_table(checked_records(records), parsed_table, "overwrite", root, register=False)
+    checked = load_table(spark, parsed_table, root)
+    headers = records.where(F.col("record_no") == 0)
     for target in TARGETS:
-        if target_columns(records, target):
-            save_table(typed_rows(records, target).drop("file_name", "record_no"), target, mode, root)
-    save_table(rejected_records(records), quarantine_table, mode, root)
-    return load_report(records)
+        if target_columns(headers, target):
+            rows = typed_rows(headers, target, checked).drop("file_name", "record_no")
+            save_table(rows, target, mode, root, register=False)
+    save_table(rejected_records(records, checked), quarantine_table, mode, root, register=False)
+    return load_report(headers, checked)
 
 
 def load_csv_files(spark: SparkSession, files: dict[str, list[str]], mode: str = "append",
