@@ -71,13 +71,14 @@ def checked_records(records: DataFrame) -> DataFrame:
     return joined.withColumn("reason", reason)
 
 
-def load_report(records: DataFrame, checked: DataFrame | None = None) -> DataFrame:
+def load_report(records: DataFrame, checked: DataFrame | None = None,
+                heads: DataFrame | None = None) -> DataFrame:
     """Per file: target table, ``loaded`` or ``rejected``, loaded and rejected data records."""
     checked = checked_records(records) if checked is None else checked
     counts = (checked.groupBy("file_name")
               .agg(F.count_if(F.col("reason").isNull()).alias("rows_loaded"),
                    F.count_if(F.col("reason").isNotNull()).alias("rows_rejected")))
-    files = file_headers(records).select("file_name", "target_table", "collided")
+    files = (file_headers(records) if heads is None else heads).select("file_name", "target_table", "collided")
     status = F.when(F.col("collided") | F.col("target_table").isNull(), "rejected").otherwise("loaded")
     return (files.join(counts, "file_name", "left")
             .select("file_name", "target_table", status.alias("status"),
@@ -94,9 +95,13 @@ def rejected_records(records: DataFrame, checked: DataFrame | None = None) -> Da
             .orderBy("file_name", "record_no"))
 
 
-def target_columns(records: DataFrame, target: str) -> list[str]:
-    """Final column names of a target over its accepted files, by first position then name."""
-    heads = (file_headers(records).where(~F.col("collided") & (F.col("target_table") == target))
+def target_columns(records: DataFrame, target: str, heads: DataFrame | None = None) -> list[str]:
+    """Final column names of a target over its accepted files, by first position then name.
+
+    ``heads`` may pass the output of ``file_headers`` when it is already stored.
+    """
+    heads = file_headers(records) if heads is None else heads
+    heads = (heads.where(~F.col("collided") & (F.col("target_table") == target))
              .select(F.posexplode("names").alias("position", "final_name")))
     rows = (heads.groupBy("final_name").agg(F.min("position").alias("p"))
             .orderBy("p", "final_name").collect())
@@ -146,9 +151,10 @@ def infer_types(rows: DataFrame, columns: list[str]) -> dict[str, str]:
     return out
 
 
-def typed_rows(records: DataFrame, target: str, checked: DataFrame | None = None) -> DataFrame:
+def typed_rows(records: DataFrame, target: str, checked: DataFrame | None = None,
+               columns: list[str] | None = None) -> DataFrame:
     """Accepted rows of a target with inferred column types, as the loader writes them."""
-    columns = target_columns(records, target)
+    columns = target_columns(records, target) if columns is None else columns
     rows = accepted_rows(records, target, columns, checked)
     types = infer_types(rows, columns)
     casts = []
@@ -165,25 +171,30 @@ def typed_rows(records: DataFrame, target: str, checked: DataFrame | None = None
 
 def ingest_export_records(records: DataFrame, mode: str = "append", root: str | None = None,
                           quarantine_table: str = "export_quarantine",
-                          parsed_table: str = "export_records_parsed") -> DataFrame:
+                          parsed_table: str = "export_records_parsed",
+                          headers_table: str = "export_file_headers") -> DataFrame:
     """Load accepted rows into the target tables and set rejected records aside.
 
-    The records are parsed and checked once and stored as ``parsed_table``
-    in the same folder; every later step reads that table, which also cuts
-    the lineage a restarted task would otherwise recompute.
-    ``mode="append"`` adds to the target tables, so a rerun appends again;
-    ``mode="overwrite"`` replaces them.  Returns the per-file load report.
+    The records are parsed and checked once and stored as ``parsed_table``,
+    and the per-file headers as ``headers_table``, in the same folder; every
+    later step reads those tables, which also cuts the lineage a restarted
+    task would otherwise recompute.  ``mode="append"`` adds to the target
+    tables, so a rerun appends again; ``mode="overwrite"`` replaces them.
+    Returns the per-file load report.
     """
     spark = records.sparkSession
+    headers = records.where(F.col("record_no") == 0)
+    save_table(file_headers(headers), headers_table, "overwrite", root, register=False)
+    heads = load_table(spark, headers_table, root)
     save_table(checked_records(records), parsed_table, "overwrite", root, register=False)
     checked = load_table(spark, parsed_table, root)
-    headers = records.where(F.col("record_no") == 0)
     for target in TARGETS:
-        if target_columns(headers, target):
-            rows = typed_rows(headers, target, checked).drop("file_name", "record_no")
+        columns = target_columns(headers, target, heads)
+        if columns:
+            rows = typed_rows(headers, target, checked, columns).drop("file_name", "record_no")
             save_table(rows, target, mode, root, register=False)
     save_table(rejected_records(records, checked), quarantine_table, mode, root, register=False)
-    return load_report(headers, checked)
+    return load_report(headers, checked, heads)
 
 
 def load_csv_files(spark: SparkSession, files: dict[str, list[str]], mode: str = "append",
