@@ -21,8 +21,14 @@ def latest_field(field: str) -> Column:
 
 
 def invoice_event_state(events: DataFrame) -> DataFrame:
-    """Per invoice: the latest non-NULL value of each field, event count and last event time."""
+    """Per invoice: the latest non-NULL value of each field, event count and last event time.
+
+    ``events`` holds one row per event id (the output of ``unique_events``),
+    so a plain count is the number of distinct events; a distinct count
+    beside the other aggregates would make Spark expand and shuffle every
+    row twice.
+    """
     return events.groupBy("invoice_id").agg(
         *[latest_field(f).alias(f) for f in EVENT_FIELDS],
-        F.count_distinct("event_id").alias("event_count"),
+        F.count(F.lit(1)).alias("event_count"),
         F.max("event_ts").alias("last_event_ts"))
