@@ -7,21 +7,22 @@ caps each customer's current MRR at its base MRR, so it only measures
 revenue kept.  The usual lags are 1 (month over month) and 12 (year over
 year).
 
-Customer MRR is first reduced to one row per (month, customer); the base
-rows are shifted by each lag and left-joined to the same table on
-(customer, month), so the join key carries the month and a customer with
-many months still spreads over many partitions.  The month bounds are one
-aggregate row.
+Customer MRR is first reduced to one row per (month, customer).  A window
+partitioned by customer and ordered by month index then reads, for each
+base row, the MRR exactly L months later with a ``rangeBetween(L, L)``
+frame, so there is no self-join; each window partition holds at most one
+row per month of one customer's history.  The last month of the data is one
+aggregate row over the filtered invoice scan.
 """
 
 from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from subrev.functions import month_index, month_label, rounded_share
+from subrev.functions import is_paid_subscription, month_index, month_label, rounded_share, utc_day
 from subrev.functions.calendar import month_from_index
 from subrev.operators.lines import revenue_lines
 from subrev.plans import duckdb_sql as q
@@ -43,15 +44,21 @@ def net_revenue_retention(invoices: DataFrame, lags: Sequence[int] = LAGS) -> Da
     lines = revenue_lines(invoices).where(F.col("customer_id").isNotNull())
     cm = (lines.groupBy(month_index("day").alias("m"), "customer_id")
           .agg(F.coalesce(F.round(F.sum("revenue_eur"), 2), F.lit(0)).cast("decimal(38,2)").alias("mrr")))
-    last = cm.agg(F.max("m").alias("last_m"))
-    base = (cm.where(F.col("mrr") > 0)
-            .select("customer_id", F.col("mrr").alias("base_mrr"),
-                    F.explode(F.array(*[F.lit(int(n)) for n in lags])).alias("lag_months"),
-                    F.col("m").alias("base_m"))
-            .withColumn("m", F.col("base_m") + F.col("lag_months")))
-    now = F.coalesce(F.col("mrr"), F.lit(0))
-    joined = (base.join(F.broadcast(last), F.col("m") <= F.col("last_m"))
-              .join(cm, ["m", "customer_id"], "left"))
+    last = (invoices.where(is_paid_subscription() & F.col("customer_id").isNotNull())
+            .agg(F.max(month_index(utc_day("invoice_ts"))).alias("last_m")))
+    by_customer = Window.partitionBy("customer_id").orderBy("m")
+    later = F.array(*[F.struct(F.lit(int(n)).alias("lag_months"),
+                               F.sum("mrr").over(by_customer.rangeBetween(int(n), int(n))).alias("now"))
+                      for n in lags])
+    base = (cm.select("customer_id", F.col("m").alias("base_m"), F.col("mrr").alias("base_mrr"),
+                      later.alias("later"))
+            .where(F.col("base_mrr") > 0)
+            .select("customer_id", "base_m", "base_mrr", F.explode("later").alias("l"))
+            .select("customer_id", "base_m", "base_mrr", "l.lag_months",
+                    (F.col("base_m") + F.col("l.lag_months")).alias("m"),
+                    F.coalesce("l.now", F.lit(0)).alias("now_mrr")))
+    now = F.col("now_mrr")
+    joined = base.join(F.broadcast(last), F.col("m") <= F.col("last_m"))
     per = (joined.groupBy("m", "lag_months", "base_m")
            .agg(F.count(F.lit(1)).alias("base_customers"),
                 F.count_if(now > 0).alias("retained_customers"),
