@@ -1,10 +1,11 @@
 """Churn propensity: the chance a paying customer skips next month's subscription payment.
 
 The training grain is one row per (customer, month with a paid subscription
-line).  Invoices are first reduced to that grain by aggregation (map-side
-partial, shuffle on customer and month), so a customer with a very large
-share of invoices still contributes one row per paying month; the per-customer
-windows that follow then see at most one row per month of history.
+line).  Invoices are first reduced to revenue lines and then to that grain
+by aggregation (map-side partial, shuffle on the line and then on customer
+and month), so a customer with a very large share of invoices still
+contributes one row per paying month; the per-customer windows that follow
+then see at most one row per month of history.
 
 Features, all known at the end of the month:
 
@@ -35,9 +36,8 @@ from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from subrev.functions import is_paid_subscription, month_index, month_label, utc_day
+from subrev.functions import eur_value, is_paid_subscription, month_index, month_label, utc_day
 from subrev.functions.calendar import month_from_index
-from subrev.operators.lines import revenue_lines
 from subrev.session import checkpoint_root, ensure_utc
 from subrev.sources import read_table
 
@@ -51,14 +51,16 @@ def churn_panel(invoices: DataFrame) -> DataFrame:
     ``churned_next`` is NULL in the last month of the data, where the next
     month is not observed yet.
     """
-    lines = revenue_lines(invoices).where(F.col("customer_id").isNotNull())
-    revenue = (lines.groupBy("customer_id", month_index("day").alias("m"))
-               .agg(F.coalesce(F.sum("revenue_eur"), F.lit(0)).cast("double").alias("revenue")))
-    coupons = (invoices.where(is_paid_subscription() & F.col("customer_id").isNotNull())
-               .groupBy("customer_id", month_index(utc_day("invoice_ts")).alias("m"))
-               .agg(F.max(F.col("coupon").isNotNull()).alias("used_coupon")))
-    months = revenue.join(coupons, ["customer_id", "m"], "left")
-    last = months.agg(F.max("m").alias("last_m"))
+    paying = invoices.where(is_paid_subscription() & F.col("customer_id").isNotNull())
+    # The revenue lines (distinct day, customer, amount, currency) with a flag
+    # of whether any invoice behind the line used a coupon.
+    lines = (paying.groupBy(utc_day("invoice_ts").alias("day"), "customer_id", "total", "currency")
+             .agg(F.max(F.col("coupon").isNotNull()).alias("coupon"))
+             .withColumn("revenue_eur", eur_value("total", "currency")))
+    months = (lines.groupBy("customer_id", month_index("day").alias("m"))
+              .agg(F.coalesce(F.sum("revenue_eur"), F.lit(0)).cast("double").alias("revenue"),
+                   F.max("coupon").alias("used_coupon")))
+    last = paying.agg(F.max(month_index(utc_day("invoice_ts"))).alias("last_m"))
 
     w = Window.partitionBy("customer_id").orderBy("m")
     prev_m, prev_rev, next_m = F.lag("m").over(w), F.lag("revenue").over(w), F.lead("m").over(w)
