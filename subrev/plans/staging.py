@@ -124,7 +124,7 @@ def customers_sharing_email(customers: DataFrame) -> DataFrame:
             .orderBy("email_norm"))
 
 
-def customer_identity_clusters(customers: DataFrame, max_rounds: int = 100) -> DataFrame:
+def customer_identity_clusters(customers: DataFrame, max_rounds: int | None = None) -> DataFrame:
     """Group customer ids linked through shared normalised emails into components.
 
     Label propagation on the customer-email graph: each email takes the
@@ -133,6 +133,8 @@ def customer_identity_clusters(customers: DataFrame, max_rounds: int = 100) -> D
     aggregations whose result is checkpointed to the shared checkpoint
     folder, which bounds lineage and lets a lost executor's work be redone
     from the last round.  ``cluster_id`` is the least id of the component.
+    The rounds run until no label changes; a ``max_rounds`` that is reached
+    first raises instead of returning unfinished components.
     """
     spark = customers.sparkSession
     checkpoint_root(spark)
@@ -141,7 +143,11 @@ def customer_identity_clusters(customers: DataFrame, max_rounds: int = 100) -> D
              .select(F.lower(F.regexp_replace("email", r"^\s+|\s+$", "")).alias("email"), "customer_id")
              .distinct().checkpoint(eager=True))
     labels = ids.select("customer_id", F.col("customer_id").alias("label")).checkpoint(eager=True)
-    for _ in range(max_rounds):
+    rounds = 0
+    while True:
+        if max_rounds is not None and rounds >= max_rounds:
+            raise RuntimeError(f"identity clusters did not converge within {max_rounds} rounds")
+        rounds += 1
         email_label = (edges.join(labels, "customer_id")
                        .groupBy("email").agg(F.min("label").alias("label")))
         pushed = (edges.join(email_label, "email")

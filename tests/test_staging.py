@@ -88,3 +88,19 @@ def test_identity_clusters_match_brute_force(spark, odd_dir):
     got = {r["customer_id"]: (r["cluster_id"], r["cluster_size"])
            for r in st.customer_identity_clusters(customers).collect()}
     assert got == expected
+
+
+def test_identity_clusters_long_chain_and_round_limit(spark):
+    # Made-up chain: customer k shares an email with k + 1, so labels need many
+    # rounds to travel from one end to the other.
+    n = 12
+    rows = []
+    for k in range(n):
+        rows.append(_customer(f"k{k:02d}", f"e{k}@x.test"))
+        if k + 1 < n:
+            rows.append(_customer(f"k{k + 1:02d}", f"e{k}@x.test"))
+    customers = spark.createDataFrame(rows, CUSTOMERS_SCHEMA)
+    got = {(r["cluster_id"], r["cluster_size"]) for r in st.customer_identity_clusters(customers).collect()}
+    assert got == {("k00", n)}
+    with pytest.raises(RuntimeError):
+        st.customer_identity_clusters(customers, max_rounds=2).collect()
