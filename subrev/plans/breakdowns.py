@@ -226,6 +226,33 @@ def monthly_mrr_as_of_close(invoices: DataFrame, close_days: int = 5) -> DataFra
         .orderBy("month_year"))
 
 
+def _in_eur(amount: F.Column) -> F.Column:
+    # The rate is applied before any division, so quotients keep 15 decimal
+    # places and round to cents exactly.
+    return (F.when(F.lower("currency") == "usd", amount * F.lit(FIXED_USD))
+            .when(F.lower("currency") == "eur", amount))
+
+
+def active_subscription_months(subscriptions: DataFrame, first_idx, last_idx,
+                               value: F.Column, keep=()) -> DataFrame:
+    """One row per (month index ``m``, subscription active at that month end) in [first, last].
+
+    A subscription is active at a month end when it started by then and was
+    not canceled by then.  ``first_idx`` and ``last_idx`` are month indices
+    (ints or scalar columns).  Columns: ``m``, ``customer_id``, ``keep`` and
+    ``v`` (``value``).  Each subscription expands only to its active months.
+    """
+    first, last = F.lit(first_idx) if isinstance(first_idx, int) else first_idx, \
+        F.lit(last_idx) if isinstance(last_idx, int) else last_idx
+    start_idx = month_index(utc_day("started_at"))
+    end_idx = F.coalesce(month_index(utc_day("canceled_at")) - 1, last)
+    lo = F.greatest(start_idx, first)
+    hi = F.least(end_idx, last)
+    return (subscriptions.select("customer_id", *keep, value.alias("v"), lo.alias("lo"), hi.alias("hi"))
+            .where(F.col("lo") <= F.col("hi"))
+            .select("customer_id", *keep, "v", F.explode(F.sequence("lo", "hi")).alias("m")))
+
+
 def contracted_mrr_snapshot(subscriptions: DataFrame, first_month: str, last_month: str) -> DataFrame:
     """Contracted MRR of active subscriptions at each month end from ``first_month`` to ``last_month``.
 
@@ -237,19 +264,9 @@ def contracted_mrr_snapshot(subscriptions: DataFrame, first_month: str, last_mon
     y0, m0 = (int(x) for x in first_month.split("-"))
     y1, m1 = (int(x) for x in last_month.split("-"))
     first_idx, last_idx = y0 * 12 + m0 - 1, y1 * 12 + m1 - 1
-    start_idx = month_index(utc_day("started_at"))
-    end_idx = F.coalesce(month_index(utc_day("canceled_at")) - 1, F.lit(last_idx))
-    lo = F.greatest(start_idx, F.lit(first_idx))
-    hi = F.least(end_idx, F.lit(last_idx))
-    amount = F.col("unit_amount") * F.col("quantity")
-    # The rate is applied before dividing by 12, so the quotient keeps 15
-    # decimal places and rounds to cents exactly.
-    in_eur = (F.when(F.lower("currency") == "usd", amount * F.lit(FIXED_USD))
-              .when(F.lower("currency") == "eur", amount))
+    in_eur = _in_eur(F.col("unit_amount") * F.col("quantity"))
     value = F.round(F.when(F.col("billing_interval") == "year", in_eur / F.lit(12)).otherwise(in_eur), 2)
-    active = (subscriptions.select("customer_id", value.alias("v"), lo.alias("lo"), hi.alias("hi"))
-              .where(F.col("lo") <= F.col("hi"))
-              .select("customer_id", "v", F.explode(F.sequence("lo", "hi")).alias("m")))
+    active = active_subscription_months(subscriptions, first_idx, last_idx, value)
     per_customer = (active.groupBy("m", "customer_id")
                     .agg(F.count(F.lit(1)).alias("subs"), F.sum("v").alias("s"),
                          F.count_if(F.col("v").isNull()).alias("unconverted")))
@@ -268,6 +285,39 @@ def contracted_mrr_snapshot(subscriptions: DataFrame, first_month: str, last_mon
             .orderBy("month_year"))
 
 
+def arr_by_plan(subscriptions: DataFrame, invoices: DataFrame) -> DataFrame:
+    """Contracted annual recurring revenue per (month end, plan, billing interval).
+
+    The months run over the invoice span; the bounds are scalar subqueries,
+    not values brought to the driver.  A subscription's ARR is its yearly
+    amount, or twelve times its monthly amount, in EUR at the fixed rates,
+    rounded to cents; amounts are summed per (month, plan, interval,
+    customer) before the totals, so ``active_customers`` is exact.  Plans
+    are kept as exported.
+    """
+    idx = month_index(utc_day("invoice_ts"))
+    first = invoices.select(F.min(idx)).scalar()
+    last = invoices.select(F.max(idx)).scalar()
+    in_eur = _in_eur(F.col("unit_amount") * F.col("quantity"))
+    value = F.round(F.when(F.col("billing_interval") == "year", in_eur).otherwise(in_eur * F.lit(12)), 2)
+    keys = ["plan", "billing_interval"]
+    active = active_subscription_months(subscriptions, first, last, value, keep=keys)
+    per_customer = (active.groupBy("m", *keys, "customer_id")
+                    .agg(F.count(F.lit(1)).alias("subs"), F.sum("v").alias("s"),
+                         F.count_if(F.col("v").isNull()).alias("unconverted")))
+    per_plan = (per_customer.groupBy("m", *keys)
+                .agg(F.sum("subs").alias("active_subscriptions"),
+                     F.count("customer_id").alias("active_customers"),
+                     F.sum("s").alias("s"), F.sum("unconverted").alias("unconverted")))
+    return (per_plan.select(month_label(month_from_index("m")).alias("month_year"), *keys,
+                            F.col("active_subscriptions").cast("bigint"),
+                            F.col("active_customers").cast("bigint"),
+                            F.coalesce("s", F.lit(0)).cast("decimal(38,2)").alias("contracted_arr_eur"),
+                            F.col("unconverted").cast("bigint"))
+            .orderBy("month_year", F.col("plan").asc_nulls_first(),
+                     F.col("billing_interval").asc_nulls_first()))
+
+
 def _job(fn, *tables, **kwargs):
     def job(spark: SparkSession, data_dir: str) -> DataFrame:
         ensure_utc(spark)
@@ -288,6 +338,7 @@ run_monthly_mrr_by_invoice = _job(monthly_mrr_by_invoice, "invoices")
 run_monthly_mrr_as_of_close = _job(monthly_mrr_as_of_close, "invoices")
 run_contracted_mrr_snapshot = _job(contracted_mrr_snapshot, "subscriptions",
                                    first_month=SNAPSHOT_FIRST_MONTH, last_month=SNAPSHOT_LAST_MONTH)
+run_arr_by_plan = _job(arr_by_plan, "subscriptions", "invoices")
 
 
 _LINES = f"""lines AS (
@@ -490,3 +541,28 @@ SELECT strftime(months.m, '%Y-%m') AS month_year, count(a.subscription_id) AS ac
   count(a.subscription_id) FILTER (WHERE a.e IS NULL) AS unconverted
 FROM months LEFT JOIN a ON months.m = a.m GROUP BY 1 ORDER BY 1
 """
+
+# Contracted ARR per month end, plan and interval over the invoice span in DuckDB SQL,
+# a check of ``arr_by_plan``.
+ARR_BY_PLAN_SQL = """
+WITH span AS (
+  SELECT min(CAST(date_trunc('month', CAST(timezone('UTC', invoice_ts) AS DATE)) AS DATE)) AS lo,
+         max(CAST(date_trunc('month', CAST(timezone('UTC', invoice_ts) AS DATE)) AS DATE)) AS hi
+  FROM invoices
+), months AS (
+  SELECT CAST(unnest(generate_series(lo, hi, INTERVAL 1 MONTH)) AS DATE) AS m FROM span
+), s AS (
+  SELECT *, round(CASE WHEN billing_interval = 'year' THEN e ELSE e * 12 END, 2) AS arr
+  FROM (SELECT *, CASE WHEN lower(currency) = 'usd' THEN unit_amount * quantity * 0.91
+                       WHEN lower(currency) = 'eur' THEN unit_amount * quantity END AS e FROM subscriptions)
+), a AS (
+  SELECT months.m, s.subscription_id, s.customer_id, s.plan, s.billing_interval, s.arr FROM months JOIN s
+    ON s.started_at < CAST(months.m + INTERVAL 1 MONTH AS TIMESTAMP) AT TIME ZONE 'UTC'
+   AND (s.canceled_at IS NULL OR s.canceled_at >= CAST(months.m + INTERVAL 1 MONTH AS TIMESTAMP) AT TIME ZONE 'UTC')
+)
+SELECT strftime(m, '%Y-%m') AS month_year, plan, billing_interval,
+       count(*) AS active_subscriptions, count(DISTINCT customer_id) AS active_customers,
+       CAST(coalesce(sum(arr), 0) AS DECIMAL(38,2)) AS contracted_arr_eur,
+       count(*) FILTER (WHERE arr IS NULL) AS unconverted
+FROM a GROUP BY 1, 2, 3 ORDER BY 1, 2 NULLS FIRST, 3 NULLS FIRST
+"""

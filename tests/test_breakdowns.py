@@ -19,6 +19,7 @@ CASES = {
     "monthly_mrr_by_invoice": (b.run_monthly_mrr_by_invoice, b.MONTHLY_MRR_BY_INVOICE_SQL, True),
     "monthly_mrr_as_of_close": (b.run_monthly_mrr_as_of_close, b.MONTHLY_MRR_AS_OF_CLOSE_SQL, True),
     "contracted_mrr_snapshot": (b.run_contracted_mrr_snapshot, b.CONTRACTED_MRR_SNAPSHOT_SQL, True),
+    "arr_by_plan": (b.run_arr_by_plan, b.ARR_BY_PLAN_SQL, False),
 }
 
 
