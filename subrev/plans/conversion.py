@@ -52,18 +52,19 @@ def trial_outcomes(subscriptions: DataFrame, invoices: DataFrame) -> DataFrame:
 def trial_conversion(subscriptions: DataFrame, invoices: DataFrame) -> DataFrame:
     """Per trial-end month: trials, conversions within a month, later payers, never paid, the rate."""
     outcomes = trial_outcomes(subscriptions, invoices)
-    data_end = invoices.agg(F.max("invoice_ts").alias("data_end"))
+    # The last invoice time of the data, as a scalar subquery.
+    data_end = invoices.select(F.max("invoice_ts")).scalar()
     per = (outcomes.groupBy(month_label(utc_day("trial_end")).alias("trial_end_month"))
            .agg(F.count(F.lit(1)).alias("trials"),
                 F.count_if("converted").alias("converted"),
                 F.count_if(~F.col("converted") & F.col("paid_after_window")).alias("converted_later"),
                 F.count_if(~F.col("converted") & ~F.col("paid_after_window")).alias("never_paid")))
     month_end = F.add_months(F.to_date(F.concat("trial_end_month", F.lit("-01"))), 2)
-    return (per.join(F.broadcast(data_end), how="inner")
+    return (per
             .select("trial_end_month", F.col("trials").cast("bigint"), F.col("converted").cast("bigint"),
                     F.col("converted_later").cast("bigint"), F.col("never_paid").cast("bigint"),
                     rounded_share("converted", "trials").alias("conversion_rate"),
-                    (utc_day("data_end") >= month_end).alias("window_complete"))
+                    (utc_day(data_end) >= month_end).alias("window_complete"))
             .orderBy("trial_end_month"))
 
 

@@ -37,8 +37,8 @@ def trend_fit(series: DataFrame, fit_months: int = 12) -> DataFrame:
     """One row: slope, intercept, residual standard error and the last observed month index."""
     pts = (series.where(F.col("mrr_eur").isNotNull())
            .select(month_index("month_year").alias("x"), F.col("mrr_eur").cast("double").alias("y")))
-    last = pts.agg(F.max("x").alias("last_x"))
-    recent = pts.join(last, F.col("x") > F.col("last_x") - fit_months)
+    last_x = pts.select(F.max("x")).scalar()
+    recent = pts.where(F.col("x") > last_x - fit_months)
     sums = recent.agg(F.count(F.lit(1)).alias("n"), F.sum("x").alias("sx"), F.sum("y").alias("sy"),
                       F.sum(F.col("x") * F.col("x")).alias("sxx"),
                       F.sum(F.col("x") * F.col("y")).alias("sxy"),
@@ -80,11 +80,10 @@ def mrr_forecast(series: DataFrame, horizon: int = 6, fit_months: int = 12) -> D
 def backtest_forecast(series: DataFrame, holdout: int = 3, fit_months: int = 12) -> DataFrame:
     """Fit without the last ``holdout`` calendar months and compare the forecast with what happened.
 
-    The last month comes from a one-row aggregate joined back to the series.
+    The last month is a scalar subquery over the series.
     """
-    last = series.agg(F.max(month_index("month_year")).alias("last_x"))
-    cut = series.join(last, how="inner").withColumn(
-        "held", month_index("month_year") > F.col("last_x") - holdout)
+    last_x = series.select(F.max(month_index("month_year"))).scalar()
+    cut = series.withColumn("held", month_index("month_year") > last_x - holdout)
     train = cut.where(~F.col("held")).select("month_year", "mrr_eur")
     actual = cut.where(F.col("held")).select("month_year", F.col("mrr_eur").alias("actual"))
     fc = mrr_forecast(train, horizon=holdout, fit_months=fit_months)

@@ -60,7 +60,8 @@ def churn_panel(invoices: DataFrame) -> DataFrame:
     months = (lines.groupBy("customer_id", month_index("day").alias("m"))
               .agg(F.coalesce(F.sum("revenue_eur"), F.lit(0)).cast("double").alias("revenue"),
                    F.max("coupon").alias("used_coupon")))
-    last = paying.agg(F.max(month_index(utc_day("invoice_ts"))).alias("last_m"))
+    # The last month of the data, as a scalar subquery.
+    last_m = paying.select(F.max(month_index(utc_day("invoice_ts")))).scalar()
 
     w = Window.partitionBy("customer_id").orderBy("m")
     prev_m, prev_rev, next_m = F.lag("m").over(w), F.lag("revenue").over(w), F.lead("m").over(w)
@@ -74,9 +75,9 @@ def churn_panel(invoices: DataFrame) -> DataFrame:
     change = F.when(consecutive, F.log1p(F.greatest("revenue", F.lit(0.0)))
                     - F.log1p(F.greatest("prev_revenue", F.lit(0.0))))
     tenure = F.col("m") - F.col("first_m")
-    label = F.when(F.col("m") < F.col("last_m"),
+    label = F.when(F.col("m") < last_m,
                    F.coalesce(F.col("next_m") != F.col("m") + 1, F.lit(True)))
-    return (panel.join(F.broadcast(last), how="inner")
+    return (panel
             .select("customer_id", "m",
                     F.log1p(F.greatest("revenue", F.lit(0.0))).alias("log_revenue"),
                     F.coalesce(change, F.lit(0.0)).alias("revenue_change"),

@@ -11,8 +11,8 @@ Customer MRR is first reduced to one row per (month, customer).  A window
 partitioned by customer and ordered by month index then reads, for each
 base row, the MRR exactly L months later with a ``rangeBetween(L, L)``
 frame, so there is no self-join; each window partition holds at most one
-row per month of one customer's history.  The last month of the data is one
-aggregate row over the filtered invoice scan.
+row per month of one customer's history.  The last month of the data is a
+scalar subquery over the filtered invoice scan.
 """
 
 from __future__ import annotations
@@ -44,8 +44,9 @@ def net_revenue_retention(invoices: DataFrame, lags: Sequence[int] = LAGS) -> Da
     lines = revenue_lines(invoices).where(F.col("customer_id").isNotNull())
     cm = (lines.groupBy(month_index("day").alias("m"), "customer_id")
           .agg(F.coalesce(F.round(F.sum("revenue_eur"), 2), F.lit(0)).cast("decimal(38,2)").alias("mrr")))
-    last = (invoices.where(is_paid_subscription() & F.col("customer_id").isNotNull())
-            .agg(F.max(month_index(utc_day("invoice_ts"))).alias("last_m")))
+    # The last month of the data, as a scalar subquery.
+    last_m = (invoices.where(is_paid_subscription() & F.col("customer_id").isNotNull())
+              .select(F.max(month_index(utc_day("invoice_ts")))).scalar())
     by_customer = Window.partitionBy("customer_id").orderBy("m")
     later = F.array(*[F.struct(F.lit(int(n)).alias("lag_months"),
                                F.sum("mrr").over(by_customer.rangeBetween(int(n), int(n))).alias("now"))
@@ -58,7 +59,7 @@ def net_revenue_retention(invoices: DataFrame, lags: Sequence[int] = LAGS) -> Da
                     (F.col("base_m") + F.col("l.lag_months")).alias("m"),
                     F.coalesce("l.now", F.lit(0)).alias("now_mrr")))
     now = F.col("now_mrr")
-    joined = base.join(F.broadcast(last), F.col("m") <= F.col("last_m"))
+    joined = base.where(F.col("m") <= last_m)
     per = (joined.groupBy("m", "lag_months", "base_m")
            .agg(F.count(F.lit(1)).alias("base_customers"),
                 F.count_if(now > 0).alias("retained_customers"),

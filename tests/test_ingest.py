@@ -10,7 +10,6 @@ import csv
 import os
 import re
 
-import pytest
 from pyspark.sql import functions as F
 
 from subrev.functions.headers import RENAMES, split_csv_record
