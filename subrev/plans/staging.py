@@ -129,12 +129,16 @@ def customer_identity_clusters(customers: DataFrame, max_rounds: int | None = No
 
     Label propagation on the customer-email graph: each email takes the
     least label of its customers, each customer the least label of its
-    emails, until no label changes.  Each round is a pair of joins and
-    aggregations whose result is checkpointed to the shared checkpoint
-    folder, which bounds lineage and lets a lost executor's work be redone
-    from the last round.  ``cluster_id`` is the least id of the component.
-    The rounds run until no label changes; a ``max_rounds`` that is reached
-    first raises instead of returning unfinished components.
+    emails and of the customer its label names (pointer jumping, so a label
+    travels along a long chain of shared emails in far fewer rounds than the
+    chain has links).  Every label is always the id of a customer in the
+    same component and only decreases, so the fixed point is the least id
+    of each component.  Each round is a few joins and aggregations whose
+    result is checkpointed to the shared checkpoint folder, which bounds
+    lineage and lets a lost executor's work be redone from the last round.
+    ``cluster_id`` is the least id of the component.  The rounds run until
+    no label changes; a ``max_rounds`` that is reached first raises instead
+    of returning unfinished components.
     """
     spark = customers.sparkSession
     checkpoint_root(spark)
@@ -152,9 +156,10 @@ def customer_identity_clusters(customers: DataFrame, max_rounds: int | None = No
                        .groupBy("email").agg(F.min("label").alias("label")))
         pushed = (edges.join(email_label, "email")
                   .groupBy("customer_id").agg(F.min("label").alias("pushed")))
-        nxt = (labels.join(pushed, "customer_id", "left")
-               .select("customer_id", F.least("label", F.coalesce("pushed", "label")).alias("label"),
-                       F.coalesce(F.col("pushed") < F.col("label"), F.lit(False)).alias("changed"))
+        jump = labels.select(F.col("customer_id").alias("label"), F.col("label").alias("jumped"))
+        best = F.least("label", F.coalesce("pushed", "label"), F.coalesce("jumped", "label"))
+        nxt = (labels.join(pushed, "customer_id", "left").join(jump, "label", "left")
+               .select("customer_id", best.alias("label"), (best < F.col("label")).alias("changed"))
                .checkpoint(eager=True))
         labels = nxt.select("customer_id", "label")
         if nxt.where("changed").limit(1).count() == 0:

@@ -104,3 +104,19 @@ def test_identity_clusters_long_chain_and_round_limit(spark):
     assert got == {("k00", n)}
     with pytest.raises(RuntimeError):
         st.customer_identity_clusters(customers, max_rounds=2).collect()
+
+
+def test_identity_clusters_long_chain_needs_few_rounds(spark):
+    # Made-up chain of 64 customers linked pairwise by shared emails: plain
+    # neighbour-to-neighbour propagation would need 63 rounds, pointer jumping
+    # settles in about log2(64) + 2.
+    n = 64
+    rows = []
+    for k in range(n):
+        rows.append(_customer(f"c{k:03d}", f"m{k}@x.test"))
+        if k + 1 < n:
+            rows.append(_customer(f"c{k + 1:03d}", f"m{k}@x.test"))
+    customers = spark.createDataFrame(rows, CUSTOMERS_SCHEMA)
+    got = {(r["cluster_id"], r["cluster_size"])
+           for r in st.customer_identity_clusters(customers, max_rounds=10).collect()}
+    assert got == {("c000", n)}
