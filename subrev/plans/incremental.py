@@ -97,7 +97,9 @@ def update_daily_mrr(invoices: DataFrame, root: str) -> DataFrame:
         unseen = new_lines.alias("n").join(
             stored.alias("s"), [F.col(f"n.{c}").eqNullSafe(F.col(f"s.{c}")) for c in LINE_KEYS],
             "left_anti")
-        (unseen.select(*_LINES_SCHEMA.names).repartition(_MONTH)
+        # Spread the write by the whole line, not by month: a month holding
+        # most of a batch would otherwise be written by one task.
+        (unseen.select(*_LINES_SCHEMA.names).repartition(*LINE_KEYS)
          .write.mode("append").partitionBy(_MONTH).parquet(lines_path))
 
         day_lines = (_read_or_empty(spark, lines_path, _LINES_SCHEMA)
