@@ -101,8 +101,10 @@ def apply_invoice_updates(invoices: DataFrame, updates: DataFrame) -> DataFrame:
     same events gives the same rows.
     """
     base = latest_invoice_versions(invoices)
-    events = unique_events(updates).join(base.select("invoice_id"), "invoice_id", "left_semi")
-    state = invoice_event_state(events)
+    # Events of invoices missing from ``base`` fall away in the left join
+    # below, so the state is aggregated straight from the events, combining
+    # per invoice before the shuffle.
+    state = invoice_event_state(unique_events(updates))
     s = state.alias("s")
     joined = base.alias("b").join(s, "invoice_id", "left")
     cols = []
