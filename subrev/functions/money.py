@@ -52,6 +52,13 @@ def rounded_share(part, whole, scale: int = 4) -> Column:
     return F.round(F.try_divide(p, F.when(w != 0, w)), scale).cast(f"decimal(10,{scale})")
 
 
+def amount_ratio(num, den) -> Column:
+    """``round(num / den, 2)`` of two amounts as ``decimal(38,2)``; NULL when den is 0 or NULL."""
+    n = _col(num).cast("decimal(20,2)")
+    d = _col(den).cast("decimal(20,2)")
+    return F.round(F.try_divide(n, F.when(d != 0, d)), 2).cast("decimal(38,2)")
+
+
 def growth(x, prev) -> Column:
     """``round((x - prev) / prev, 2)``; NULL when prev is 0 or NULL, or x is NULL."""
     xv = _col(x).cast("decimal(20,2)")

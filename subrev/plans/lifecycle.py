@@ -17,6 +17,7 @@ from subrev.functions import (
     is_paid_subscription, month_index, month_label, rounded_ratio, rounded_share, utc_day,
 )
 from subrev.functions.calendar import month_from_index
+from subrev.functions.money import amount_ratio
 from subrev.plans import duckdb_sql as q
 from subrev.plans.cohorts import new_customer_growth
 from subrev.plans.mrr import monthly_mrr
@@ -148,6 +149,23 @@ def mrr_movements(invoices: DataFrame) -> DataFrame:
             .orderBy("month_year"))
 
 
+def saas_quick_ratio(invoices: DataFrame) -> DataFrame:
+    """Monthly quick ratio: MRR gained (new, expansion, reactivation) over MRR lost.
+
+    Lost MRR is contraction plus churn, as a positive amount.  A ratio above
+    1 means the month added more recurring revenue than it lost; it is NULL
+    in months that lost nothing.  Built on the MRR bridge, so both sides
+    reconcile with the month-over-month change in MRR.
+    """
+    bridge = mrr_movements(invoices)
+    gained = F.col("new_eur") + F.col("expansion_eur") + F.col("reactivation_eur")
+    lost = -(F.col("contraction_eur") + F.col("churned_eur"))
+    return (bridge.select("month_year", gained.cast("decimal(38,2)").alias("gained_eur"),
+                          lost.cast("decimal(38,2)").alias("lost_eur"))
+            .withColumn("quick_ratio", amount_ratio("gained_eur", "lost_eur"))
+            .orderBy("month_year"))
+
+
 def customer_tenure(invoices: DataFrame) -> DataFrame:
     """Per paying customer: first and last paying month, paying months and gaps."""
     per = (active_months(invoices).groupBy("customer_id")
@@ -208,6 +226,7 @@ run_lifetime_value = _job(lifetime_value, "invoices")
 run_ltv_to_cac = _job(ltv_to_cac, "invoices", "customers", "marketing_spend")
 run_cac_by_channel = _job(cac_by_channel, "marketing_spend", "customers")
 run_mrr_movements = _job(mrr_movements, "invoices")
+run_saas_quick_ratio = _job(saas_quick_ratio, "invoices")
 run_customer_tenure = _job(customer_tenure, "invoices")
 run_coupon_customer_retention = _job(coupon_customer_retention, "invoices")
 run_subscriptions_without_invoices = _job(subscriptions_without_invoices, "subscriptions", "invoices")
@@ -322,6 +341,17 @@ SELECT {_LABEL.format(m='months.m')} AS month_year,
 FROM months LEFT JOIN lost ON lost.m = months.m ORDER BY 1
 """
 
+# Monthly quick ratio in DuckDB SQL, over the MRR bridge.
+SAAS_QUICK_RATIO_SQL = f"""
+WITH bridge AS ({MRR_MOVEMENTS_SQL}), sides AS (
+  SELECT month_year, CAST(new_eur + expansion_eur + reactivation_eur AS DECIMAL(38,2)) AS gained_eur,
+    CAST(-(contraction_eur + churned_eur) AS DECIMAL(38,2)) AS lost_eur
+  FROM bridge
+)
+SELECT month_year, gained_eur, lost_eur, {q.round_div('gained_eur', 'lost_eur')} AS quick_ratio
+FROM sides ORDER BY 1
+"""
+
 # Customer tenure in DuckDB SQL.
 CUSTOMER_TENURE_SQL = f"""
 WITH {_ACTIVE}
