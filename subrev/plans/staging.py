@@ -7,10 +7,11 @@ without copies, and version the customer history.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from subrev.functions import eur_value, qualifies, utc_day
+from subrev.operators.sequence import number_within_key
 from subrev.operators.versions import latest_customer_rows, latest_invoice_versions
 from subrev.plans import duckdb_sql as q
 from subrev.session import checkpoint_root, ensure_utc, input_tag, warehouse_root
@@ -77,17 +78,22 @@ HISTORY_VALUES = ["created_utc", "email", "name", "country", "segment", "signup_
 
 
 def customer_history(customers: DataFrame) -> DataFrame:
-    """Versioned customer history: distinct rows ordered per customer, with validity ranges."""
+    """Versioned customer history: distinct rows ordered per customer, with validity ranges.
+
+    Versions are numbered from one global sort rather than a window per
+    customer, so a customer with very many versions is spread over many
+    tasks.  ``valid_to`` is the next version's ``updated_at``; a version is
+    current when that is NULL.
+    """
     versions = customers.select("customer_id", "updated_at", *HISTORY_VALUES).distinct()
     order = [F.col("updated_at").asc_nulls_first(), F.col("created_utc").asc_nulls_first(),
              F.col("segment").asc_nulls_first(), F.col("email").asc_nulls_first(),
              F.col("name").asc_nulls_first(), F.col("country").asc_nulls_first(),
              F.col("signup_channel").asc_nulls_first()]
-    w = Window.partitionBy("customer_id").orderBy(*order)
-    return versions.select(
-        "customer_id", F.row_number().over(w).cast("int").alias("version_no"),
-        F.col("updated_at").alias("valid_from"), F.lead("updated_at").over(w).alias("valid_to"),
-        F.lead("updated_at").over(w).isNull().alias("is_current"), *HISTORY_VALUES)
+    numbered = number_within_key(versions, "customer_id", order, "updated_at", "version_no", "valid_to")
+    return numbered.select(
+        "customer_id", "version_no", F.col("updated_at").alias("valid_from"), "valid_to",
+        F.col("valid_to").isNull().alias("is_current"), *HISTORY_VALUES)
 
 
 def merge_customer_history(customers: DataFrame, table: str = CUSTOMER_HISTORY_TABLE,

@@ -120,3 +120,30 @@ def test_identity_clusters_long_chain_needs_few_rounds(spark):
     got = {(r["cluster_id"], r["cluster_size"])
            for r in st.customer_identity_clusters(customers, max_rounds=10).collect()}
     assert got == {("c000", n)}
+
+
+def test_history_numbers_a_hot_customer_like_a_window(spark):
+    # Made-up customers: "hot" has 3000 versions, one without updated_at and
+    # one exported twice; 200 others have one to three; two rows have no id.
+    t0 = dt.datetime(2024, 1, 1, tzinfo=dt.timezone.utc)
+
+    def row(cid, updated):
+        return (cid, t0, f"{cid}@x.test", "n", "DE", "smb", "web", updated)
+
+    hot = [t0 + dt.timedelta(minutes=i) for i in range(3000)]
+    rows = [row("hot", u) for u in hot] + [row("hot", None), row("hot", hot[5])]
+    others = {f"c{k:03d}": [t0 + dt.timedelta(days=j) for j in range(k % 3 + 1)] for k in range(200)}
+    rows += [row(cid, u) for cid, us in others.items() for u in us]
+    rows += [row(None, t0), row(None, t0 + dt.timedelta(days=1))]
+
+    def naive(u):
+        return u.replace(tzinfo=None) if u else None
+
+    expected = {}
+    for cid, us in [("hot", [None] + hot), *others.items(), (None, [t0, t0 + dt.timedelta(days=1)])]:
+        for n, u in enumerate(us):
+            nxt = us[n + 1] if n + 1 < len(us) else None
+            expected[(cid, naive(u))] = (n + 1, naive(nxt), nxt is None)
+    got = {(r["customer_id"], r["valid_from"]): (r["version_no"], r["valid_to"], r["is_current"])
+           for r in st.customer_history(spark.createDataFrame(rows, CUSTOMERS_SCHEMA)).collect()}
+    assert got == expected
