@@ -12,7 +12,7 @@ from subrev.operators.quantiles import exact_lower_quantile
 from subrev.operators.versions import latest_invoice_versions
 from subrev.plans import duckdb_sql as q
 from subrev.plans.quality import bad_due_date
-from subrev.session import ensure_utc
+from subrev.session import checkpoint_root, ensure_utc
 from subrev.sources import load_table, read_table, save_table
 from subrev.plans.lifecycle import USD_TO_EUR
 
@@ -39,11 +39,18 @@ def receivables_aging(invoices: DataFrame) -> DataFrame:
 
 
 def days_to_pay(invoices: DataFrame) -> DataFrame:
-    """Delay from invoice to payment per invoice month: mean, lower median, max, share over 30 days."""
+    """Delay from invoice to payment per invoice month: mean, lower median, max, share over 30 days.
+
+    The (month, delay) pairs are checkpointed once: the statistics and the
+    two passes of the exact median read that narrow table instead of each
+    re-sorting the latest-version selection over whole invoice rows.
+    """
+    checkpoint_root(invoices.sparkSession)
     paid = latest_invoice_versions(invoices).where(F.col("paid") & F.col("paid_at_utc").isNotNull())
     delays = paid.select(
         month_label(utc_day("invoice_ts")).alias("month_year"),
-        ((F.unix_micros("paid_at_utc") - F.unix_micros("invoice_ts")) / F.lit(MICROS_PER_DAY)).alias("d"))
+        ((F.unix_micros("paid_at_utc") - F.unix_micros("invoice_ts")) / F.lit(MICROS_PER_DAY)).alias("d")
+    ).checkpoint(eager=True)
     stats = delays.groupBy("month_year").agg(
         F.count(F.lit(1)).alias("paid_invoices"), F.avg("d").alias("mean_days"),
         F.max("d").alias("max_days"), F.count_if(F.col("d") > 30).alias("over_30"))
