@@ -32,17 +32,25 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
-from subrev.llm.byte_pair import MAX_WORDS, tokenizer_definition
+from subrev.llm.byte_pair import byte_characters, tokenizer_definition
 from subrev.llm.frames import text_blocks
 from subrev.session import checkpoint_root
 from subrev.sources.tables import read_table
 
 BLOCK_IDS = 1 << 16
-SEGMENT_IDS = 1 << 21
+SEGMENT_IDS = 1 << 20
 
 _HEAD = struct.Struct("<4s4I")
 _MAGIC = b"TIDS"
-_SEPARATORS = re.compile("[\x1c-\x1f]")  # white space to str.split, but not to the tokenizer
+
+#: Distinct runs of characters remembered per task before the table starts anew.
+MAX_RUNS = 400_000
+
+_SEPARATORS = re.compile(r"[\x1c-\x1f]")  # white space to str.split, but not to the tokenizer
+_OTHER = re.compile(r"[^\x21-\x40\x5b-\x7e\xdf-\xf6\xf8-\xff]")
+_OTHER_CASED = re.compile(r"[^\x00-\xff\u2010-\u2027]")
+_WORDS = regex.compile(r"'s|'t|'re|'ve|'m|'ll|'d|\p{L}+|\p{N}|[^\s\p{L}\p{N}]+")
+_SHOWN = {b: c for b, c in enumerate(byte_characters()) if chr(b) != c}
 
 
 def to_planes(ids: np.ndarray, planes: int) -> list[bytes]:
@@ -99,34 +107,60 @@ class Segment:
 
 
 class SpacedEncoder:
-    """Encodes texts with a tokenizer for which no token spans white space.
+    """Encodes texts with a lower-casing tokenizer for which no token spans white space.
 
-    The library encodes every distinct run of other characters once, and a
-    text is the sequence of its runs.
+    A text is the sequence of its runs of other characters, and each distinct
+    run is encoded once.  Lower-case Latin runs need no normalising, so their
+    words go straight to the library's BPE model; all others take its whole path.
     """
 
     def __init__(self, definition: str):
         self._tokenizer = Tokenizer.from_str(definition)
+        self._model = self._tokenizer.model
+        self._specials = tuple(t.content for t in self._tokenizer.get_added_tokens_decoder().values())
         self._runs: dict[str, int] = {}
-        self._ids: list[np.ndarray] = []
+        self._words: dict[str, list[int]] = {}
+        self._ids, self._sizes = np.zeros(0, np.uint32), np.zeros(0, np.int64)
+
+    def _word(self, word: str) -> list[int]:
+        if (ids := self._words.get(word)) is None:
+            shown = word if word.isalnum() and word.isascii() else word.encode().decode("latin-1").translate(_SHOWN)
+            ids = self._words[word] = [t.id for t in self._model.tokenize(shown)]
+        return ids
+
+    def _run(self, run: str) -> list[int]:
+        if _OTHER.search(run) or any(s in run for s in self._specials):
+            return self._tokenizer.encode(run, add_special_tokens=False).ids
+        return list(chain.from_iterable(map(self._word, _WORDS.findall(run))))
+
+    def _split(self, text: str | None) -> list[str]:
+        if not text:
+            return []
+        if not _OTHER_CASED.search(text):
+            text = text.lower()
+        return regex.findall(r"\S+", text) if _SEPARATORS.search(text) else text.split()
 
     def encode(self, texts: list[str | None], end_id: int) -> tuple[np.ndarray, np.ndarray]:
         """Ids of the texts one after the other, each closed by ``end_id``, and their numbers."""
-        if len(self._runs) > MAX_WORDS:
+        if len(self._runs) > MAX_RUNS:
             self._runs.clear()
-            self._ids = []
+            self._words.clear()
+            self._ids, self._sizes = self._ids[:0], self._sizes[:0]
         runs, known = self._runs, len(self._runs)
-        split = [(regex.findall(r"\S+", t) if _SEPARATORS.search(t) else t.split()) if t else [] for t in texts]
-        counts = np.fromiter(map(len, split), np.int64, len(split))
-        codes = np.fromiter((runs.setdefault(r, len(runs)) for r in chain.from_iterable(split)), np.int64, counts.sum())
-        new = [*islice(reversed(runs), len(runs) - known)][::-1]
-        for i in range(0, len(new), 4096):
-            coded = self._tokenizer.encode_batch_fast(new[i:i + 4096], add_special_tokens=False)
-            self._ids += [np.array(e.ids, np.uint32) for e in coded]
-        end, ends = np.array([end_id], np.uint32), np.cumsum(counts).tolist()
-        coded = [np.concatenate([*map(self._ids.__getitem__, codes[a:b].tolist()), end])
-                 for a, b in zip([0, *ends], ends)]
-        return np.concatenate(coded), np.fromiter(map(len, coded), np.int64, len(coded))
+        split = [self._split(t) for t in texts]
+        bounds = np.cumsum([0, *map(len, split)])
+        codes = np.fromiter((runs.setdefault(r, len(runs)) for r in chain.from_iterable(split)), np.int64, bounds[-1])
+        model = self._model.tokenize
+        new = [[t.id for t in model(r)] if r.isascii() and r.isalpha() and r.islower() else self._run(r)
+               for r in [*islice(reversed(runs), len(runs) - known)][::-1]]
+        self._sizes = np.concatenate((self._sizes, np.fromiter(map(len, new), np.int64, len(new))))
+        self._ids = np.concatenate((self._ids, np.fromiter(chain.from_iterable(new), np.uint32)))
+        sizes = self._sizes[codes]
+        total = np.concatenate(([0], np.cumsum(sizes)))
+        begins = (np.cumsum(self._sizes) - self._sizes)[codes]
+        flat = self._ids[np.arange(total[-1]) + np.repeat(begins - total[:-1], sizes)]
+        ends = total[bounds]
+        return np.insert(flat, ends[1:], end_id), np.diff(ends) + 1
 
 
 def write_token_files(docs: DataFrame, path: str, definition: str, end_id: int, planes: int = 4) -> None:
