@@ -107,9 +107,9 @@ def fit_quality(docs: DataFrame, labels: DataFrame) -> Column:
               .groupBy("doc_id").agg(F.max("quality").alias("quality"))
               .orderBy(F.xxhash64("doc_id"), "doc_id").limit(TRAINING_ROWS))
     statistics = text_statistics(F.col("text"))
-    rows = docs.select("doc_id", "text").join(chosen, "doc_id").select(
+    rows = docs.select("doc_id", "text").join(F.broadcast(chosen), "doc_id").select(
         F.col("quality").alias("label"), *(c.alias(n) for n, c in statistics.items()))
-    return score_column(*fit_rules(durable(rows.coalesce(8)), list(statistics), "label"))
+    return score_column(*fit_rules(durable(rows).coalesce(8), list(statistics), "label"))
 
 
 def score_quality(docs: DataFrame, score: Column) -> DataFrame:
