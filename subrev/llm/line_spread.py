@@ -15,7 +15,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from subrev.llm.frames import durable
+from subrev.llm.frames import durable, stored
 from subrev.sources.tables import read_table
 
 #: Sketch size (log2 of its buckets); the relative standard error is about 1.04 / sqrt(2 ** 11).
@@ -26,7 +26,7 @@ NEAR = 0.1
 
 def _line_key(line: Column) -> Column:
     """96 hash bits of a line without its outer white space, or NULL for a blank line."""
-    trimmed = F.regexp_replace(line, r"^\s+|\s+$", "")
+    trimmed = F.btrim(line, F.lit(" \t\r\f\v\u00a0"))
     return F.when(trimmed != "", F.struct(F.xxhash64(trimmed).alias("a"), F.hash(trimmed).alias("b")))
 
 
@@ -52,9 +52,9 @@ def drop_shared_lines(docs: DataFrame, min_sites: int = 10, max_share: float = 0
     columns = docs.columns
     at = F.struct(F.xxhash64(text).alias("a"), F.hash(text).alias("b"), F.length(text).alias("n"))
     parts = F.split(F.col(text), "\n", -1)
-    lines = (docs.select(at.alias("text_key"), F.col(site).cast("string").alias("site"), F.posexplode(parts).alias("pos", "raw"))
+    lines = stored(docs.select(at.alias("text_key"), F.col(site).cast("string").alias("site"), F.posexplode(parts).alias("pos", "raw"))
              .select("text_key", "site", "pos", F.length("raw").alias("n"), _line_key(F.col("raw")).alias("line"))
-             .where("line IS NOT NULL"))
+             .where("line IS NOT NULL"), "lines")
     shared = durable(shared_lines(lines.select("line", "site"), min_sites))
     found = (lines.drop("site").join(shared, "line", "left_semi").groupBy("text_key", "pos").agg(F.first("n").alias("n"))
              .groupBy("text_key").agg(F.collect_list("pos").alias("_drop"), F.sum("n").alias("_n"))
