@@ -12,6 +12,7 @@ from __future__ import annotations
 import json
 import os
 from collections.abc import Iterator
+from functools import lru_cache
 from itertools import chain, islice
 
 import numpy as np
@@ -172,6 +173,12 @@ def tokenizer_definition(name: str, folder: str | None = None) -> str:
         return file.read()
 
 
+@lru_cache(maxsize=1)
+def codec_of(definition: str) -> BytePairCodec:
+    """The codec of this Python worker, whose table of words serves all its tasks."""
+    return BytePairCodec(definition)
+
+
 def encode_texts(docs: DataFrame, definition: str, text: str = "text", ids: str = "ids") -> DataFrame:
     """``docs`` with the token ids of ``text`` as an array column ``ids``, which replaces one of that name.
 
@@ -183,7 +190,7 @@ def encode_texts(docs: DataFrame, definition: str, text: str = "text", ids: str
     shared = docs.sparkSession.sparkContext.broadcast(definition)
 
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        codec = BytePairCodec(shared.value)
+        codec = codec_of(shared.value)
         for block in text_blocks(batches, text):
             flat, ends = codec.encode(block.column(text).to_pylist())
             lists = pa.ListArray.from_arrays(pa.array(ends.astype(np.int32)), pa.array(flat))
@@ -199,7 +206,7 @@ def decode_ids(docs: DataFrame, definition: str, ids: str = "ids", text: str = "
     shared = docs.sparkSession.sparkContext.broadcast(definition)
 
     def decode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        codec = BytePairCodec(shared.value)
+        codec = codec_of(shared.value)
         for batch in batches:
             texts = [codec.decode(x.values.to_numpy()) if x.is_valid else "" for x in batch.column(ids)]
             yield pa.RecordBatch.from_arrays([*batch.columns, pa.array(texts, pa.string())], [*rest, text])

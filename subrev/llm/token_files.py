@@ -21,6 +21,7 @@ import struct
 import uuid
 import zlib
 from collections.abc import Iterator
+from functools import lru_cache
 from itertools import chain, islice
 
 import numpy as np
@@ -44,7 +45,7 @@ _HEAD = struct.Struct("<4s4I")
 _MAGIC = b"TIDS"
 
 #: Distinct runs of characters remembered per task before the table starts anew.
-MAX_RUNS = 400_000
+MAX_RUNS = 700_000
 
 _SEPARATORS = re.compile(r"[\x1c-\x1f]")  # white space to str.split, but not to the tokenizer
 _OTHER = re.compile(r"[^\x21-\x40\x5b-\x7e\xdf-\xf6\xf8-\xff]")
@@ -163,6 +164,12 @@ class SpacedEncoder:
         return np.insert(flat, ends[1:], end_id), np.diff(ends) + 1
 
 
+@lru_cache(maxsize=1)
+def encoder_of(definition: str) -> SpacedEncoder:
+    """The encoder of this Python worker, whose table of runs serves all its tasks."""
+    return SpacedEncoder(definition)
+
+
 def write_token_files(docs: DataFrame, path: str, definition: str, end_id: int, planes: int = 4) -> None:
     """Encode ``doc_id, text`` and write the ids to a new folder in ascending order of ``doc_id``.
 
@@ -172,7 +179,7 @@ def write_token_files(docs: DataFrame, path: str, definition: str, end_id: int,
     shared = docs.sparkSession.sparkContext.broadcast(definition)
 
     def segments(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encoder, part, before = SpacedEncoder(shared.value), TaskContext.get().partitionId(), 0
+        encoder, part, before = encoder_of(shared.value), TaskContext.get().partitionId(), 0
         doc_ids, ids, sizes, held = [], [], [], 0
         for block in chain(text_blocks(batches), [None]):
             if block is not None:
