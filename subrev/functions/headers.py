@@ -5,9 +5,11 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-# One CSV field after its separating comma: a quoted field with doubled
-# quotes inside, or an unquoted run without commas or quotes (RFC 4180).
-CSV_FIELD_PATTERN = r',("(?:[^"]|"")*"|[^,"]*)'
+# One CSV field after its separating comma: a quoted field with doubled quotes
+# inside (RFC 4180) and any stray text after it, or another run, in which quotes
+# are ordinary text.  The possessive group needs no stack for long fields.
+QUOTED = r'"((?:[^"]++|"")*+)"'
+CSV_FIELD_PATTERN = rf',({QUOTED}[^,]*|[^,]*)'
 
 # Column renames applied after cleaning, per target table.
 RENAMES = {
@@ -22,9 +24,11 @@ NULL_TOKENS = ("", "NA")
 def split_csv_record(record) -> Column:
     """Array of the unquoted fields of one CSV record (quoted newlines allowed)."""
     rec = F.col(record) if isinstance(record, str) else record
+    rec = F.regexp_replace(rec, '^\ufeff(?=")', "")
     raw = F.regexp_extract_all(F.concat(F.lit(","), rec), F.lit(CSV_FIELD_PATTERN), 1)
-    return F.transform(raw, lambda f: F.when(
-        f.startswith('"'), F.regexp_replace(F.regexp_replace(f, r'^"|"$', ""), '""', '"')).otherwise(f))
+    inside = lambda f: F.replace(F.regexp_extract(f, f"^{QUOTED}", 1), F.lit('""'), F.lit('"'))
+    after = lambda f: F.regexp_extract(f, f"(?s)^{QUOTED}(.*)$", 2)
+    return F.transform(raw, lambda f: F.when(f.rlike(f"^{QUOTED}"), F.concat(inside(f), after(f))).otherwise(f))
 
 
 def clean_header(header) -> Column:

@@ -37,12 +37,15 @@ def paid_rank():
     return F.when(F.col("paid"), 2).when(~F.col("paid"), 1).otherwise(0)
 
 
-def latest_invoice_versions(invoices: DataFrame) -> DataFrame:
-    """Per invoice id, its most recently exported row.
+def latest_invoice_versions(invoices: DataFrame, columns: list[str] | None = None) -> DataFrame:
+    """Per invoice id, its most recently exported row, or only some ``columns`` of it.
 
     Ties on ``exported_at`` prefer paid true, then false, then NULL, then the
     greatest ``paid_at_utc`` and ``voided_at_utc`` (NULL lowest).
     """
+    if columns is not None:  # then no other column is read or shuffled
+        order = ["invoice_id", "exported_at", "paid", "paid_at_utc", "voided_at_utc"]
+        invoices = invoices.select(*dict.fromkeys([*order, *columns]))
     return latest_by(invoices, "invoice_id",
                      [F.col("exported_at"), paid_rank(), F.col("paid_at_utc"), F.col("voided_at_utc")],
                      INVOICE_TIE_BREAK)

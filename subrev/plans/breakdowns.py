@@ -106,6 +106,7 @@ def mrr_by_segment(invoices: DataFrame, customers: DataFrame) -> DataFrame:
 def total_revenue(invoices: DataFrame) -> DataFrame:
     """Paid revenue per month, each invoice once, split into recurring and one-off."""
     paid = invoices.where(F.col("paid") & F.col("paid_at_utc").isNotNull())
+    paid = paid.select("invoice_id", "exported_at", "total", "currency", "subscription", "invoice_ts", "customer_id")
     chosen = latest_by(paid, "invoice_id", [F.col("exported_at"), F.col("total"), F.col("currency")],
                        ["subscription", "invoice_ts", "customer_id"])
     valued = chosen.select(month_label(utc_day("invoice_ts")).alias("month_year"),
@@ -190,7 +191,8 @@ def normalized_mrr(invoices: DataFrame, subscriptions: DataFrame) -> DataFrame:
 
 def monthly_mrr_by_invoice(invoices: DataFrame) -> DataFrame:
     """The monthly report counting each invoice id once, by its latest version."""
-    latest = latest_invoice_versions(invoices).where(is_paid_subscription())
+    latest = latest_invoice_versions(
+        invoices, ["invoice_ts", "customer_id", "total", "currency", "subscription"]).where(is_paid_subscription())
     lines = latest.select(utc_day("invoice_ts").alias("day"), "customer_id",
                           eur_value().alias("revenue_eur"))
     metrics = period_metrics(lines, "month")
@@ -292,8 +294,8 @@ def arr_by_plan(subscriptions: DataFrame, invoices: DataFrame) -> DataFrame:
     not values brought to the driver.  A subscription's ARR is its yearly
     amount, or twelve times its monthly amount, in EUR at the fixed rates,
     rounded to cents; amounts are summed per (month, plan, interval,
-    customer) before the totals, so ``active_customers`` is exact.  Plans
-    are kept as exported.
+    customer) before the totals, so ``active_customers`` is exact.  Plan
+    names are trimmed and lower-cased.
     """
     idx = month_index(utc_day("invoice_ts"))
     first = invoices.select(F.min(idx)).scalar()
@@ -301,6 +303,7 @@ def arr_by_plan(subscriptions: DataFrame, invoices: DataFrame) -> DataFrame:
     in_eur = _in_eur(F.col("unit_amount") * F.col("quantity"))
     value = F.round(F.when(F.col("billing_interval") == "year", in_eur).otherwise(in_eur * F.lit(12)), 2)
     keys = ["plan", "billing_interval"]
+    subscriptions = subscriptions.withColumn("plan", F.lower(F.trim("plan")))
     active = active_subscription_months(subscriptions, first, last, value, keep=keys)
     per_customer = (active.groupBy("m", *keys, "customer_id")
                     .agg(F.count(F.lit(1)).alias("subs"), F.sum("v").alias("s"),
@@ -556,7 +559,7 @@ WITH span AS (
   FROM (SELECT *, CASE WHEN lower(currency) = 'usd' THEN unit_amount * quantity * 0.91
                        WHEN lower(currency) = 'eur' THEN unit_amount * quantity END AS e FROM subscriptions)
 ), a AS (
-  SELECT months.m, s.subscription_id, s.customer_id, s.plan, s.billing_interval, s.arr FROM months JOIN s
+  SELECT months.m, s.subscription_id, s.customer_id, lower(trim(s.plan)) AS plan, s.billing_interval, s.arr FROM months JOIN s
     ON s.started_at < CAST(months.m + INTERVAL 1 MONTH AS TIMESTAMP) AT TIME ZONE 'UTC'
    AND (s.canceled_at IS NULL OR s.canceled_at >= CAST(months.m + INTERVAL 1 MONTH AS TIMESTAMP) AT TIME ZONE 'UTC')
 )

@@ -29,7 +29,7 @@ from subrev.operators.periods import DAY_GROWTH, add_growth, period_metrics
 from subrev.plans.mrr import DAILY_COLUMNS, DAILY_MRR_SQL, DAILY_MRR_TABLE
 from subrev.plans.staging import source_root
 from subrev.session import checkpoint_root, ensure_utc
-from subrev.sources import read_table, save_table, table_location
+from subrev.sources import load_table, read_table, save_table, table_exists, table_location
 
 LINES_TABLE = "daily_mrr_lines"
 PROGRESS_TABLE = "daily_mrr_progress"
@@ -58,22 +58,29 @@ def _exported() -> F.Column:
 
 
 def _read_or_empty(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame:
+    """The rows at ``path``; only a missing path counts as empty, a damaged table is an error."""
     try:
         return spark.read.schema(schema).parquet(path)
-    except AnalysisException:
+    except AnalysisException as err:
+        if err.getCondition() != "PATH_NOT_FOUND":
+            raise
         return spark.createDataFrame([], schema)
 
 
+def _table_or_empty(spark: SparkSession, name: str, root: str, schema: T.StructType) -> DataFrame:
+    return load_table(spark, name, root) if table_exists(spark, name, root) else spark.createDataFrame([], schema)
+
+
 def last_processed(spark: SparkSession, root: str) -> int | None:
     """The largest ``exported_at`` processed so far (epoch microseconds), or None before the first run."""
-    rows = (_read_or_empty(spark, table_location(spark, PROGRESS_TABLE, root), _PROGRESS_SCHEMA)
+    rows = (_table_or_empty(spark, PROGRESS_TABLE, root, _PROGRESS_SCHEMA)
             .select("last_exported_micros").collect())
     return rows[0][0] if rows else None
 
 
 def stored_daily_mrr(spark: SparkSession, root: str) -> DataFrame:
     """The stored table (empty before any paid subscription line was processed)."""
-    return _read_or_empty(spark, table_location(spark, DAILY_MRR_TABLE, root), _DAILY_SCHEMA)
+    return _table_or_empty(spark, DAILY_MRR_TABLE, root, _DAILY_SCHEMA)
 
 
 def update_daily_mrr(invoices: DataFrame, root: str) -> DataFrame:
@@ -81,11 +88,11 @@ def update_daily_mrr(invoices: DataFrame, root: str) -> DataFrame:
     spark = invoices.sparkSession
     checkpoint_root(spark)
     since = last_processed(spark, root)
-    pending = invoices if since is None else invoices.where(_exported() > F.lit(since))
+    pending = invoices if since is None else invoices.where(F.col("exported_at") > F.timestamp_micros(F.lit(since)))
     upto = pending.agg(F.max(_exported())).first()[0]
     if upto is None:
         return stored_daily_mrr(spark, root)
-    batch = pending.where(_exported() <= F.lit(upto))
+    batch = pending.where(F.col("exported_at") <= F.timestamp_micros(F.lit(upto)))
 
     lines_path = table_location(spark, LINES_TABLE, root)
     new_lines = (revenue_lines(batch).withColumn(_MONTH, F.date_format("day", "yyyy-MM"))

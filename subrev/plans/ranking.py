@@ -46,7 +46,7 @@ def top_customers(customers: DataFrame, invoices: DataFrame, n: int = 100) -> Da
 
 def top_customers_total_revenue(customers: DataFrame, invoices: DataFrame, n: int = 100) -> DataFrame:
     """The ``n`` known customers with the most revenue, each invoice once, with rank."""
-    latest = latest_invoice_versions(invoices).where(is_paid_subscription())
+    latest = latest_invoice_versions(invoices, ["invoice_ts", "customer_id", "total", "currency", "subscription"]).where(is_paid_subscription())
     per_customer = (latest.select("customer_id", eur_value().alias("v"))
                     .groupBy("customer_id")
                     .agg(F.sum("v").cast("decimal(38,2)").alias("revenue_eur"),
@@ -75,8 +75,7 @@ def customer_monthly_mrr(invoices: DataFrame) -> DataFrame:
     per = customer_period_revenue(revenue_lines(invoices), "month")
     return (per.where(F.col("customer_id").isNotNull())
             .select("month_year", "customer_id", "line_count",
-                    F.round("revenue_sum", 2).cast("decimal(38,2)").alias("mrr_eur"))
-            .orderBy("month_year", "customer_id"))
+                    F.round("revenue_sum", 2).cast("decimal(38,2)").alias("mrr_eur")))
 
 
 def top_customers_by_month(invoices: DataFrame, n: int = 10) -> DataFrame:
@@ -123,7 +122,7 @@ def run_top_customers_by_segment(spark: SparkSession, data_dir: str) -> DataFram
 
 def run_customer_monthly_mrr(spark: SparkSession, data_dir: str) -> DataFrame:
     ensure_utc(spark)
-    return customer_monthly_mrr(read_table(spark, data_dir, "invoices"))
+    return customer_monthly_mrr(read_table(spark, data_dir, "invoices")).orderBy("month_year", "customer_id")
 
 
 def run_top_customers_by_month(spark: SparkSession, data_dir: str) -> DataFrame:

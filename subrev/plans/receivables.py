@@ -23,7 +23,7 @@ CURRENT_INVOICES_TABLE = "invoices_current"
 def receivables_aging(invoices: DataFrame) -> DataFrame:
     """Open, unpaid invoices by days past due at the last invoice day of the data."""
     as_of = invoices.select(F.max(utc_day("invoice_ts"))).scalar()
-    latest = latest_invoice_versions(invoices)
+    latest = latest_invoice_versions(invoices, ["status", "due_date_utc", "total", "currency"])
     open_rows = latest.where(~F.coalesce("paid", F.lit(False)) & F.col("voided_at_utc").isNull()
                              & F.col("status").isin("open", "uncollectible"))
     days = F.datediff(as_of, utc_day("due_date_utc"))
@@ -46,7 +46,7 @@ def days_to_pay(invoices: DataFrame) -> DataFrame:
     re-sorting the latest-version selection over whole invoice rows.
     """
     checkpoint_root(invoices.sparkSession)
-    paid = latest_invoice_versions(invoices).where(F.col("paid") & F.col("paid_at_utc").isNotNull())
+    paid = latest_invoice_versions(invoices, ["invoice_ts"]).where(F.col("paid") & F.col("paid_at_utc").isNotNull())
     delays = paid.select(
         month_label(utc_day("invoice_ts")).alias("month_year"),
         ((F.unix_micros("paid_at_utc") - F.unix_micros("invoice_ts")) / F.lit(MICROS_PER_DAY)).alias("d")
@@ -61,9 +61,15 @@ def days_to_pay(invoices: DataFrame) -> DataFrame:
             .orderBy("month_year"))
 
 
+def payment_events(updates: DataFrame) -> DataFrame:
+    """The payment attempts of the change feed, each event once; copies of an event agree on all but arrival."""
+    return unique_events(updates.where(F.col("event_type").isin(PAID, FAILED))
+                         .select("event_id", "invoice_id", "event_type", "event_ts", "received_at"))
+
+
 def payment_failure_rate(updates: DataFrame) -> DataFrame:
     """Monthly share of payment attempts (paid or failed events) that failed."""
-    attempts = (unique_events(updates).where(F.col("event_type").isin(PAID, FAILED))
+    attempts = (payment_events(updates)
                 .select(month_label(utc_day("event_ts")).alias("month_year"), "invoice_id",
                         (F.col("event_type") == FAILED).alias("failed")))
     per_invoice = (attempts.groupBy("month_year", "invoice_id")
@@ -80,7 +86,7 @@ def payment_failure_rate(updates: DataFrame) -> DataFrame:
 
 def dunning_recovery(updates: DataFrame) -> DataFrame:
     """Invoices with a failed payment, how many were paid later, by month of first failure."""
-    events = unique_events(updates).where(F.col("event_type").isin(PAID, FAILED))
+    events = payment_events(updates)
     failures = (events.where(F.col("event_type") == FAILED)
                 .groupBy("invoice_id").agg(F.min("event_ts").alias("first_failure")))
     paid = events.where(F.col("event_type") == PAID).select("invoice_id", F.col("event_ts").alias("paid_ts"))

@@ -60,7 +60,7 @@ def refresh_billing_reports(invoices: DataFrame, customers: DataFrame,
         try:
             if name == "significant_mrr_changes" and DAILY_MRR_TABLE in failed:
                 raise RuntimeError("daily_mrr was not written in this run")
-            save_table(build(), name, "overwrite", root, register=root is None)
+            save_table(build(), name, "overwrite", root, register=True)
             outcomes.append((name, "written", load_table(spark, name, root).count()))
         except Exception:
             log.exception("report %s failed", name)

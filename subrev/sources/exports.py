@@ -12,16 +12,18 @@ the output schema.
 
 from __future__ import annotations
 
-import re
+from functools import reduce
 
 from pyspark.errors import AnalysisException
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from subrev.functions.headers import RENAMES, clean_header, null_token, renamed, split_csv_record
 from subrev.sources.store import load_table, save_table
+from subrev.sources.tables import CUSTOMERS_SCHEMA, INVOICES_SCHEMA
 
 TARGETS = tuple(RENAMES)
+DECLARED = {"customers": CUSTOMERS_SCHEMA, "invoices": INVOICES_SCHEMA}
 
 
 def target_of(file_name) -> F.Column:
@@ -57,11 +59,11 @@ def file_headers(records: DataFrame) -> DataFrame:
                         (F.size(F.array_distinct(names)) < F.size(names)).alias("collided"))
 
 
-def checked_records(records: DataFrame) -> DataFrame:
+def checked_records(records: DataFrame, heads: DataFrame | None = None) -> DataFrame:
     """Data records with their fields and a rejection reason (NULL when accepted)."""
     data = records.where(F.col("record_no") > 0).select(
         "file_name", "record_no", "record", split_csv_record("record").alias("fields"))
-    joined = data.join(file_headers(records), "file_name", "left")
+    joined = data.join(file_headers(records) if heads is None else heads, "file_name", "left")
     n = F.size("fields")
     reason = (F.when(F.col("collided"), "header_collision")
               .when(F.col("names").isNull(), "missing_header")
@@ -169,6 +171,16 @@ def typed_rows(records: DataFrame, target: str, checked: DataFrame | None = None
     return rows.select("file_name", "record_no", *casts)
 
 
+def declared_columns(names: list[str], target: str) -> list[Column]:
+    """String columns as the types that the target table declares; unknown columns stay strings.
+
+    Types never depend on the values of one load, so appended loads fit together.
+    """
+    types = {f.name: f.dataType for f in DECLARED[target]}
+    values = {n: null_token(F.col(f"`{n}`")) for n in names}
+    return [(values[n].try_cast(types[n]) if n in types else values[n]).alias(n) for n in names]
+
+
 def ingest_export_records(records: DataFrame, mode: str = "append", root: str | None = None,
                           quarantine_table: str = "export_quarantine",
                           parsed_table: str = "export_records_parsed",
@@ -186,12 +198,12 @@ def ingest_export_records(records: DataFrame, mode: str = "append", root: str |
     headers = records.where(F.col("record_no") == 0)
     save_table(file_headers(headers), headers_table, "overwrite", root, register=False)
     heads = load_table(spark, headers_table, root)
-    save_table(checked_records(records), parsed_table, "overwrite", root, register=False)
+    save_table(checked_records(records, heads), parsed_table, "overwrite", root, register=False)
     checked = load_table(spark, parsed_table, root)
     for target in TARGETS:
         columns = target_columns(headers, target, heads)
         if columns:
-            rows = typed_rows(headers, target, checked, columns).drop("file_name", "record_no")
+            rows = accepted_rows(headers, target, columns, checked).select(declared_columns(columns, target))
             save_table(rows, target, mode, root, register=False)
     save_table(rejected_records(records, checked), quarantine_table, mode, root, register=False)
     return load_report(headers, checked, heads)
@@ -199,38 +211,44 @@ def ingest_export_records(records: DataFrame, mode: str = "append", root: str |
 
 def load_csv_files(spark: SparkSession, files: dict[str, list[str]], mode: str = "append",
                    root: str | None = None) -> DataFrame:
-    """Load CSV export files from paths into their target tables.
+    """Load CSV files or folders from paths into their target tables.
 
     ``files`` maps a target table to its paths.  Headers are cleaned and
     renamed; ``NA`` and empty fields are NULL; quoted fields may hold commas,
-    doubled quotes and newlines.  A missing path is reported and the
-    remaining files still load.  Returns one status row per path.
+    doubled quotes and newlines.  A missing path and a file whose headers
+    collide are reported and the others still load.  All files of a target
+    are written at once, so ``overwrite`` replaces the table by all of them.
+    Returns per path its status, rows and non-NULL values.
     """
-    status = []
+    reader = lambda: spark.read.options(escape='"', multiLine=True)
+    heads, report = [], []
     for target, paths in files.items():
         for path in paths:
             try:
-                df = (spark.read.option("header", True).option("inferSchema", True)
-                      .option("escape", '"').option("multiLine", True).option("nullValue", "NA")
-                      .option("enforceSchema", False).csv(path))
+                first = reader().csv(path).first()
             except AnalysisException as err:
-                if "PATH_NOT_FOUND" not in str(err):
+                if err.getCondition() != "PATH_NOT_FOUND":
                     raise
-                status.append((path, target, "missing", None))
+                report.append((path, target, "missing", 0, 0))
                 continue
-            names = [clean_name(c, target) for c in df.columns]
+            heads += [(path, target, i, h or "") for i, h in enumerate(first or [])]
+    named = spark.createDataFrame(heads, "path string, target string, i int, header string").select(
+        "path", "target", "i", renamed(clean_header("header"), "target").alias("name")).orderBy("i").collect()
+    for target in files:
+        tables, accepted = [], []
+        for path in dict.fromkeys(r["path"] for r in named if r["target"] == target):
+            names = [r["name"] for r in named if (r["path"], r["target"]) == (path, target)]
             if len(set(names)) < len(names):
-                status.append((path, target, "rejected", 0))
+                report.append((path, target, "rejected", 0, 0))
                 continue
-            df = df.toDF(*names)
-            save_table(df, target, mode, root)
-            status.append((path, target, "loaded", load_table(spark, target, root).count()))
-    return spark.createDataFrame(status, "path string, target_table string, status string, table_rows long")
-
-
-def clean_name(header: str, target: str) -> str:
-    """Plain-Python form of the header rules, for column names read by Spark's CSV reader."""
-    h = header.lstrip("\ufeff").lower().strip()
-    h = re.sub(r"\s*\(utc\)\s*", "_utc", h)
-    h = re.sub(r"\s+", "_", h)
-    return RENAMES.get(target, {}).get(h, h)
+            rows = reader().option("header", True).schema(", ".join(f"`{n}` string" for n in names)).csv(path)
+            accepted.append(path)
+            tables.append(rows.select(F.lit(path).alias("_path"), *declared_columns(names, target)))
+        if tables:
+            loaded = reduce(lambda a, b: a.unionByName(b, allowMissingColumns=True), tables)
+            columns = [c for c in loaded.columns if c != "_path"]
+            save_table(loaded.select(columns), target, mode, root)
+            filled = sum((F.col(f"`{c}`").isNotNull().cast("long") for c in columns), F.lit(0))
+            counts = {r[0]: r[1:] for r in loaded.groupBy("_path").agg(F.count("*"), F.sum(filled)).collect()}
+            report += [(path, target, "loaded", *counts.get(path, (0, 0))) for path in accepted]
+    return spark.createDataFrame(report, "path string, target_table string, status string, rows_loaded long, filled_values long")

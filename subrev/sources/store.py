@@ -1,13 +1,17 @@
 """Report tables written as Parquet under a shared root.
 
-The root defaults to the session's ``spark.sql.warehouse.dir``.  Each table
-is a folder ``<root>/<name>`` and is also registered in the session catalog
-as an external table, so it can be queried by name.
+The root defaults to the session's ``spark.sql.warehouse.dir``.  A table is a
+folder ``<root>/<name>`` with one sub-folder per version.  Replacing a table
+writes a new version, which counts only once Spark has put its ``_SUCCESS``
+marker there, so a write that fails leaves the earlier rows in place and
+readers of an old version are not disturbed.  Old versions stay on disk until
+someone removes them.
 """
 
 from __future__ import annotations
 
-from pyspark.errors import AnalysisException
+import re
+
 from pyspark.sql import DataFrame, SparkSession
 
 from subrev.session import warehouse_root
@@ -17,31 +21,46 @@ def table_location(spark: SparkSession, name: str, root: str | None = None) -> s
     return f"{(root or warehouse_root(spark)).rstrip('/')}/{name}"
 
 
+def _versions(spark: SparkSession, folder: str, pattern: str) -> list[int]:
+    """Version numbers whose path under ``folder`` matches a glob."""
+    path = spark._jvm.org.apache.hadoop.fs.Path(f"{folder}/{pattern}")
+    found = path.getFileSystem(spark._jsc.hadoopConfiguration()).globStatus(path) or []
+    return sorted(int(re.search(r"/version-(\d+)", f.getPath().toString())[1]) for f in found)
+
+
+def current_version(spark: SparkSession, name: str, root: str | None = None) -> str | None:
+    """The folder of the newest complete version of a table, or None."""
+    folder = table_location(spark, name, root)
+    complete = _versions(spark, folder, "version-*/_SUCCESS")
+    return f"{folder}/version-{complete[-1]:06d}" if complete else None
+
+
 def table_exists(spark: SparkSession, name: str, root: str | None = None) -> bool:
-    """True when the table folder holds a readable Parquet table."""
-    try:
-        spark.read.parquet(table_location(spark, name, root)).schema
-        return True
-    except AnalysisException:
-        return False
+    """True when the table has a complete version."""
+    return current_version(spark, name, root) is not None
 
 
 def load_table(spark: SparkSession, name: str, root: str | None = None) -> DataFrame:
-    return spark.read.parquet(table_location(spark, name, root))
+    """The newest complete version of a table, with the columns of all its appends."""
+    path = current_version(spark, name, root)
+    if path is None:
+        raise FileNotFoundError(f"no table at {table_location(spark, name, root)}")
+    return spark.read.option("mergeSchema", True).parquet(path)
 
 
 def save_table(df: DataFrame, name: str, mode: str = "overwrite",
                root: str | None = None, register: bool = True) -> str:
     """Write ``df`` as table ``name`` (``overwrite`` replaces, ``append`` adds).
 
-    Returns the table's location.  Spark's commit protocol makes the write
-    all-or-nothing, so a failed job leaves the earlier contents in place.
+    With ``register``, the session catalog gets a view of that name over the
+    rows just written.  Returns the folder of the table's current version.
     """
     spark = df.sparkSession
-    path = table_location(spark, name, root)
-    df.write.mode(mode).parquet(path)
+    path = current_version(spark, name, root) if mode == "append" else None
+    if path is None:
+        folder = table_location(spark, name, root)
+        path = f"{folder}/version-{max([0, *_versions(spark, folder, 'version-*')]) + 1:06d}"
+    df.write.mode("append").parquet(path)
     if register and name.isidentifier():
-        # Registers the name once; an existing table of that name is left alone.
-        spark.sql(f"CREATE TABLE IF NOT EXISTS {name} USING parquet LOCATION '{path}'")
-        spark.sql(f"REFRESH TABLE {name}")
+        spark.sql(f"CREATE OR REPLACE VIEW {name} AS SELECT * FROM parquet.`{path}`")
     return path

@@ -15,6 +15,8 @@ from pyspark.sql import functions as F
 from subrev.functions.headers import RENAMES, split_csv_record
 from subrev.plans import ingest
 from subrev.sources import read_table
+from subrev.functions.headers import split_csv_record
+from subrev.sources import load_table
 from subrev.sources.exports import load_csv_files, load_report, rejected_records
 
 HEADER_CASES = [
@@ -124,12 +126,12 @@ def test_ingest_writes_tables_and_appends(spark, small_dir, scratch):
     root = f"{scratch}/ingest"
     from subrev.sources.exports import ingest_export_records
     report = ingest_export_records(recs, mode="append", root=root).collect()
-    n = spark.read.parquet(f"{root}/invoices").count()
+    n = load_table(spark, "invoices", root).count()
     assert n == sum(r["rows_loaded"] for r in report if r["target_table"] == "invoices")
     ingest_export_records(recs, mode="append", root=root)
-    assert spark.read.parquet(f"{root}/invoices").count() == 2 * n
+    assert load_table(spark, "invoices", root).count() == 2 * n
     ingest_export_records(recs, mode="overwrite", root=root)
-    assert spark.read.parquet(f"{root}/invoices").count() == n
+    assert load_table(spark, "invoices", root).count() == n
 
 
 def test_csv_files_missing_path_is_reported(spark, scratch):
@@ -142,8 +144,8 @@ def test_csv_files_missing_path_is_reported(spark, scratch):
         fh.write('cus_2,NA,NA\n')
     status = load_csv_files(spark, {"customers": [f"{scratch}/files/none.csv", path]},
                             root=f"{scratch}/csvload").collect()
-    assert [(s["status"], s["table_rows"]) for s in status] == [("missing", None), ("loaded", 2)]
-    table = spark.read.parquet(f"{scratch}/csvload/customers")
+    assert [(s["status"], s["rows_loaded"], s["filled_values"]) for s in status] == [("missing", 0, 0), ("loaded", 2, 4)]
+    table = load_table(spark, "customers", f"{scratch}/csvload")
     assert table.columns == ["customer_id", "created_utc", "email"]
     assert table.where("email IS NULL").count() == 1
 
@@ -154,3 +156,34 @@ def test_typed_rows(spark, small_dir):
     assert types["total"] in ("double", "bigint")
     assert types["invoice_ts"] == "timestamp"
     assert types["paid"] == "boolean"
+
+
+def test_csv_files_overwrite_keeps_all_files_and_rejects_collisions(spark, scratch):
+    root = f"{scratch}/files-two"
+    os.makedirs(root, exist_ok=True)
+    for name, text in (("a", "id,Total\n1,1\n"), ("b", 'id,Total,note\n2,2.5," kept "\n'), ("c", "id,ID\n3,3\n")):
+        with open(f"{root}/{name}.csv", "w", encoding="utf-8") as fh:
+            fh.write(text)
+    files = {"invoices": [f"{root}/{n}.csv" for n in "abc"]}
+    for mode in ("append", "overwrite"):
+        status = load_csv_files(spark, files, mode, f"{root}/out").collect()
+        assert sorted(s["status"] for s in status) == ["loaded", "loaded", "rejected"]
+        rows = load_table(spark, "invoices", f"{root}/out").orderBy("invoice_id").collect()
+        assert [(r["invoice_id"], float(r["total"]), r["note"]) for r in rows] == [("1", 1.0, None), ("2", 2.5, " kept ")]
+
+
+def test_records_with_long_stray_and_marked_quotes(spark):
+    long = "x" * 1_000_000
+    records = {f'"{long}",b': [long, "b"], 'a,5" pipe,b': ["a", '5" pipe', "b"], '\ufeff"Id",b': ["Id", "b"],
+               '"a ""q"", x",,"l1\nl2"': ['a "q", x', "", "l1\nl2"], '"open,b': ['"open', "b"], '"a"b,c': ["ab", "c"]}
+    df = spark.createDataFrame([(r,) for r in records], "record string")
+    got = {r[0]: r[1] for r in df.select("record", split_csv_record("record")).collect()}
+    assert got == records
+
+
+def test_cleaned_csv_keeps_outer_spaces(spark, scratch):
+    records = spark.createDataFrame([("customers_1", 0, "id,email"), ("customers_1", 1, "c1, A@x.test ")],
+                                    "file_name string, record_no long, record string")
+    ingest.write_cleaned_csv(records, f"{scratch}/spaces")
+    back = ingest.read_cleaned_csv(spark, f"{scratch}/spaces/customers_csv", ["customer_id", "email"])
+    assert back.first()["email"] == " A@x.test "
