@@ -66,7 +66,7 @@ def shingle_counts(docs: DataFrame, k: int, bits: int = SKETCH_BITS) -> np.ndarr
 
     schema = "slice int, counts binary"
     merged = docs.select("text").mapInArrow(count, schema).repartition("slice").mapInArrow(merge, schema).collect()
-    return np.concatenate([np.frombuffer(r["counts"], "<i8") for r in sorted(merged)])
+    return np.concatenate([np.frombuffer(r["counts"], "<i8") for r in sorted(merged)]) if merged else np.zeros(1 << bits, np.int64)
 
 
 def least_overlap(size: np.ndarray | int, percent: int) -> np.ndarray | int:
