@@ -62,9 +62,9 @@ def days_to_pay(invoices: DataFrame) -> DataFrame:
 
 
 def payment_events(updates: DataFrame) -> DataFrame:
-    """The payment attempts of the change feed, each event once; copies of an event agree on all but arrival."""
-    return unique_events(updates.where(F.col("event_type").isin(PAID, FAILED))
-                         .select("event_id", "invoice_id", "event_type", "event_ts", "received_at"))
+    """The payment attempts of the change feed, each event once, with only the columns that they need."""
+    columns = ["event_id", "invoice_id", "event_type", "event_ts", "received_at"]
+    return unique_events(updates.select(columns)).where(F.col("event_type").isin(PAID, FAILED))
 
 
 def payment_failure_rate(updates: DataFrame) -> DataFrame:
