@@ -13,7 +13,7 @@ import json
 import os
 from collections.abc import Iterator
 from functools import lru_cache
-from itertools import chain, islice
+from itertools import chain
 
 import numpy as np
 import pyarrow as pa
@@ -23,6 +23,7 @@ from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
 from subrev.llm.frames import text_blocks
+from subrev.llm.id_table import IdTable
 from subrev.sources.tables import read_table
 
 #: How byte-level BPE splits a text into words.
@@ -72,13 +73,7 @@ class BytePairCodec:
         self._specials = specials
         self._special = regex.compile("|".join(f"({regex.escape(s)})" for s in sorted(specials, key=len, reverse=True))) if specials else None
         self._splitter = Tokenizer.from_str(definition).pre_tokenizer
-        self._words: dict[str, int] = {}
-        self._reset()
-
-    def _reset(self) -> None:
-        self._words.clear()
-        self._ids = [np.zeros(0, np.int32)]
-        self._sizes = [np.zeros(0, np.int64)]
+        self._words = IdTable(self._encode_words, MAX_WORDS)
 
     def _split(self, text: str) -> list[str]:
         if _STABLE.fullmatch(text):
@@ -138,29 +133,18 @@ class BytePairCodec:
         order = np.argsort(word, kind="stable")
         return np.concatenate(done_symbols)[order].astype(np.int32), np.bincount(word, minlength=len(words))
 
+    def _encode_words(self, words: list[str]) -> tuple[np.ndarray, np.ndarray]:
+        ids, sizes = self.merge([b"" if w in self._specials else w.encode() for w in words])
+        if special := [i for i, w in enumerate(words) if w in self._specials]:
+            ids = np.insert(ids, np.cumsum(sizes)[special], [self._specials[words[i]] for i in special])
+            sizes[special] = 1
+        return ids, sizes
+
     def encode(self, texts: list[str | None]) -> tuple[np.ndarray, np.ndarray]:
         """Token ids of the texts one after the other, and the offsets of each text; NULL is empty."""
-        if len(self._words) > MAX_WORDS:
-            self._reset()
-        table, known = self._words, len(self._words)
         split = [self.words(t) if t else [] for t in texts]
-        ends = np.cumsum([0, *map(len, split)])
-        codes = np.fromiter((table.setdefault(w, len(table)) for w in chain.from_iterable(split)), np.int64, ends[-1])
-        if len(table) > known:
-            new = [*islice(reversed(table), len(table) - known)][::-1]
-            ids, sizes = self.merge([b"" if w in self._specials else w.encode() for w in new])
-            if self._special is not None and (special := [i for i, w in enumerate(new) if w in self._specials]):
-                at = np.cumsum(sizes)[special]
-                ids = np.insert(ids, at, [self._specials[new[i]] for i in special])
-                sizes[special] = 1
-            self._ids = [np.concatenate((*self._ids, ids))]
-            self._sizes = [np.concatenate((*self._sizes, sizes))]
-        ids, sizes = self._ids[0], self._sizes[0]
-        begins = np.cumsum(sizes) - sizes
-        count = sizes[codes]
-        total = np.concatenate(([0], np.cumsum(count)))
-        flat = np.arange(total[-1]) + np.repeat(begins[codes] - total[:-1], count)
-        return ids[flat], total[ends]
+        ids, sizes = self._words.lookup([*chain.from_iterable(split)])
+        return ids, np.concatenate(([0], np.cumsum(sizes)))[np.cumsum([0, *map(len, split)])]
 
     def decode(self, ids: np.ndarray) -> str:
         """The text of a sequence of ids; bytes that are not UTF-8 become replacement characters."""

@@ -20,12 +20,13 @@ import re
 import struct
 import uuid
 import zlib
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from functools import lru_cache
-from itertools import chain, islice
+from itertools import chain, compress
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 import regex
 import zstandard
 from pyspark import TaskContext
@@ -35,6 +36,7 @@ from tokenizers import Tokenizer
 
 from subrev.llm.byte_pair import byte_characters, tokenizer_definition
 from subrev.llm.frames import text_blocks
+from subrev.llm.id_table import IdTable, gather
 from subrev.session import checkpoint_root
 from subrev.sources.tables import read_table
 
@@ -47,10 +49,9 @@ _MAGIC = b"TIDS"
 #: Distinct runs of characters remembered per task before the table starts anew.
 MAX_RUNS = 700_000
 
-_SEPARATORS = re.compile(r"[\x1c-\x1f]")  # white space to str.split, but not to the tokenizer
 _OTHER = re.compile(r"[^\x21-\x40\x5b-\x7e\xdf-\xf6\xf8-\xff]")
 _OTHER_CASED = re.compile(r"[^\x00-\xff\u2010-\u2027]")
-_WORDS = regex.compile(r"'s|'t|'re|'ve|'m|'ll|'d|\p{L}+|\p{N}|[^\s\p{L}\p{N}]+")
+_WORDS = regex.compile(r"'s|'t|'re|'ve|'m|'ll|'d|\p{L}+|\p{N}|[^\s\p{L}\p{N}]+|\n")
 _SHOWN = {b: c for b, c in enumerate(byte_characters()) if chr(b) != c}
 
 
@@ -107,6 +108,11 @@ class Segment:
         return (ids[a:b] for a, b in zip(ends[:-1], ends[1:]))
 
 
+def _flat(lists: list[list[int]]) -> tuple[np.ndarray, np.ndarray]:
+    """Lists of ids one after the other, and their lengths."""
+    return np.fromiter(chain.from_iterable(lists), np.int32), np.fromiter(map(len, lists), np.int64, len(lists))
+
+
 class SpacedEncoder:
     """Encodes texts with a lower-casing tokenizer for which no token spans white space.
 
@@ -119,49 +125,37 @@ class SpacedEncoder:
         self._tokenizer = Tokenizer.from_str(definition)
         self._model = self._tokenizer.model
         self._specials = tuple(t.content for t in self._tokenizer.get_added_tokens_decoder().values())
-        self._runs: dict[str, int] = {}
-        self._words: dict[str, list[int]] = {}
-        self._ids, self._sizes = np.zeros(0, np.uint32), np.zeros(0, np.int64)
-
-    def _word(self, word: str) -> list[int]:
-        if (ids := self._words.get(word)) is None:
-            shown = word if word.isalnum() and word.isascii() else word.encode().decode("latin-1").translate(_SHOWN)
-            ids = self._words[word] = [t.id for t in self._model.tokenize(shown)]
-        return ids
-
-    def _run(self, run: str) -> list[int]:
-        if _OTHER.search(run) or any(s in run for s in self._specials):
-            return self._tokenizer.encode(run, add_special_tokens=False).ids
-        return list(chain.from_iterable(map(self._word, _WORDS.findall(run))))
-
-    def _split(self, text: str | None) -> list[str]:
-        if not text:
-            return []
-        if not _OTHER_CASED.search(text):
-            text = text.lower()
-        return regex.findall(r"\S+", text) if _SEPARATORS.search(text) else text.split()
-
-    def encode(self, texts: list[str | None], end_id: int) -> tuple[np.ndarray, np.ndarray]:
-        """Ids of the texts one after the other, each closed by ``end_id``, and their numbers."""
-        if len(self._runs) > MAX_RUNS:
-            self._runs.clear()
-            self._words.clear()
-            self._ids, self._sizes = self._ids[:0], self._sizes[:0]
-        runs, known = self._runs, len(self._runs)
-        split = [self._split(t) for t in texts]
-        bounds = np.cumsum([0, *map(len, split)])
-        codes = np.fromiter((runs.setdefault(r, len(runs)) for r in chain.from_iterable(split)), np.int64, bounds[-1])
+        self._runs = IdTable(self._encode_runs, MAX_RUNS)
+        self._words = IdTable(self._encode_words, MAX_RUNS)
+
+    def _encode_words(self, words: list[str]) -> tuple[np.ndarray, np.ndarray]:
         model = self._model.tokenize
-        new = [[t.id for t in model(r)] if r.isascii() and r.isalpha() and r.islower() else self._run(r)
-               for r in [*islice(reversed(runs), len(runs) - known)][::-1]]
-        self._sizes = np.concatenate((self._sizes, np.fromiter(map(len, new), np.int64, len(new))))
-        self._ids = np.concatenate((self._ids, np.fromiter(chain.from_iterable(new), np.uint32)))
-        sizes = self._sizes[codes]
-        total = np.concatenate(([0], np.cumsum(sizes)))
-        begins = (np.cumsum(self._sizes) - self._sizes)[codes]
-        flat = self._ids[np.arange(total[-1]) + np.repeat(begins - total[:-1], sizes)]
-        ends = total[bounds]
-        return np.insert(flat, ends[1:], end_id), np.diff(ends) + 1
+        shown = (w if w.isascii() else w.encode().decode("latin-1").translate(_SHOWN) for w in words)
+        found = [[] if w == "\n" else [t.id for t in model(w)] for w in shown]
+        return _flat(found)
+
+    def _encode_runs(self, runs: list[str]) -> tuple[np.ndarray, np.ndarray]:
+        text = "\n".join(runs)
+        specials = [s for s in self._specials if s in text]
+        lower = [r if _OTHER_CASED.search(r) else r.lower() for r in runs]
+        whole = np.array([m is not None for m in map(_OTHER.search, lower)], bool)
+        if specials:
+            whole |= np.array([any(s in r for s in specials) for r in runs], bool)
+        words = _WORDS.findall("\n".join(compress(lower, ~whole)))
+        ids, sizes = self._words.lookup(words)
+        run = np.cumsum(np.fromiter(map("\n".__eq__, words), bool, len(words)))
+        sizes = np.bincount(run, sizes, int((~whole).sum())).astype(np.int64)
+        others = _flat([self._tokenizer.encode(r, add_special_tokens=False).ids for r in compress(runs, whole)])
+        order = np.argsort(np.argsort(whole, kind="stable"))
+        return gather(np.concatenate((ids, others[0])), np.concatenate((sizes, others[1])), order)
+
+    def encode(self, texts: pa.Array, end_id: int) -> tuple[np.ndarray, np.ndarray]:
+        """Ids of the texts one after the other, each closed by ``end_id``, and their numbers."""
+        split = pc.ascii_split_whitespace(texts.cast(pa.large_string()).fill_null(""))
+        runs = split.flatten().dictionary_encode()
+        ids, sizes = gather(*self._runs.lookup(runs.dictionary.to_pylist()), runs.indices.to_numpy())
+        ends = np.concatenate(([0], np.cumsum(sizes)))[np.concatenate(([0], np.cumsum(pc.list_value_length(split))))]
+        return np.insert(ids, ends[1:], end_id).astype(np.uint32), np.diff(ends) + 1
 
 
 @lru_cache(maxsize=1)
@@ -183,7 +177,7 @@ def write_token_files(docs: DataFrame, path: str, definition: str, end_id: int,
         doc_ids, ids, sizes, held = [], [], [], 0
         for block in chain(text_blocks(batches), [None]):
             if block is not None:
-                flat, counts = encoder.encode(block.column("text").to_pylist(), end_id)
+                flat, counts = encoder.encode(block.column("text"), end_id)
                 doc_ids += block.column("doc_id").to_pylist()
                 ids.append(flat)
                 sizes.append(counts)
@@ -203,43 +197,43 @@ def write_token_files(docs: DataFrame, path: str, definition: str, end_id: int,
      .write.option("compression", "none").parquet(path))
 
 
-def read_token_files(spark: SparkSession, path: str) -> DataFrame:
-    """``doc_id, start, n_tokens, ids`` of every document in the folder's files.
-
-    ``start`` counts the ids of all documents before it: those of the parts
-    before, a sum over one row per written part, and those before in its part.
-    """
+def _read_segments(spark: SparkSession, path: str, column: str, kind: str, describe: Callable[[Segment], pa.Array]) -> DataFrame:
+    """``doc_id, start, n_tokens`` of every document in the folder's files, and ``column`` as ``describe`` gives it."""
     files = spark.read.parquet(path)
     parts = files.groupBy("part").agg(F.sum("n_ids").alias("n"))
     before = parts.select("part", (F.sum("n").over(Window.orderBy("part")) - F.col("n")).alias("part_start"))
 
     def read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for row in batch.select(["doc_ids", "segment", "in_part", "part_start"]).to_pylist():
-                at = row["part_start"] + row["in_part"]
-                segment = Segment(row["segment"])
+            for i in range(batch.num_rows):
+                row = {c: batch.column(c)[i] for c in ("doc_ids", "segment", "in_part", "part_start")}
+                segment = Segment(row["segment"].as_py())
                 sizes = segment.sizes.astype(np.int64)
-                ids = [x.astype(np.int64) for x in segment.documents()]
-                ends = np.concatenate(([0], np.cumsum(sizes))).astype(np.int32)
-                yield pa.RecordBatch.from_pydict({
-                    "doc_id": pa.array(row["doc_ids"], pa.int64()), "start": pa.array(at + ends[:-1].astype(np.int64)),
-                    "n_tokens": pa.array(sizes), "ids": pa.ListArray.from_arrays(pa.array(ends), np.concatenate(ids))})
+                start = row["part_start"].as_py() + row["in_part"].as_py() + np.cumsum(sizes) - sizes
+                yield pa.RecordBatch.from_arrays([row["doc_ids"].values, pa.array(start), pa.array(sizes), describe(segment)],
+                                                 ["doc_id", "start", "n_tokens", column])
 
-    return files.join(F.broadcast(before), "part").mapInArrow(
-        read, "doc_id long, start long, n_tokens long, ids array<long>")
+    return files.join(F.broadcast(before), "part").mapInArrow(read, f"doc_id long, start long, n_tokens long, {column} {kind}")
+
+
+def read_token_files(spark: SparkSession, path: str) -> DataFrame:
+    """``doc_id, start, n_tokens, ids`` of every document in the folder's files.
+
+    ``start`` counts the ids of all documents before it: those of the parts
+    before, a sum over one row per written part, and those before in its part.
+    """
+    return _read_segments(spark, path, "ids", "array<long>", lambda segment: pa.array(
+        [x.astype(np.int64) for x in segment.documents()], pa.list_(pa.int64())))
+
+
+def check_token_files(spark: SparkSession, path: str) -> DataFrame:
+    """``doc_id, start, n_tokens, ids_crc32``: as ``read_token_files``, with a checksum of the ids (uint32, little-endian)."""
+    return _read_segments(spark, path, "ids_crc32", "long", lambda segment: pa.array(
+        [zlib.crc32(x) for x in segment.documents()], pa.int64()))
 
 
 def run_token_files(spark: SparkSession, data_dir: str) -> DataFrame:
     """Write all documents as token-id files and list them, with checksums, from those files."""
     path = f"{checkpoint_root(spark)}/token-files-{uuid.uuid4().hex}"
     write_token_files(read_table(spark, data_dir, "documents"), path, tokenizer_definition("word_bpe_49k.json"), 1)
-
-    def checked(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            ids = batch.column("ids")
-            flat, ends = ids.values.to_numpy().astype("<u4"), ids.offsets.to_numpy().tolist()
-            sums = [zlib.crc32(flat[a:b]) for a, b in zip(ends[:-1], ends[1:])]
-            yield pa.RecordBatch.from_arrays([*(batch.column(c) for c in ("doc_id", "start", "n_tokens")),
-                                              pa.array(sums, pa.int64())], ["doc_id", "start", "n_tokens", "ids_crc32"])
-
-    return read_token_files(spark, path).mapInArrow(checked, "doc_id long, start long, n_tokens long, ids_crc32 long")
+    return check_token_files(spark, path)

@@ -11,7 +11,7 @@ from tokenizers import Tokenizer, models, pre_tokenizers
 
 from subrev.llm import byte_pair, token_files, unigram_counts
 
-TEXTS = ["", None, " ", "a<|endoftext|>b  ", "aaaaaaa aaaa", "It's 12 o'clock!!\n\n x", "é ÉΣ İ 日本語\x1cq", "x" * 30_000, "twice", "twice"]
+TEXTS = ["", None, " ", "a<|endoftext|>b  ", "aaaaaaa aaaa", "It's 12 o'clock!!\n\n x", "é ÉΣ İ 日本語\x1cq", "x" * 30_000, "<|EndOfText|> \xa0Ab\x85c\x1f", "twice", "twice"]
 
 
 @pytest.fixture(scope="module")
@@ -48,6 +48,8 @@ def test_token_files_give_back_all_ids(spark, docs, scratch):
         ids = library.encode(text or "", add_special_tokens=False).ids + [1]
         assert (row["start"], row["n_tokens"], row["ids"]) == (start, len(ids), ids)
         start += len(ids)
+    sums = {r["doc_id"]: r["ids_crc32"] for r in token_files.check_token_files(spark, f"{scratch}/token-files").collect()}
+    assert sums == {r["doc_id"]: zlib.crc32(np.array(r["ids"], "<u4")) for r in rows}
 
 
 @pytest.mark.parametrize("planes", [4, 32])
