@@ -26,6 +26,14 @@ def _small_star(edges: DataFrame) -> DataFrame:
     return moved.union(least.toDF("u", "v")).distinct()
 
 
+def _settled(edges: DataFrame) -> bool:
+    """True if every node has one link down, to a node without any: all components are stars."""
+    ends = edges.select(F.explode(F.array(F.struct(F.col("u").alias("node"), F.lit(1).alias("down"), F.lit(0).alias("up")),
+                                          F.struct(F.col("v").alias("node"), F.lit(0).alias("down"), F.lit(1).alias("up")))).alias("e"))
+    nodes = ends.groupBy("e.node").agg(F.sum("e.down").alias("down"), F.max("e.up").alias("up"))
+    return nodes.where("down > 1 OR down = 1 AND up = 1").isEmpty()
+
+
 def connected_components(links: DataFrame) -> DataFrame:
     """``node, component`` for every node of ``links`` (two id columns), with the smallest id as component.
 
@@ -35,12 +43,7 @@ def connected_components(links: DataFrame) -> DataFrame:
     a, b = links.columns[:2]
     edges = durable(links.select(F.greatest(a, b).alias("u"), F.least(a, b).alias("v"))
                     .where(F.col(a).isNotNull() & F.col(b).isNotNull() & (F.col(a) != F.col(b))).distinct())
-    seen = None
-    while True:
+    while not _settled(edges):
         edges = durable(_small_star(_large_star(edges)))
-        now = edges.agg(F.count("*"), F.sum(F.xxhash64("u", "v").cast("decimal(20,0)"))).first()
-        if now == seen:
-            break
-        seen = now
     return edges.select(F.col("u").alias("node"), F.col("v").alias("component")).union(
         edges.select("v", "v").distinct())
