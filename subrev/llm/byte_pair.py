@@ -34,7 +34,7 @@ WORDS = regex.compile(r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{
 _STABLE = regex.compile(r"[\x00-\u0557\u2000-\u206F\u20A0-\u20BF]*+")
 
 #: Words remembered per task before the table starts anew.
-MAX_WORDS = 1_000_000
+MAX_WORDS = 400_000
 
 _NO_MERGE = np.int64(1 << 40)
 
@@ -175,7 +175,7 @@ def encode_texts(docs: DataFrame, definition: str, text: str = "text", ids: str
 
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         codec = codec_of(shared.value)
-        for block in text_blocks(batches, text):
+        for block in text_blocks(batches, text, max_bytes=1 << 20):
             flat, ends = codec.encode(block.column(text).to_pylist())
             lists = pa.ListArray.from_arrays(pa.array(ends.astype(np.int32)), pa.array(flat))
             yield pa.RecordBatch.from_arrays([*block.columns, lists], [*rest, ids])
