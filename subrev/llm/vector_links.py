@@ -4,10 +4,12 @@ The halves of the vectors have a codebook each, and the product of the two is
 a grid of cells that holds every vector.  A vector visits the cells nearest to
 it, in the order of the summed distances to their two centroids, and is
 compared exactly with the vectors there.  How many cells it visits is the
-least number that reaches the target recall on a sample.
+least number that reaches the target recall on known links.
 
-Codebooks and that number come from a bounded sample; all vectors are indexed
-and searched.  A cell above a fixed size is cut into blocks, so a hot cell is
+The codebooks come from a bounded sample.  The known links come from comparing
+part of that sample with all vectors, so that small groups in a large table
+show up too; where there are few, made-up links at the threshold, the hardest
+to find, join them.  All vectors are indexed and searched.  A cell above a fixed size is cut into blocks, so a hot cell is
 many tasks.  Equal vectors are compared once and counted by their weight.
 """
 
@@ -17,6 +19,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
+from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -24,8 +27,12 @@ from subrev.llm.components import connected_components
 from subrev.llm.frames import durable, sorted_groups
 from subrev.sources.tables import read_table
 
-#: Vectors the codebooks and the number of visits are fitted on, chosen by a hash of the vector.
+#: Vectors the codebooks are fitted on, chosen by a hash of the vector.
 SAMPLE = 10_000
+#: Vectors of the sample that are compared with all vectors to learn how far apart links lie.
+QUERIES = 4096
+#: The most links, and the fewest, that the number of visits is fitted on.
+MOST_LINKS, FEWEST_LINKS = 10_000, 200
 #: Vectors of one cell in a task.
 BLOCK = 4096
 #: The most cells a vector may visit.
@@ -51,20 +58,17 @@ def _distances(points: np.ndarray, centroids: np.ndarray) -> np.ndarray:
 class MultiIndex:
     """Two codebooks and the traversal of their grid, for vectors of length 1."""
 
-    def __init__(self, sample: np.ndarray, k: int, threshold: float, recall: float):
+    def __init__(self, sample: np.ndarray, k: int, links: tuple[np.ndarray, np.ndarray], recall: float):
         self.half = sample.shape[1] // 2
         self.books = _centroids(sample[:, :self.half], k), _centroids(sample[:, self.half:], k)
         self.k = len(self.books[1])
-        self.visits = 1
-        own, order = self.cells(sample, 1)[:, 0], self.cells(sample, MAX_VISITS)
-        ranks = []
-        for i in range(0, len(sample), 1000):
-            a, b = np.nonzero(sample[i:i + 1000] @ sample.T >= threshold)
-            a, b = a[a + i < b] + i, b[a + i < b]
-            hit = np.stack([order[a] == own[b][:, None], order[b] == own[a][:, None]]).any(axis=0)
-            ranks.append(np.where(hit.any(axis=1), hit.argmax(axis=1) + 1, order.shape[1]))
-        if len(ranks := np.concatenate(ranks)):
-            self.visits = int(np.quantile(ranks, recall, method="higher"))
+        self.visits = min(MAX_VISITS, int(np.quantile(self.ranks(*links), recall, method="higher")))
+
+    def ranks(self, a: np.ndarray, b: np.ndarray) -> np.ndarray:
+        """The visit at which either end of each link meets the other; above ``MAX_VISITS`` if none does."""
+        near_a, near_b = self.cells(a, MAX_VISITS), self.cells(b, MAX_VISITS)
+        hit = (near_a == near_b[:, :1]) | (near_b == near_a[:, :1])
+        return np.where(hit.any(axis=1), hit.argmax(axis=1) + 1, MAX_VISITS + 1)
 
     def cells(self, vectors: np.ndarray, n: int) -> np.ndarray:
         """The ``n`` nearest cells of each vector, nearest first.
@@ -83,6 +87,50 @@ class MultiIndex:
         return np.take_along_axis(near[0][:, i] * self.k + near[1][:, j], order, axis=1)
 
 
+def made_up_links(vectors: np.ndarray, threshold: float, n: int) -> tuple[np.ndarray, np.ndarray]:
+    """``n`` of the vectors, and for each one a vector at a cosine of ``threshold`` in a random direction."""
+    rng = np.random.default_rng(0)
+    a = vectors[rng.integers(len(vectors), size=n)]
+    side = rng.normal(size=a.shape)
+    side -= (side * a).sum(axis=1, keepdims=True) * a
+    side /= np.linalg.norm(side, axis=1, keepdims=True)
+    return a, threshold * a + max(0.0, 1 - threshold ** 2) ** 0.5 * side
+
+
+def known_links(distinct: DataFrame, queries: np.ndarray, threshold: float) -> tuple[np.ndarray, np.ndarray]:
+    """Both ends of an even sample of the links between ``queries`` and all vectors ``v``.
+
+    Vectors of one direction always share a cell, so their links tell nothing
+    and are left out.
+    """
+    dimension = queries.shape[1]
+    shared = distinct.sparkSession.sparkContext.broadcast(queries)
+
+    def search(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        rng = np.random.default_rng(TaskContext.get().partitionId())
+        order, query, found = np.zeros(0), np.zeros(0, np.int64), np.zeros((0, dimension))
+        for batch in batches:
+            vectors = batch.column("v").flatten().to_numpy().reshape(-1, dimension)
+            for first in range(0, len(vectors), 1024):
+                part = vectors[first:first + 1024]
+                part = part / np.linalg.norm(part, axis=1, keepdims=True)
+                cosine = part @ shared.value.T
+                row, q = np.nonzero((cosine >= threshold) & (cosine < 1 - 1e-9))
+                drawn = rng.random(len(row))
+                both = np.concatenate((order, drawn))
+                limit = np.partition(both, MOST_LINKS)[MOST_LINKS] if len(both) > MOST_LINKS else 1
+                old, new = order < limit, drawn < limit
+                order, query = np.concatenate((order[old], drawn[new])), np.concatenate((query[old], q[new]))
+                found = np.concatenate((found[old], part[row[new]]))
+        yield pa.RecordBatch.from_pydict({
+            "draw": pa.array(order), "query": pa.array(query), "vector": pa.array([v.astype("<f8").tobytes() for v in found], pa.binary())})
+
+    links = (distinct.select("v").mapInArrow(search, "draw double, query long, vector binary")
+             .orderBy("draw").limit(MOST_LINKS).collect())
+    ends = np.frombuffer(b"".join(r["vector"] for r in links), "<f8").reshape(-1, dimension)
+    return queries[np.array([r["query"] for r in links], np.int64)], ends
+
+
 def _unit(column: pa.Array, dimension: int) -> np.ndarray:
     """The vectors of a binary column scaled to length 1."""
     found = np.frombuffer(b"".join(column.to_pylist()), "<f8").reshape(-1, dimension)
@@ -144,7 +192,10 @@ def link_vectors(rows: DataFrame, threshold: float = 0.9, recall: float = 0.995)
         return alone
     sample /= np.linalg.norm(sample, axis=1, keepdims=True)
     n = distinct.count()
-    index = MultiIndex(sample, int(np.clip((n / 64) ** 0.5, 4, 256)), threshold, recall)
+    links = known_links(distinct, sample[:QUERIES], threshold)
+    if (missing := FEWEST_LINKS - len(links[0])) > 0:
+        links = tuple(map(np.concatenate, zip(links, made_up_links(sample, threshold, missing))))
+    index = MultiIndex(sample, int(np.clip((n / 64) ** 0.5, 4, 256)), links, recall)
     shared = rows.sparkSession.sparkContext.broadcast(index)
 
     def assign(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

@@ -116,6 +116,19 @@ def test_vector_links_equal_all_pairs(spark, monkeypatch):
     assert vector_links.link_vectors(table.limit(0)).count() == 0
 
 
+def test_vector_links_of_small_groups_outside_the_sample(spark, monkeypatch):
+    monkeypatch.setattr(vector_links, "SAMPLE", 150)
+    rng = np.random.default_rng(8)
+    first = rng.normal(size=(3000, 32))
+    first /= np.linalg.norm(first, axis=1, keepdims=True)
+    vectors = np.concatenate((first, first + rng.normal(size=first.shape) * 0.075))
+    unit = vectors / np.linalg.norm(vectors, axis=1, keepdims=True)
+    pairs = int((unit @ unit.T >= 0.9).sum() - len(unit)) // 2
+    table = spark.createDataFrame([(i, v.tolist()) for i, v in enumerate(vectors)], "vec_id long, embedding array<double>")
+    found = vector_links.link_vectors(table).agg(F.sum("n_links")).first()[0] // 2
+    assert pairs > 1000 and 0.97 * pairs <= found <= pairs
+
+
 def test_revisits_take_the_latest_earlier_response(spark):
     url, same = "https://www.Site.test:443/a?b=2&a=1#x", "http://site.test/a?a=1&b=2"
     rows = [(1, "response", url, 1, 200, {"etag": "x", "content-length": "9", "age": "1"}, "d1"),
