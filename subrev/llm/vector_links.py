@@ -4,7 +4,8 @@ The halves of the vectors have a codebook each, and the product of the two is
 a grid of cells that holds every vector.  A vector visits the cells nearest to
 it, in the order of the summed distances to their two centroids, and is
 compared exactly with the vectors there.  How many cells it visits is the
-least number that reaches the target recall on known links.
+least number that reaches the target recall on known links, and the grid is made
+coarser until a fixed number of visits is enough for that.
 
 The codebooks come from a bounded sample.  The known links come from comparing
 part of that sample with all vectors, so that small groups in a large table
@@ -35,7 +36,7 @@ QUERIES = 4096
 MOST_LINKS, FEWEST_LINKS = 10_000, 200
 #: Vectors of one cell in a task.
 BLOCK = 4096
-#: The most cells a vector may visit.
+#: The most cells a vector may visit; a grid that needs more is too fine.
 MAX_VISITS = 64
 
 
@@ -60,9 +61,12 @@ class MultiIndex:
 
     def __init__(self, sample: np.ndarray, k: int, links: tuple[np.ndarray, np.ndarray], recall: float):
         self.half = sample.shape[1] // 2
-        self.books = _centroids(sample[:, :self.half], k), _centroids(sample[:, self.half:], k)
-        self.k = len(self.books[1])
-        self.visits = min(MAX_VISITS, int(np.quantile(self.ranks(*links), recall, method="higher")))
+        self.visits = MAX_VISITS + 1
+        while self.visits > MAX_VISITS:  # ends, since a grid of at most MAX_VISITS cells is visited whole
+            self.books = _centroids(sample[:, :self.half], k), _centroids(sample[:, self.half:], k)
+            self.k = len(self.books[1])
+            self.visits = int(np.quantile(self.ranks(*links), recall, method="higher"))
+            k = k * 3 // 4
 
     def ranks(self, a: np.ndarray, b: np.ndarray) -> np.ndarray:
         """The visit at which either end of each link meets the other; above ``MAX_VISITS`` if none does."""

@@ -129,6 +129,15 @@ def test_vector_links_of_small_groups_outside_the_sample(spark, monkeypatch):
     assert pairs > 1000 and 0.97 * pairs <= found <= pairs
 
 
+def test_vector_grid_is_coarse_enough_for_the_target_recall():
+    sample = np.random.default_rng(2).normal(size=(10_000, 64))
+    sample /= np.linalg.norm(sample, axis=1, keepdims=True)
+    links = vector_links.made_up_links(sample, 0.9, 1000)
+    index = vector_links.MultiIndex(sample, 256, links, 0.995)
+    assert index.visits <= vector_links.MAX_VISITS
+    assert (index.ranks(*links) <= index.visits).mean() >= 0.995
+
+
 def test_revisits_take_the_latest_earlier_response(spark):
     url, same = "https://www.Site.test:443/a?b=2&a=1#x", "http://site.test/a?a=1&b=2"
     rows = [(1, "response", url, 1, 200, {"etag": "x", "content-length": "9", "age": "1"}, "d1"),
