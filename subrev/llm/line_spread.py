@@ -1,13 +1,13 @@
 """Removes boilerplate lines that many sites share.
 
-Every distinct line gets a HyperLogLog sketch of the sites it appears on;
-partial sketches merge in the aggregation, so a line on a third of all pages
-costs one small sketch per task.  Lines whose estimate lies near the limit get
-an exact distinct count, and the others are decided by the sketch.
-
-A document that consists mostly of shared lines is a copy of another one
-rather than a page with boilerplate.  It stays whole, for the removal of
-near-duplicates to judge.
+Every distinct line gets HyperLogLog sketches of the sites and of the distinct
+texts it appears in; partial sketches merge in the aggregation, so a line on a
+third of all pages costs two small sketches per task.  Lines with an estimate
+near the limit get exact distinct counts, and the others are decided by the
+sketches.
+
+Copies of a page are one text, however many sites hold them, so they do not
+make its lines shared.
 """
 
 from __future__ import annotations
@@ -31,34 +31,37 @@ def _line_key(line: Column) -> Column:
 
 
 def shared_lines(lines: DataFrame, min_sites: int) -> DataFrame:
-    """The ``line`` keys that at least ``min_sites`` distinct ``site`` values hold; a NULL site is none."""
-    sites = F.hll_sketch_estimate(F.hll_sketch_agg("site", F.lit(SKETCH_BITS)))
-    spread = durable(lines.where("site IS NOT NULL").groupBy("line").agg(sites.alias("sites"))
-                     .where(F.col("sites") >= min_sites * (1 - NEAR) - 1))
-    sure = F.col("sites") > min_sites * (1 + NEAR) + 1
-    near = lines.join(spread.where(~sure), "line", "left_semi").distinct().groupBy("line").agg(F.count("site").alias("sites"))
-    return spread.where(sure).select("line").union(near.where(F.col("sites") >= min_sites).select("line"))
+    """The ``line`` keys that stand on ``min_sites`` sites or more, in as many distinct texts.
+
+    ``lines`` has the ``line``, its ``site`` and the ``text_key`` of its text; a NULL site is none.
+    """
+    lines = lines.where("site IS NOT NULL").select("line", "site", F.col("text_key.a").alias("text"))
+    sketched = [F.hll_sketch_estimate(F.hll_sketch_agg(c, F.lit(SKETCH_BITS))) for c in ("site", "text")]
+    spread = durable(lines.groupBy("line").agg(F.least(*sketched).alias("spread"))
+                     .where(F.col("spread") >= min_sites * (1 - NEAR) - 1))
+    sure = F.col("spread") > min_sites * (1 + NEAR) + 1
+    near = (lines.join(spread.where(~sure), "line", "left_semi").groupBy("line")
+            .agg(F.least(F.countDistinct("site"), F.countDistinct("text")).alias("spread")))
+    return spread.where(sure).select("line").union(near.where(F.col("spread") >= min_sites).select("line"))
 
 
-def drop_shared_lines(docs: DataFrame, min_sites: int = 10, max_share: float = 0.5, text: str = "text",
-                      site: str = "source") -> DataFrame:
+def drop_shared_lines(docs: DataFrame, min_sites: int = 10, text: str = "text", site: str = "source") -> DataFrame:
     """``docs`` without the lines that ``min_sites`` sites or more share.
 
     All columns and rows stay; only ``text`` changes.  White space around a
     line does not count, blank lines are never shared, and repeated lines go
-    each time.  A document is left whole if more than ``max_share`` of its
-    characters are in shared lines.  NULL texts stay NULL, empty ones empty.
+    each time.  A text of shared lines alone becomes empty or blank.  NULL
+    texts stay NULL, empty ones empty.
     """
     columns = docs.columns
     at = F.struct(F.xxhash64(text).alias("a"), F.hash(text).alias("b"), F.length(text).alias("n"))
     parts = F.split(F.col(text), "\n", -1)
     lines = stored(docs.select(at.alias("text_key"), F.col(site).cast("string").alias("site"), F.posexplode(parts).alias("pos", "raw"))
-             .select("text_key", "site", "pos", F.length("raw").alias("n"), _line_key(F.col("raw")).alias("line"))
-             .where("line IS NOT NULL"), "lines")
-    shared = durable(shared_lines(lines.select("line", "site"), min_sites))
-    found = (lines.drop("site").join(shared, "line", "left_semi").groupBy("text_key", "pos").agg(F.first("n").alias("n"))
-             .groupBy("text_key").agg(F.collect_list("pos").alias("_drop"), F.sum("n").alias("_n"))
-             .where(F.col("_n") <= max_share * F.col("text_key.n")))
+                   .select("text_key", "site", "pos", _line_key(F.col("raw")).alias("line"))
+                   .where("line IS NOT NULL"), "lines")
+    shared = durable(shared_lines(lines, min_sites))
+    found = (lines.join(shared, "line", "left_semi").select("text_key", "pos").distinct()
+             .groupBy("text_key").agg(F.collect_list("pos").alias("_drop")))
     kept = F.array_join(F.filter(parts, lambda x, i: ~F.array_contains("_drop", i)), "\n")
     joined = docs.withColumn("_key", at).join(found, F.col("_key") == F.col("text_key"), "left")
     return joined.withColumn(text, F.when(F.col("_drop").isNull(), F.col(text)).otherwise(kept)).select(columns)

@@ -52,9 +52,10 @@ def test_jaccard_groups_equal_all_pairs(spark, monkeypatch):
 def test_shared_lines_go_but_copies_and_own_lines_stay(spark):
     rows = [(i, f"own line number {i} is long enough\n shared \n\nlast {i}", f"site{i % 12}") for i in range(24)]
     rows += [(100, None, "a"), (101, "", None), (102, "shared", "b"), (103, "own line\nown line", "b")]
+    rows += [(104, "shared\nshared\nmine", "b"), *((200 + i, "a page\nthat many sites copy", f"site{i}") for i in range(14))]
     docs = spark.createDataFrame(rows, "doc_id long, text string, source string")
     got = {r["doc_id"]: r["text"] for r in line_spread.drop_shared_lines(docs, min_sites=12).collect()}
-    assert got == {i: t.replace("\n shared ", "") if i < 100 else t for i, t, _ in rows}
+    assert got == {i: t.replace("\n shared ", "") if i < 100 else t for i, t, _ in rows} | {102: "", 104: "mine"}
     same = line_spread.drop_shared_lines(docs, min_sites=14).exceptAll(docs)
     assert same.count() == 0
     assert line_spread.drop_shared_lines(docs.limit(0)).count() == 0
