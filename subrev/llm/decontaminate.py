@@ -1,7 +1,9 @@
 """Finds benchmark passages in documents with the q-gram lemma.
 
 Texts are reduced to lower-case letters, digits and single spaces.  Every
-benchmark item is cut into overlapping segments.  A passage of a document that
+benchmark item is cut into overlapping segments of two lengths: short ones, so
+that every excerpt of 79 bytes or more holds a whole one wherever it starts, and
+long ones, which allow for more edits in one place.  A passage of a document that
 differs from a segment of ``m`` bytes by at most ``e`` edits shares at least
 ``m + 1 - q - q * e`` of its q-grams with it, all within ``e`` diagonals.
 Shared q-grams are counted in overlapping bands of diagonals, bands that reach
@@ -26,6 +28,9 @@ from subrev.llm.shingles import mix
 from subrev.sources.tables import read_table
 
 Q = 12
+#: Lengths of the segments in bytes, and how far apart they start.
+SEGMENTS = ((160, 80), (64, 16))
+#: The longest segment.
 SEGMENT_BYTES = 160
 #: Edits allowed for each 100 bytes of a segment.
 EDIT_PERCENT = 6
@@ -83,11 +88,14 @@ class PassageIndex:
         self.items, self.segments = [], []
         for item, text in items:
             data = plain(text)[0]
-            last = max(0, len(data) - SEGMENT_BYTES)
-            for at in sorted({*range(0, last, SEGMENT_BYTES // 2), last}):
-                if len(segment := data[at:at + SEGMENT_BYTES]) >= 2 * Q:
+            spans = set()
+            for size, step in SEGMENTS:
+                last = max(0, len(data) - size)
+                spans |= {(at, min(at + size, len(data))) for at in (*range(0, last, step), last)}
+            for start, end in sorted(spans):
+                if end - start >= 2 * Q:
                     self.items.append(item)
-                    self.segments.append(segment)
+                    self.segments.append(data[start:end])
         self.sizes = np.fromiter(map(len, self.segments), np.int64, len(self.segments))
         found = [grams(s) for s in self.segments]
         keys = np.concatenate([np.zeros(0, np.uint64), *found])
@@ -188,6 +196,7 @@ def find_passages(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
 
     ``start`` and ``end`` are byte offsets of the passages of that item in the
     text, the first to the last, and ``edits`` the fewest differences of one.
+    Exact excerpts of 79 letters or more are found wherever they start.
     NULL and empty texts hold nothing, and items of under 24 letters are too
     short to tell.  Repeated rows give repeated results.
     """

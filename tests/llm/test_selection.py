@@ -76,6 +76,15 @@ def test_benchmark_passages_with_edits_case_and_spacing(spark):
     assert decontaminate.drop_contaminated(docs, bench.limit(0)).count() == len(rows)
 
 
+def test_excerpts_of_benchmark_items_are_found_wherever_they_start():
+    item = _text(1, 80)
+    index = decontaminate.PassageIndex([(9, item)])
+    excerpts = [item[at:at + 80] for at in range(len(item) - 79)]
+    found = index.search([f"{_text(2, 20)} {e} {_text(3, 20)}" for e in excerpts])
+    assert sorted(f[0] for f in found) == list(range(len(excerpts)))
+    assert index.search([_text(4), _text(5)]) == []
+
+
 def test_groups_fill_shards_evenly(spark):
     rows = [(i, "a" * (i % 50) if i % 3 else "hot") for i in range(600)] + [(600, None), (600, None)]
     docs = spark.createDataFrame(rows, "doc_id long, text string")
