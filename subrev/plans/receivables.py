@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from subrev.functions import month_label, rounded_share, utc_day
 from subrev.functions.calendar import MICROS_PER_DAY
@@ -12,9 +13,12 @@ from subrev.operators.quantiles import exact_lower_quantile
 from subrev.operators.versions import latest_invoice_versions
 from subrev.plans import duckdb_sql as q
 from subrev.plans.quality import bad_due_date
-from subrev.session import checkpoint_root, ensure_utc
-from subrev.sources import load_table, read_table, save_table
 from subrev.plans.lifecycle import USD_TO_EUR
+from subrev.plans.staging import source_root
+from subrev.session import checkpoint_root, ensure_utc
+from subrev.sources import read_table
+from subrev.sources.keyed import KeyedTable
+from subrev.sources.tables import INVOICE_UPDATES_SCHEMA, INVOICES_SCHEMA
 
 PAID, FAILED, VOIDED = "invoice.paid", "invoice.payment_failed", "invoice.voided"
 CURRENT_INVOICES_TABLE = "invoices_current"
@@ -105,44 +109,58 @@ def dunning_recovery(updates: DataFrame) -> DataFrame:
             .orderBy("month_year"))
 
 
-def apply_invoice_updates(invoices: DataFrame, updates: DataFrame) -> DataFrame:
-    """Latest invoice versions with the change feed applied, field by field.
+def merge_invoice_events(latest: DataFrame, events: DataFrame) -> DataFrame:
+    """Invoices with their events applied, field by field.
 
-    Returns every invoices column with the five event fields updated, plus
-    ``event_count`` and ``last_event_ts``.  The state depends only on the
-    base rows and the set of distinct events, so applying it again with the
-    same events gives the same rows.
+    ``latest`` holds one row per invoice and ``events`` one per event.  Returns
+    every invoices column with the five event fields updated, ``event_count``,
+    ``last_event_ts``, and the five values before any event as ``exported``.
+    Events of unknown invoices are ignored.
     """
-    base = latest_invoice_versions(invoices)
-    # Events of invoices missing from ``base`` fall away in the left join
-    # below, so the state is aggregated straight from the events, combining
-    # per invoice before the shuffle.
-    state = invoice_event_state(unique_events(updates))
-    s = state.alias("s")
-    joined = base.alias("b").join(s, "invoice_id", "left")
-    cols = []
-    for c in base.columns:
-        if c in EVENT_FIELDS:
-            cols.append(F.coalesce(F.col(f"s.{c}"), F.col(f"b.{c}")).alias(c))
-        else:
-            cols.append(F.col(c) if c == "invoice_id" else F.col(f"b.{c}"))
-    return joined.select(*cols, F.coalesce("event_count", F.lit(0)).cast("bigint").alias("event_count"),
-                         "last_event_ts")
+    # Events are combined per invoice before the shuffle; those of unknown invoices fall away in the join.
+    joined = latest.alias("b").join(invoice_event_state(events).alias("s"), "invoice_id", "left")
+    columns = [F.coalesce(f"s.{c}", f"b.{c}").alias(c) if c in EVENT_FIELDS else F.col(c) for c in latest.columns]
+    return joined.select(*columns, F.coalesce("event_count", F.lit(0)).cast("bigint").alias("event_count"), "last_event_ts",
+                         F.struct(*(F.col(f"b.{c}") for c in EVENT_FIELDS)).alias("exported"))
+
+
+_EXPORTED = T.StructType([INVOICES_SCHEMA[f] for f in EVENT_FIELDS])
+_CURRENT_SCHEMA = T.StructType([*INVOICES_SCHEMA.fields, T.StructField("event_count", T.LongType()),
+                                T.StructField("last_event_ts", T.TimestampType()), T.StructField("exported", _EXPORTED)])
+
+
+def current_invoices(spark: SparkSession, table: str = CURRENT_INVOICES_TABLE, root: str | None = None) -> KeyedTable:
+    """The stored table of current invoices; ``exported`` keeps the values that events have replaced."""
+    return KeyedTable(spark, table, "invoice_id", _CURRENT_SCHEMA, root)
 
 
 def upsert_current_invoices(invoices: DataFrame, updates: DataFrame, table: str = CURRENT_INVOICES_TABLE,
                             root: str | None = None) -> DataFrame:
-    """Write the merged invoice state as the current invoices table (replacing it)."""
-    save_table(apply_invoice_updates(invoices, updates), table, "overwrite", root)
-    return load_table(invoices.sparkSession, table, root)
+    """Bring the stored current invoices up to date with new exports and new events; returns the table.
+
+    Both may overlap with earlier ones or repeat them.  The events are kept in a
+    table of their own, so late events and events that arrive before their
+    invoice still count.  Only the buckets of the invoices that are named are
+    read and written.
+    """
+    spark = invoices.sparkSession
+    current = current_invoices(spark, table, root)
+    events = KeyedTable(spark, f"{table}_events", "invoice_id", INVOICE_UPDATES_SCHEMA, root, current.buckets)
+    touched = events.upsert(unique_events(updates), unique_events)
+    touched |= current.buckets_of(invoices)
+    if touched:
+        exported = [F.col(f"exported.{c}").alias(c) if c in EVENT_FIELDS else F.col(c) for c in INVOICES_SCHEMA.names]
+        exports = current.read(touched).select(exported).unionByName(invoices.select(INVOICES_SCHEMA.names))
+        current.replace(merge_invoice_events(latest_invoice_versions(exports), events.read(touched)))
+    return current.read()
 
 
 def run_apply_invoice_updates(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Merge the change feed into the latest invoices, store it, and return each invoice's state."""
+    """Merge the change feed into the stored invoices and return each invoice's state."""
     ensure_utc(spark)
-    current = upsert_current_invoices(read_table(spark, data_dir, "invoices"),
-                                      read_table(spark, data_dir, "invoice_updates"))
-    return current.select("invoice_id", *EVENT_FIELDS, "event_count", "last_event_ts").orderBy("invoice_id")
+    current = upsert_current_invoices(read_table(spark, data_dir, "invoices"), read_table(spark, data_dir, "invoice_updates"),
+                                      root=source_root(spark, data_dir))
+    return current.select("invoice_id", *EVENT_FIELDS, "event_count", "last_event_ts")
 
 
 def _job(fn, *tables):

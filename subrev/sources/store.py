@@ -21,11 +21,16 @@ def table_location(spark: SparkSession, name: str, root: str | None = None) -> s
     return f"{(root or warehouse_root(spark)).rstrip('/')}/{name}"
 
 
+def find_paths(spark: SparkSession, pattern: str) -> list[str]:
+    """The files and folders that match a glob, in the order of their names."""
+    path = spark._jvm.org.apache.hadoop.fs.Path(pattern)
+    found = path.getFileSystem(spark._jsc.hadoopConfiguration()).globStatus(path) or []
+    return sorted(f.getPath().toString() for f in found)
+
+
 def _versions(spark: SparkSession, folder: str, pattern: str) -> list[int]:
     """Version numbers whose path under ``folder`` matches a glob."""
-    path = spark._jvm.org.apache.hadoop.fs.Path(f"{folder}/{pattern}")
-    found = path.getFileSystem(spark._jsc.hadoopConfiguration()).globStatus(path) or []
-    return sorted(int(re.search(r"/version-(\d+)", f.getPath().toString())[1]) for f in found)
+    return sorted(int(re.search(r"/version-(\d+)", p)[1]) for p in find_paths(spark, f"{folder}/{pattern}"))
 
 
 def current_version(spark: SparkSession, name: str, root: str | None = None) -> str | None:
@@ -52,15 +57,18 @@ def save_table(df: DataFrame, name: str, mode: str = "overwrite",
                root: str | None = None, register: bool = True) -> str:
     """Write ``df`` as table ``name`` (``overwrite`` replaces, ``append`` adds).
 
-    With ``register``, the session catalog gets a view of that name over the
-    rows just written.  Returns the folder of the table's current version.
+    With ``register``, the session gets a temporary view of that name over the
+    table, which leaves a catalog table of the same name as it is.  Returns the
+    folder of the table's current version.
     """
     spark = df.sparkSession
     path = current_version(spark, name, root) if mode == "append" else None
     if path is None:
         folder = table_location(spark, name, root)
         path = f"{folder}/version-{max([0, *_versions(spark, folder, 'version-*')]) + 1:06d}"
-    df.write.mode("append").parquet(path)
+        mode = "errorifexists"  # of two writers that start at once, one fails instead of mixing their rows
+    df.write.mode(mode).parquet(path)
     if register and name.isidentifier():
-        spark.sql(f"CREATE OR REPLACE VIEW {name} AS SELECT * FROM parquet.`{path}`")
+        rows = load_table(spark, name, root) if mode == "append" else spark.read.schema(df.schema).parquet(path)
+        rows.createOrReplaceTempView(name)
     return path

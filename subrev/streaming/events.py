@@ -17,12 +17,15 @@ The jobs then write only first deliveries:
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from subrev.functions import utc_day
+from subrev.sources.store import find_paths
 from subrev.sources.tables import INVOICE_UPDATES_SCHEMA
 from subrev.streaming.feed import (
     BATCH_COLUMN, read_batches, run_available, stream_table, write_batch,
@@ -115,35 +118,67 @@ def partial_invoice_state(events: DataFrame) -> DataFrame:
                  F.max("event_ts").alias("last_event_ts")))
 
 
+def _merged_partials(partials: DataFrame) -> DataFrame:
+    return (partials.groupBy("invoice_id")
+            .agg(*[F.max(f"_{f}").alias(f"_{f}") for f in STATE_FIELDS],
+                 F.sum("event_count").cast("long").alias("event_count"),
+                 F.max("last_event_ts").alias("last_event_ts")))
+
+
 def merge_invoice_state(partials: DataFrame) -> DataFrame:
     """Combine partial states per invoice: latest value per field, summed counts.
 
     Every step is a maximum or a sum, so the result does not depend on the
     order in which events arrived.
     """
-    merged = (partials.groupBy("invoice_id")
-              .agg(*[F.max(f"_{f}").alias(f"_{f}") for f in STATE_FIELDS],
-                   F.sum("event_count").cast("long").alias("event_count"),
-                   F.max("last_event_ts").alias("last_event_ts")))
-    return merged.select("invoice_id", *[F.col(f"_{f}.v").alias(f) for f in STATE_FIELDS],
-                         "event_count", "last_event_ts")
+    return _merged_partials(partials).select("invoice_id", *[F.col(f"_{f}.v").alias(f) for f in STATE_FIELDS],
+                                             "event_count", "last_event_ts")
+
+
+def _stored_state(spark: SparkSession, state_table: str) -> tuple[DataFrame, DataFrame, int]:
+    """The newest snapshot, the partial states of later batches, and the last batch in the snapshot (-1 for none)."""
+    folders = [p.rsplit("/", 1)[0] for p in find_paths(spark, f"{state_table}_snapshots/upto=*/_SUCCESS")]
+    upto = int(folders[-1].rsplit("=", 1)[1].split("-")[0]) if folders else -1
+    reader = spark.read.schema(_STATE_LOG_SCHEMA)
+    snapshot = reader.parquet(folders[-1]) if folders else spark.createDataFrame([], _STATE_LOG_SCHEMA)
+    later = read_batches(spark, state_table, _STATE_LOG_SCHEMA).where(F.col(BATCH_COLUMN) > upto).drop(BATCH_COLUMN)
+    return snapshot, later, upto
+
+
+def compact_invoice_state(spark: SparkSession, state_table: str, upto: int) -> None:
+    """Fold the partial states of all batches up to ``upto`` into a new snapshot with one row per invoice.
+
+    Readers then take those batches from the snapshot alone, so a batch that
+    is replayed after its snapshot is not counted twice.  A snapshot counts once
+    it is complete; until then the one before it and the partial states do.
+    """
+    snapshot, later, done = _stored_state(spark, state_table)
+    if upto > done:
+        folder = f"{state_table}_snapshots/upto={upto:012d}-{uuid.uuid4().hex[:8]}"
+        _merged_partials(snapshot.union(later)).write.mode("errorifexists").parquet(folder)
 
 
 def invoice_state(spark: SparkSession, state_table: str) -> DataFrame:
     """The current per-invoice state held in ``state_table``."""
-    return merge_invoice_state(read_batches(spark, state_table, _STATE_LOG_SCHEMA).drop(BATCH_COLUMN))
+    snapshot, later, _ = _stored_state(spark, state_table)
+    return merge_invoice_state(snapshot.union(later))
 
 
 def stream_invoice_state(spark: SparkSession, source: str, state_table: str, checkpoint: str,
-                         max_files_per_trigger: int | None = None) -> DataFrame:
+                         max_files_per_trigger: int | None = None, compact_every: int = 20) -> DataFrame:
     """Keep the per-invoice state of the feed current; returns it after catching up.
 
     Each micro-batch upserts the state of the invoices its new events touch
     by adding one partition of partial states to ``state_table``; reading the
     table merges the partials per invoice (merge on read).  A replayed batch
-    rewrites its own partition, so no event is applied twice.
+    rewrites its own partition, so no event is applied twice.  Before every
+    ``compact_every``-th batch the earlier partial states become a snapshot, so
+    a read costs one row per invoice and the partial states of a bounded number
+    of batches, however long the stream runs.
     """
     def handle(new: DataFrame, batch_id: int) -> None:
+        if batch_id % compact_every == 0:
+            compact_invoice_state(spark, state_table, batch_id - 1)
         write_batch(partial_invoice_state(new), state_table, batch_id)
 
     _run_on_new_events(spark, source, checkpoint, handle, max_files_per_trigger)

@@ -16,7 +16,7 @@ CASES = {
     "days_to_pay": (rv.run_days_to_pay, rv.DAYS_TO_PAY_SQL, True),
     "payment_failure_rate": (rv.run_payment_failure_rate, rv.PAYMENT_FAILURE_RATE_SQL, True),
     "dunning_recovery": (rv.run_dunning_recovery, rv.DUNNING_RECOVERY_SQL, True),
-    "apply_invoice_updates": (rv.run_apply_invoice_updates, rv.APPLY_INVOICE_UPDATES_SQL, True),
+    "apply_invoice_updates": (rv.run_apply_invoice_updates, rv.APPLY_INVOICE_UPDATES_SQL, False),
 }
 
 

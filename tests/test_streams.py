@@ -144,6 +144,26 @@ def test_invoice_state_is_order_independent_and_replay_safe(spark, run_dir):
     assert in_a[2] == _ts(30) and in_a[4] == Decimal("12.00") and in_a[5] == "paid" and in_a[6] == 4
 
 
+def test_compacted_state_has_one_row_per_invoice_and_survives_replays(spark, run_dir):
+    feed, state = f"{run_dir}/feed", f"{run_dir}/state"
+    os.makedirs(feed)
+    _flat_feed(spark, feed, 2)
+    args = (spark, feed, state, f"{run_dir}/ck")
+    events.stream_invoice_state(*args, max_files_per_trigger=1, compact_every=1)
+    _flat_feed(spark, feed, 3)
+    events.stream_invoice_state(*args, max_files_per_trigger=1, compact_every=1)
+    assert len(os.listdir(f"{state}_snapshots")) == 2  # before the second and the third batch
+    for upto in (2, 2, 1):  # again, or with less, changes nothing
+        events.compact_invoice_state(spark, state, upto)
+    snapshots = sorted(os.listdir(f"{state}_snapshots"))
+    assert len(snapshots) == 3
+    rows = spark.read.parquet(f"{state}_snapshots/{snapshots[-1]}")
+    assert rows.count() == rows.select("invoice_id").distinct().count() == 3
+    _drop_last_commit(f"{run_dir}/ck")
+    result = events.stream_invoice_state(*args, max_files_per_trigger=1)
+    assert_same_rows(result.collect(), _expected_state(DELIVERIES))
+
+
 def test_daily_payment_counts_take_late_events(spark, run_dir):
     feed = f"{run_dir}/feed"
     os.makedirs(feed)
