@@ -12,6 +12,7 @@ the output schema.
 
 from __future__ import annotations
 
+from collections import defaultdict
 from functools import reduce
 
 from pyspark.errors import AnalysisException
@@ -19,10 +20,12 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from subrev.functions.headers import RENAMES, clean_header, null_token, renamed, split_csv_record
+from subrev.sources.csv_records import csv_records
 from subrev.sources.store import load_table, save_table
 from subrev.sources.tables import CUSTOMERS_SCHEMA, INVOICES_SCHEMA
 
 TARGETS = tuple(RENAMES)
+CSV_OPTIONS = {"escape": '"', "multiLine": "true"}
 DECLARED = {"customers": CUSTOMERS_SCHEMA, "invoices": INVOICES_SCHEMA}
 
 
@@ -215,17 +218,16 @@ def load_csv_files(spark: SparkSession, files: dict[str, list[str]], mode: str =
 
     ``files`` maps a target table to its paths.  Headers are cleaned and
     renamed; ``NA`` and empty fields are NULL; quoted fields may hold commas,
-    doubled quotes and newlines.  A missing path and a file whose headers
+    doubled quotes and newlines, and a large file is read by many tasks.  A missing path and a file whose headers
     collide are reported and the others still load.  All files of a target
     are written at once, so ``overwrite`` replaces the table by all of them.
     Returns per path its status, rows and non-NULL values.
     """
-    reader = lambda: spark.read.options(escape='"', multiLine=True)
     heads, report = [], []
     for target, paths in files.items():
         for path in paths:
             try:
-                first = reader().csv(path).first()
+                first = spark.read.options(**CSV_OPTIONS).csv(path).first()
             except AnalysisException as err:
                 if err.getCondition() != "PATH_NOT_FOUND":
                     raise
@@ -235,15 +237,19 @@ def load_csv_files(spark: SparkSession, files: dict[str, list[str]], mode: str =
     named = spark.createDataFrame(heads, "path string, target string, i int, header string").select(
         "path", "target", "i", renamed(clean_header("header"), "target").alias("name")).orderBy("i").collect()
     for target in files:
-        tables, accepted = [], []
+        by_header, accepted, tables = defaultdict(list), [], []
         for path in dict.fromkeys(r["path"] for r in named if r["target"] == target):
-            names = [r["name"] for r in named if (r["path"], r["target"]) == (path, target)]
+            names = tuple(r["name"] for r in named if (r["path"], r["target"]) == (path, target))
             if len(set(names)) < len(names):
                 report.append((path, target, "rejected", 0, 0))
                 continue
-            rows = reader().option("header", True).schema(", ".join(f"`{n}` string" for n in names)).csv(path)
             accepted.append(path)
-            tables.append(rows.select(F.lit(path).alias("_path"), *declared_columns(names, target)))
+            by_header[names].append(path)
+        for names, paths in by_header.items():
+            fields = F.from_csv("record", ", ".join(f"`{n}` string" for n in names), CSV_OPTIONS)
+            owners = spark.createDataFrame([(f, p) for p in paths for f in spark.read.text(p).inputFiles()], "file string, _path string")
+            rows = csv_records(spark, paths).where("NOT is_first").join(owners, "file").select("_path", fields.alias("fields"))
+            tables.append(rows.select("_path", "fields.*").select("_path", *declared_columns(list(names), target)))
         if tables:
             loaded = reduce(lambda a, b: a.unionByName(b, allowMissingColumns=True), tables)
             columns = [c for c in loaded.columns if c != "_path"]
