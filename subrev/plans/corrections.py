@@ -22,7 +22,7 @@ from subrev.sources import read_table
 CLOSING_EVENTS = {"invoice.paid": "paid", "invoice.voided": "void", "invoice.marked_uncollectible": "uncollectible"}
 
 
-def _latest(invoices: DataFrame, tie_break: list[str]) -> DataFrame:
+def latest_versions(invoices: DataFrame, tie_break: list[str]) -> DataFrame:
     """The latest exported version of each invoice, with the columns of ``tie_break`` alone settling further ties."""
     order = ["exported_at", "paid", "paid_at_utc", "voided_at_utc"]
     return latest_by(invoices.select(*dict.fromkeys(["invoice_id", *order, *tie_break])), "invoice_id",
@@ -37,7 +37,7 @@ def _given_back(notes: DataFrame, key: str, name: str) -> DataFrame:
 
 def refund_adjusted_mrr(invoices: DataFrame, credit_notes: DataFrame, refunds: DataFrame) -> DataFrame:
     """Monthly MRR net of credit notes and refunds, which lower the month of their invoice."""
-    paid = (_latest(invoices, ["subscription", "currency", "total", "invoice_ts"]).where(is_paid_subscription())
+    paid = (latest_versions(invoices, ["subscription", "currency", "total", "invoice_ts"]).where(is_paid_subscription())
             .select("invoice_id", month_label(utc_day("invoice_ts")).alias("month_year"), eur_value().alias("eur"))
             .where("eur IS NOT NULL AND month_year IS NOT NULL"))
     joined = (paid.join(_given_back(credit_notes, "credit_note_id", "credited"), "invoice_id", "left")
@@ -91,7 +91,7 @@ def subscription_survival(subscriptions: DataFrame) -> DataFrame:
 def possible_double_charges(invoices: DataFrame) -> DataFrame:
     """Invoices with different ids that charge a customer the same amount on the same day."""
     code = F.lower(F.regexp_replace("currency", r"^\s+|\s+$", ""))
-    charged = (_latest(invoices, ["customer_id", "currency", "total", "invoice_ts"])
+    charged = (latest_versions(invoices, ["customer_id", "currency", "total", "invoice_ts"])
                .where("paid AND paid_at_utc IS NOT NULL AND customer_id IS NOT NULL AND currency IS NOT NULL AND total > 0"))
     return (charged.where("invoice_id IS NOT NULL")
             .groupBy("customer_id", utc_day("invoice_ts").alias("invoice_date"), "total", code.alias("currency_code"))
@@ -101,7 +101,7 @@ def possible_double_charges(invoices: DataFrame) -> DataFrame:
 
 def invoice_feed_reconciliation(invoices: DataFrame, updates: DataFrame) -> DataFrame:
     """Invoices whose exported status contradicts the change feed, and those that no export holds."""
-    exported = _latest(invoices, ["status"]).select("invoice_id", F.col("status").alias("exported_status"), "exported_at", F.lit(True).alias("held"))
+    exported = latest_versions(invoices, ["status"]).select("invoice_id", F.col("status").alias("exported_status"), "exported_at", F.lit(True).alias("held"))
     events = updates.where("invoice_id IS NOT NULL").select("invoice_id", "event_type", "event_ts", "event_id").join(exported, "invoice_id", "left")
     state = F.create_map(*(F.lit(x) for pair in CLOSING_EVENTS.items() for x in pair))[F.col("event_type")]
     counts = state.isNotNull() & (F.col("held").isNull() | (F.col("event_ts") <= F.col("exported_at")))
@@ -128,7 +128,7 @@ run_possible_double_charges = _job(possible_double_charges, "invoices")
 run_invoice_feed_reconciliation = _job(invoice_feed_reconciliation, "invoices", "invoice_updates")
 
 
-def _latest_sql(*ties: str) -> str:
+def latest_sql(*ties: str) -> str:
     order = "".join(f", {c} DESC NULLS LAST" for c in ("paid_at_utc", "voided_at_utc", *ties))
     return f"""SELECT * FROM invoices QUALIFY row_number() OVER (PARTITION BY invoice_id ORDER BY exported_at DESC NULLS LAST,
     CASE WHEN paid THEN 2 WHEN NOT paid THEN 1 ELSE 0 END DESC{order}) = 1"""
@@ -136,7 +136,7 @@ def _latest_sql(*ties: str) -> str:
 
 # MRR net of refunds and credit notes in DuckDB SQL.
 REFUND_ADJUSTED_MRR_SQL = f"""
-WITH v AS ({_latest_sql('subscription', 'currency', 'total', 'invoice_ts')}),
+WITH v AS ({latest_sql('subscription', 'currency', 'total', 'invoice_ts')}),
 p AS (SELECT invoice_id, {q.month_label(q.utc_day('invoice_ts'))} AS m, {q.eur_value()} AS eur FROM v WHERE {q.PAID_SUBSCRIPTION}),
 c AS (SELECT invoice_id, sum({q.eur_value('amount')}) AS s FROM (SELECT DISTINCT * FROM credit_notes) GROUP BY 1),
 r AS (SELECT invoice_id, sum({q.eur_value('amount')}) AS s FROM (SELECT DISTINCT * FROM refunds) GROUP BY 1)
@@ -170,7 +170,7 @@ SELECT plan, k, at_risk, canceled, product(1 - canceled / at_risk) OVER (PARTITI
 
 # Possible double charges in DuckDB SQL.
 POSSIBLE_DOUBLE_CHARGES_SQL = f"""
-WITH v AS ({_latest_sql('customer_id', 'currency', 'total', 'invoice_ts')})
+WITH v AS ({latest_sql('customer_id', 'currency', 'total', 'invoice_ts')})
 SELECT customer_id, {q.utc_day('invoice_ts')} AS d, total, lower(regexp_replace(currency, '^\\s+|\\s+$', '', 'g')) AS code,
   list(invoice_id ORDER BY invoice_id), count(*), total * (count(*) - 1)
 FROM v WHERE paid AND paid_at_utc IS NOT NULL AND customer_id IS NOT NULL AND currency IS NOT NULL AND total > 0 AND invoice_id IS NOT NULL
@@ -179,7 +179,7 @@ GROUP BY customer_id, d, total, code HAVING count(*) > 1
 
 # Invoices that contradict the change feed in DuckDB SQL.
 INVOICE_FEED_RECONCILIATION_SQL = f"""
-WITH v AS ({_latest_sql('status')}), u AS (
+WITH v AS ({latest_sql('status')}), u AS (
   SELECT u.*, v.status AS held_status, v.invoice_id IS NOT NULL AS held, v.exported_at,
     CASE event_type WHEN 'invoice.paid' THEN 'paid' WHEN 'invoice.voided' THEN 'void' WHEN 'invoice.marked_uncollectible' THEN 'uncollectible' END AS state
   FROM invoice_updates u LEFT JOIN v USING (invoice_id) WHERE u.invoice_id IS NOT NULL
