@@ -8,6 +8,8 @@ a scalar subquery, so the grid is generated per customer row with
 
 from __future__ import annotations
 
+import datetime as dt
+
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -86,27 +88,28 @@ def month_starts(invoices: DataFrame) -> Column:
     return F.sequence(first, last, F.expr("INTERVAL 1 MONTH"))
 
 
-def customer_mrr_at_date(customers: DataFrame, invoices: DataFrame) -> DataFrame:
-    """Each known customer's revenue in the month ending on each month-end date.
+def customer_mrr_at_date(customers: DataFrame, invoices: DataFrame, dates: list[dt.date] | None = None) -> DataFrame:
+    """Each known customer's revenue in the month ending on each date, by default every month end of the invoices.
 
-    The window of a date d is (add_months(d, -1), d], so a line falls in the
-    window of its own month end and possibly the next one.  Lines are sent to
-    those candidate dates by a generator and summed per (date, customer)
-    before the equi-join with the grid.
+    The month of a date d is (add_months(d, -1), d].  Revenue is summed per
+    customer and day first, which leaves a customer at most one entry for each
+    calendar day.  These entries meet the customer once, and the dates are
+    expanded after that join, so the result itself is never shuffled.
     """
-    lines = revenue_lines(invoices)
-    candidates = F.array(F.last_day("day"), F.last_day(F.add_months("day", 1)))
-    per = (lines.select("customer_id", "day", "revenue_eur", F.explode(candidates).alias("as_of_date"))
-           .where(F.add_months("as_of_date", -1) < F.col("day"))
-           .groupBy("as_of_date", "customer_id")
-           .agg(F.count(F.lit(1)).alias("n"), F.sum("revenue_eur").alias("s")))
-    grid = (customers.select("customer_id").distinct()
-            .select(F.explode(month_starts(invoices)).alias("month"), "customer_id")
-            .select(F.last_day("month").alias("as_of_date"), "customer_id"))
-    return (grid.join(per, ["as_of_date", "customer_id"], "left")
-            .select("as_of_date", "customer_id",
-                    F.when(F.col("n").isNull(), F.lit(0)).otherwise(F.round("s", 2))
-                     .cast("decimal(38,2)").alias("mrr_eur")))
+    per_day = (revenue_lines(invoices).where("customer_id IS NOT NULL").groupBy("customer_id", "day")
+               .agg(F.sum("revenue_eur").alias("eur")))
+    history = per_day.groupBy("customer_id").agg(F.collect_list(F.struct("day", "eur")).alias("history"))
+    listed = month_starts(invoices) if dates is None else F.array(*map(F.lit, dates)).cast("array<date>")
+    grid = (customers.select("customer_id").distinct().join(history, "customer_id", "left")
+            .select("customer_id", "history", F.explode(listed).alias("as_of_date")))
+    if dates is None:
+        grid = grid.withColumn("as_of_date", F.last_day("as_of_date"))
+    before = F.add_months("as_of_date", -1)
+    values = F.transform(F.filter("history", lambda x: (x["day"] > before) & (x["day"] <= F.col("as_of_date"))), lambda x: x["eur"])
+    known = F.filter(values, lambda v: v.isNotNull())
+    total = F.aggregate(known, F.lit(0).cast("decimal(38,2)"), lambda a, v: (a + v).cast("decimal(38,2)"))
+    return grid.select("as_of_date", "customer_id", F.when(F.coalesce(F.size(values), F.lit(0)) <= 0, F.lit(0)).when(F.size(known) > 0, total)
+                       .cast("decimal(38,2)").alias("mrr_eur"))
 
 
 def run_invoice_date_spine(spark: SparkSession, data_dir: str) -> DataFrame:

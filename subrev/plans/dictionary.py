@@ -1,4 +1,4 @@
-"""Column descriptions for the loaded invoices and customers tables.
+"""Column descriptions for the loaded billing tables.
 
 The descriptions travel with the data in two ways: ``describe_columns``
 attaches each one as the column's ``comment`` metadata, which Spark writes
@@ -9,11 +9,15 @@ column's type and fill, profiled in one aggregation pass per table.
 
 from __future__ import annotations
 
+from collections.abc import Iterable
+from functools import reduce
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from subrev.plans.staging import source_root
 from subrev.session import ensure_utc
-from subrev.sources import read_table
+from subrev.sources import load_table, read_table, save_table
 
 # Human descriptions of the billing export columns, per table.
 COLUMN_DESCRIPTIONS = {
@@ -49,6 +53,19 @@ COLUMN_DESCRIPTIONS = {
         "signup_channel": "Marketing channel the customer signed up through.",
         "updated_at": "When this version of the customer row was exported (UTC).",
     },
+    "subscriptions": {
+        "subscription_id": "Subscription identifier; invoices name it as their subscription.",
+        "customer_id": "Identifier of the customer who subscribed.",
+        "plan": "Plan subscribed to; case is not normalised.",
+        "billing_interval": "How often the subscription is billed: every month or every year.",
+        "quantity": "Number of units, such as seats, that are billed.",
+        "unit_amount": "Price of one unit for one billing interval, in the subscription currency.",
+        "currency": "Currency code of the unit amount.",
+        "status": "Billing status of the subscription (active, past_due, canceled).",
+        "started_at": "When the subscription started (UTC).",
+        "trial_end": "When its trial ends or ended (UTC); empty without a trial.",
+        "canceled_at": "When it was canceled (UTC); empty while it runs.",
+    },
 }
 
 
@@ -83,8 +100,46 @@ def column_descriptions(tables: dict[str, DataFrame],
                       "table_rows", "non_null_rows", "approx_distinct")
 
 
+def store_described_tables(spark: SparkSession, data_dir: str, names: Iterable[str] = COLUMN_DESCRIPTIONS) -> dict[str, DataFrame]:
+    """Store billing tables with a description on every column, replacing their rows; returns them as stored.
+
+    The descriptions are part of the stored files, so every later reader finds them.
+    """
+    root = f"{source_root(spark, data_dir)}/described"
+    for name in names:
+        save_table(describe_columns(read_table(spark, data_dir, name), COLUMN_DESCRIPTIONS[name]), name, "overwrite", root, register=False)
+    return {name: load_table(spark, name, root) for name in names}
+
+
+def billing_data_dictionary(tables: dict[str, DataFrame]) -> DataFrame:
+    """Every column of the tables with its place, type, stored description and number of NULL rows."""
+    listed = []
+    for name, df in tables.items():
+        columns = [F.struct(F.lit(i + 1).alias("position"), F.lit(f.name).alias("column_name"), F.lit(f.dataType.simpleString()).alias("data_type"),
+                            F.lit(f.metadata.get("comment")).cast("string").alias("description"), F.count_if(F.col(f"`{f.name}`").isNull()).alias("null_rows"))
+                   for i, f in enumerate(df.schema)]
+        listed.append(df.agg(F.array(*columns).alias("columns")).select(F.lit(name).alias("table_name"), F.inline("columns")))
+    return reduce(DataFrame.union, listed).orderBy("table_name", "position")
+
+
+def run_billing_data_dictionary(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Store the billing tables with descriptions and list the dictionary that the stored tables hold."""
+    ensure_utc(spark)
+    return billing_data_dictionary(store_described_tables(spark, data_dir))
+
+
 def run_column_descriptions(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Store invoices and customers with their column descriptions and profile the stored tables."""
     ensure_utc(spark)
-    tables = {name: describe_columns(read_table(spark, data_dir, name), COLUMN_DESCRIPTIONS[name])
-              for name in ("invoices", "customers")}
-    return column_descriptions(tables).orderBy("table_name", "column_name")
+    tables = store_described_tables(spark, data_dir, ["invoices", "customers"])
+    stored = {name: {f.name: f.metadata.get("comment") for f in df.schema} for name, df in tables.items()}
+    return column_descriptions(tables, stored).orderBy("table_name", "column_name")
+
+
+# NULL rows per column of the three billing tables in DuckDB SQL.
+DICTIONARY_NULL_ROWS_SQL = """
+WITH t AS (SELECT 'invoices' AS name, i::JSON AS r FROM invoices i UNION ALL SELECT 'customers', c::JSON FROM customers c
+  UNION ALL SELECT 'subscriptions', s::JSON FROM subscriptions s)
+SELECT name, key, count(*) FILTER (WHERE json_extract_string(r, '$.' || key) IS NULL)
+FROM (SELECT name, r, unnest(json_keys(r)) AS key FROM t) GROUP BY 1, 2
+"""

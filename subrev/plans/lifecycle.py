@@ -21,7 +21,7 @@ from subrev.functions.money import amount_ratio
 from subrev.plans import duckdb_sql as q
 from subrev.plans.cohorts import new_customer_growth
 from subrev.plans.mrr import monthly_mrr
-from subrev.plans.ranking import customer_monthly_mrr
+from subrev.plans.ranking import CUSTOMER_MONTHLY_MRR_SQL, customer_monthly_mrr
 from subrev.session import ensure_utc
 from subrev.sources import read_table
 
@@ -121,6 +121,32 @@ def cac_by_channel(marketing_spend: DataFrame, customers: DataFrame) -> DataFram
             .orderBy("month_year", "channel"))
 
 
+def channel_payback(marketing_spend: DataFrame, customers: DataFrame, invoices: DataFrame) -> DataFrame:
+    """Months until the customers won through a channel in a month have paid back what was spent there to win them.
+
+    Members are the new customers that ``cac_by_channel`` counts.  Their revenue
+    counts from the month in which they were won through the last month with
+    any revenue; ``payback_months`` is NULL if it has not reached the spend by then.
+    """
+    at = lambda label: month_index(F.to_date(F.concat(label, F.lit("-01"))))
+    won = cac_by_channel(marketing_spend, customers).where("new_customers > 0").withColumn("m", at("month_year"))
+    members = (customers.where("created_utc IS NOT NULL AND signup_channel IS NOT NULL")
+               .select("customer_id", month_index(utc_day("created_utc")).alias("m"), F.lower(F.trim("signup_channel")).alias("channel")).distinct())
+    revenue = customer_monthly_mrr(invoices).select("customer_id", at("month_year").alias("paid_m"), F.coalesce("mrr_eur", F.lit(0)).alias("eur"))
+    by_month = (members.join(revenue, "customer_id").where("paid_m >= m")
+                .groupBy("m", "channel", (F.col("paid_m") - F.col("m")).alias("k")).agg(F.sum("eur").alias("eur")))
+    # Every month counts, with or without revenue; a group has one row for each.
+    last = revenue.select(F.max("paid_m")).scalar()
+    months = won.select("m", "channel", "spend_eur", F.explode(F.when(last >= F.col("m"), F.sequence(F.lit(0), last - F.col("m")))).alias("k"))
+    so_far = F.sum(F.coalesce("eur", F.lit(0))).over(Window.partitionBy("m", "channel").orderBy("k"))
+    paid_back = (months.join(by_month, ["m", "channel", "k"], "left").withColumn("so_far", so_far).groupBy("m", "channel")
+                 .agg(F.sum("eur").alias("revenue_eur"), F.min(F.when(F.col("so_far") >= F.col("spend_eur"), F.col("k"))).alias("payback_months")))
+    return (won.join(paid_back, ["m", "channel"], "left")
+            .select("month_year", "channel", "spend_eur", "new_customers", F.coalesce("revenue_eur", F.lit(0)).cast("decimal(38,2)").alias("revenue_eur"),
+                    F.col("payback_months").cast("int"))
+            .orderBy("month_year", "channel"))
+
+
 def mrr_movements(invoices: DataFrame) -> DataFrame:
     """Monthly MRR bridge: new, expansion, contraction, churned and reactivated revenue.
 
@@ -225,6 +251,7 @@ run_churn_rate = _job(churn_rate, "invoices")
 run_lifetime_value = _job(lifetime_value, "invoices")
 run_ltv_to_cac = _job(ltv_to_cac, "invoices", "customers", "marketing_spend")
 run_cac_by_channel = _job(cac_by_channel, "marketing_spend", "customers")
+run_channel_payback = _job(channel_payback, "marketing_spend", "customers", "invoices")
 run_mrr_movements = _job(mrr_movements, "invoices")
 run_saas_quick_ratio = _job(saas_quick_ratio, "invoices")
 run_customer_tenure = _job(customer_tenure, "invoices")
@@ -313,6 +340,19 @@ FROM spend s FULL JOIN new n ON s.month_year = n.month_year AND s.channel = n.ch
 ORDER BY 1, 2
 """
 
+# Payback of acquisition cost by month and channel in DuckDB SQL.
+CHANNEL_PAYBACK_SQL = f"""
+WITH cac AS ({CAC_BY_CHANNEL_SQL}), r AS ({CUSTOMER_MONTHLY_MRR_SQL}),
+a AS (SELECT *, CAST(month_year || '-01' AS DATE) AS d FROM cac WHERE new_customers > 0),
+m AS (SELECT DISTINCT customer_id, {q.month_label(q.utc_day('created_utc'))} AS month_year, lower(trim(signup_channel)) AS channel FROM customers),
+k AS (SELECT month_year, channel, spend_eur, new_customers, unnest(range(date_diff('month', d,
+  (SELECT max(CAST(month_year || '-01' AS DATE)) FROM r)) + 1)) AS k FROM a),
+s AS (SELECT k.*, (SELECT coalesce(sum(mrr_eur), 0) FROM m JOIN r USING (customer_id) WHERE m.month_year = k.month_year AND m.channel = k.channel
+  AND r.month_year >= k.month_year AND date_diff('month', CAST(k.month_year || '-01' AS DATE), CAST(r.month_year || '-01' AS DATE)) <= k.k) AS eur FROM k)
+SELECT a.month_year, a.channel, a.spend_eur, a.new_customers, coalesce(arg_max(eur, k), 0), min(k) FILTER (WHERE eur >= s.spend_eur)
+FROM a LEFT JOIN s USING (month_year, channel) GROUP BY ALL ORDER BY 1, 2
+"""
+
 # Monthly MRR bridge in DuckDB SQL.
 MRR_MOVEMENTS_SQL = f"""
 WITH lines AS (

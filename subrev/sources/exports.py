@@ -13,6 +13,7 @@ the output schema.
 from __future__ import annotations
 
 from collections import defaultdict
+from collections.abc import Callable
 from functools import reduce
 
 from pyspark.errors import AnalysisException
@@ -25,6 +26,8 @@ from subrev.sources.store import load_table, save_table
 from subrev.sources.tables import CUSTOMERS_SCHEMA, INVOICES_SCHEMA
 
 TARGETS = tuple(RENAMES)
+#: How the exports write times, in UTC.
+EXPORT_TIME = "yyyy-MM-dd HH:mm:ss"
 CSV_OPTIONS = {"escape": '"', "multiLine": "true"}
 DECLARED = {"customers": CUSTOMERS_SCHEMA, "invoices": INVOICES_SCHEMA}
 
@@ -184,10 +187,28 @@ def declared_columns(names: list[str], target: str) -> list[Column]:
     return [(values[n].try_cast(types[n]) if n in types else values[n]).alias(n) for n in names]
 
 
+def strict_columns(names: list[str], target: str) -> list[Column]:
+    """As ``declared_columns``, but only ``true`` and ``false`` are booleans and only ``EXPORT_TIME`` is a time.
+
+    Anything else becomes NULL, as do the declared columns that ``names`` lack.
+    """
+    columns = []
+    for field in DECLARED[target]:
+        value = null_token(F.col(f"`{field.name}`")) if field.name in names else F.lit(None).cast("string")
+        kind = field.dataType.typeName()
+        if kind == "boolean":
+            value = F.when(F.lower(value) == "true", True).when(F.lower(value) == "false", False)
+        elif kind == "timestamp":
+            value = F.try_to_timestamp(value, F.lit(EXPORT_TIME))
+        columns.append(value.try_cast(field.dataType).alias(field.name))
+    return columns + declared_columns([n for n in names if n not in DECLARED[target].names], target)
+
+
 def ingest_export_records(records: DataFrame, mode: str = "append", root: str | None = None,
                           quarantine_table: str = "export_quarantine",
                           parsed_table: str = "export_records_parsed",
-                          headers_table: str = "export_file_headers") -> DataFrame:
+                          headers_table: str = "export_file_headers",
+                          typed: Callable[[list[str], str], list[Column]] = declared_columns) -> DataFrame:
     """Load accepted rows into the target tables and set rejected records aside.
 
     The records are parsed and checked once and stored as ``parsed_table``,
@@ -195,6 +216,7 @@ def ingest_export_records(records: DataFrame, mode: str = "append", root: str |
     later step reads those tables, which also cuts the lineage a restarted
     task would otherwise recompute.  ``mode="append"`` adds to the target
     tables, so a rerun appends again; ``mode="overwrite"`` replaces them.
+    ``typed`` turns the string columns of a target into those of its table.
     Returns the per-file load report.
     """
     spark = records.sparkSession
@@ -206,7 +228,7 @@ def ingest_export_records(records: DataFrame, mode: str = "append", root: str |
     for target in TARGETS:
         columns = target_columns(headers, target, heads)
         if columns:
-            rows = accepted_rows(headers, target, columns, checked).select(declared_columns(columns, target))
+            rows = accepted_rows(headers, target, columns, checked).select(typed(columns, target))
             save_table(rows, target, mode, root, register=False)
     save_table(rejected_records(records, checked), quarantine_table, mode, root, register=False)
     return load_report(headers, checked, heads)

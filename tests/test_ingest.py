@@ -7,16 +7,19 @@ implementation of RFC 4180.
 from __future__ import annotations
 
 import csv
+import datetime as dt
+import io
 import os
 import re
+from decimal import ROUND_HALF_UP, Decimal, InvalidOperation
 
+import pytest
 from pyspark.sql import functions as F
 
 from subrev.functions.headers import RENAMES, split_csv_record
 from subrev.plans import ingest
-from subrev.sources import read_table
-from subrev.functions.headers import split_csv_record
-from subrev.sources import load_table
+from subrev.plans.mrr import monthly_mrr
+from subrev.sources import load_table, read_table
 from subrev.sources.exports import load_csv_files, load_report, rejected_records
 
 HEADER_CASES = [
@@ -187,3 +190,49 @@ def test_cleaned_csv_keeps_outer_spaces(spark, scratch):
     ingest.write_cleaned_csv(records, f"{scratch}/spaces")
     back = ingest.read_cleaned_csv(spark, f"{scratch}/spaces/customers_csv", ["customer_id", "email"])
     assert back.first()["email"] == " A@x.test "
+
+
+def _number(text):
+    try:
+        return Decimal(text).quantize(Decimal("0.01"), ROUND_HALF_UP)
+    except (InvalidOperation, TypeError):
+        return None
+
+
+def _time(text):
+    return dt.datetime.strptime(text, "%Y-%m-%d %H:%M:%S") if re.fullmatch(r"\d{4}-\d\d-\d\d \d\d:\d\d:\d\d", text or "") else None
+
+
+@pytest.mark.parametrize("folder", ["small_dir", "odd_dir"])
+def test_report_from_raw_exports(spark, request, folder):
+    data_dir = request.getfixturevalue(folder)
+    records = read_table(spark, data_dir, "export_records").orderBy("file_name", "record_no").collect()
+    invoices, names = [], None
+    for r in records:
+        if not r["file_name"].split("/")[-1].startswith("invoices_"):
+            continue
+        fields = next(csv.reader(io.StringIO(r["record"].removeprefix("\ufeff"), newline="")), [""])
+        if r["record_no"] == 0:
+            clean = [re.sub(r"\s+", "_", re.sub(r"\s*\(utc\)\s*", "_utc", f.lower().strip())) for f in fields]
+            names = [{"id": "invoice_id", "customer": "customer_id", "date": "invoice_ts"}.get(c, c) for c in clean]
+        elif len(set(names)) == len(names) == len(fields):
+            row = {n: f for n, f in zip(names, fields) if f not in ("", "NA")}
+            invoices.append((row.get("customer_id"), _time(row.get("invoice_ts")), _number(row.get("total")), row.get("currency"),
+                             {"true": True, "false": False}.get(row.get("paid", "").lower()), _time(row.get("paid_at_utc")), row.get("subscription")))
+    table = spark.createDataFrame([r for r in invoices if r[1]], "customer_id string, invoice_ts timestamp, total decimal(18,2), currency string, "
+                                  "paid boolean, paid_at_utc timestamp, subscription string")
+    want = [tuple(r) for r in monthly_mrr(table).collect()]
+    for _ in range(2):  # a rerun leaves the same tables
+        assert [tuple(r) for r in ingest.run_monthly_mrr_from_exports(spark, data_dir).collect()] == want
+        root = f"{ingest.source_root(spark, data_dir)}/mrr_from_exports"
+        stored = load_table(spark, "invoices", root)
+        assert stored.count() == len(invoices) and dict(stored.dtypes)["invoice_ts"] == "timestamp"
+        assert set(load_table(spark, "export_quarantine", root).columns) >= {"file_name", "record_no", "reason"}
+    assert want
+
+
+def test_report_from_exports_without_needed_columns(spark, scratch):
+    records = spark.createDataFrame([("invoices_1.csv", 0, "Id,Date,Total"), ("invoices_1.csv", 1, "a,2024-01-01 00:00:00,1"),
+                                     ("customers_1.csv", 0, "id"), ("invoices_2.csv", 1, "no header")], "file_name string, record_no long, record string")
+    assert ingest.monthly_mrr_from_exports(records, f"{scratch}/needed").count() == 0
+    assert ingest.monthly_mrr_from_exports(records.limit(0), f"{scratch}/none").count() == 0
