@@ -39,22 +39,12 @@ def trend_fit(series: DataFrame, fit_months: int = 12) -> DataFrame:
            .select(month_index("month_year").alias("x"), F.col("mrr_eur").cast("double").alias("y")))
     last_x = pts.select(F.max("x")).scalar()
     recent = pts.where(F.col("x") > last_x - fit_months)
-    sums = recent.agg(F.count(F.lit(1)).alias("n"), F.sum("x").alias("sx"), F.sum("y").alias("sy"),
-                      F.sum(F.col("x") * F.col("x")).alias("sxx"),
-                      F.sum(F.col("x") * F.col("y")).alias("sxy"),
-                      F.sum(F.col("y") * F.col("y")).alias("syy"),
-                      F.max("x").alias("last_x"))
-    denom = F.col("n") * F.col("sxx") - F.col("sx") * F.col("sx")
-    slope = F.when(denom != 0, (F.col("n") * F.col("sxy") - F.col("sx") * F.col("sy")) / denom) \
-        .otherwise(F.lit(0.0))
-    fitted = sums.select("n", "last_x", "sx", "sy", "sxx", "sxy", "syy", slope.alias("slope"))
-    fitted = fitted.withColumn("intercept", (F.col("sy") - F.col("slope") * F.col("sx")) / F.col("n"))
-    # Residual sum of squares from the sums: Σ(y - a - bx)².
-    sse = (F.col("syy") - 2 * F.col("intercept") * F.col("sy") - 2 * F.col("slope") * F.col("sxy")
-           + F.col("n") * F.col("intercept") ** 2 + 2 * F.col("intercept") * F.col("slope") * F.col("sx")
-           + F.col("slope") ** 2 * F.col("sxx"))
-    rse = F.when(F.col("n") > 2, F.sqrt(F.greatest(sse, F.lit(0.0)) / (F.col("n") - 2)))
-    return fitted.select("n", "last_x", "slope", "intercept", rse.alias("rse"))
+    fitted = recent.agg(F.count("*").alias("n"), F.max("x").alias("last_x"), F.avg("y").alias("mean"), F.regr_slope("y", "x").alias("slope"),
+                        F.regr_intercept("y", "x").alias("intercept"), F.regr_syy("y", "x").alias("syy"), F.regr_sxy("y", "x").alias("sxy"))
+    # One month alone has no slope and goes on as it is.
+    slope, intercept = F.coalesce("slope", F.lit(0.0)), F.coalesce("intercept", "mean")
+    rse = F.when(F.col("n") > 2, F.sqrt(F.greatest(F.col("syy") - slope * F.col("sxy"), F.lit(0.0)) / (F.col("n") - 2)))
+    return fitted.where("n > 0").select("n", "last_x", slope.alias("slope"), intercept.alias("intercept"), rse.alias("rse"))
 
 
 def mrr_forecast(series: DataFrame, horizon: int = 6, fit_months: int = 12) -> DataFrame:

@@ -15,6 +15,7 @@ from pyspark.sql import DataFrame, SparkSession
 from subrev.operators.lines import revenue_lines
 from subrev.operators.periods import DAY_GROWTH, MONTH_GROWTH, add_growth, period_metrics
 from subrev.plans import duckdb_sql as q
+from subrev.plans.staging import source_root
 from subrev.session import ensure_utc
 from subrev.sources import load_table, read_table, save_table
 
@@ -51,7 +52,7 @@ def run_monthly_mrr(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def run_daily_mrr(spark: SparkSession, data_dir: str) -> DataFrame:
     ensure_utc(spark)
-    return build_daily_mrr_table(read_table(spark, data_dir, "invoices"))
+    return build_daily_mrr_table(read_table(spark, data_dir, "invoices"), source_root(spark, data_dir))
 
 
 def _period_report_sql(label_fn, label: str, suffix: str) -> str:

@@ -148,8 +148,9 @@ def write_quarantine(invoices: DataFrame, valid_table: str = "invoices_clean",
 
 def customer_quality_checks(customers: DataFrame) -> DataFrame:
     """Nine checks of the customer export, one row each."""
-    email_norm = F.lower(F.trim("email"))
-    country_norm = F.upper(F.trim("country"))
+    trimmed = lambda c: F.regexp_replace(c, r"^\s+|\s+$", "")
+    email_norm = F.lower(trimmed("email"))
+    country_norm = F.upper(trimmed("country"))
     row_checks = {
         "null_created_utc": F.col("created_utc").isNull(),
         "null_email": F.col("email").isNull(),
@@ -158,7 +159,7 @@ def customer_quality_checks(customers: DataFrame) -> DataFrame:
         "email_not_normalized": F.col("email").isNotNull() & (F.col("email") != email_norm),
         "country_not_normalized": F.col("country").isNotNull() & (F.col("country") != country_norm),
         "unknown_segment": F.col("segment").isNotNull()
-        & ~F.lower(F.trim("segment")).isin(*KNOWN_SEGMENTS),
+        & ~F.lower(trimmed("segment")).isin(*KNOWN_SEGMENTS),
     }
     distinct_rows = customers.groupBy(*customers.columns).agg(F.count(F.lit(1)).alias("copies"))
     per_id = (distinct_rows.groupBy("customer_id")
@@ -302,10 +303,10 @@ SELECT * FROM (VALUES
   ('null_email', (SELECT count(*) FROM customers WHERE email IS NULL)),
   ('null_country', (SELECT count(*) FROM customers WHERE country IS NULL)),
   ('null_segment', (SELECT count(*) FROM customers WHERE segment IS NULL)),
-  ('email_not_normalized', (SELECT count(*) FROM customers WHERE email <> lower(trim(email)))),
-  ('country_not_normalized', (SELECT count(*) FROM customers WHERE country <> upper(trim(country)))),
+  ('email_not_normalized', (SELECT count(*) FROM customers WHERE email <> lower(regexp_replace(email, '^\\s+|\\s+$', '', 'g')))),
+  ('country_not_normalized', (SELECT count(*) FROM customers WHERE country <> upper(regexp_replace(country, '^\\s+|\\s+$', '', 'g')))),
   ('unknown_segment', (SELECT count(*) FROM customers
-     WHERE lower(trim(segment)) NOT IN ('smb', 'mid_market', 'enterprise'))),
+     WHERE lower(regexp_replace(segment, '^\\s+|\\s+$', '', 'g')) NOT IN ('smb', 'mid_market', 'enterprise'))),
   ('exact_repeat_rows', (SELECT count(*) FROM customers) - (SELECT count(*) FROM (SELECT DISTINCT * FROM customers))),
   ('customer_id_versions', (SELECT count(*) FROM (SELECT customer_id FROM (SELECT DISTINCT * FROM customers)
      GROUP BY customer_id HAVING count(*) >= 2)))

@@ -16,6 +16,7 @@ from subrev.operators.periods import period_metrics
 from subrev.operators.rolling import significant_changes
 from subrev.plans import duckdb_sql as q
 from subrev.plans.mrr import DAILY_MRR_TABLE, build_daily_mrr_table
+from subrev.plans.staging import source_root
 from subrev.session import ensure_utc
 from subrev.sources import load_table, read_table, table_exists
 
@@ -70,10 +71,9 @@ def significant_changes_by_currency(invoices: DataFrame, window: int = 7,
 
 
 def run_significant_mrr_changes(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Refresh the stored daily MRR table from ``data_dir`` and test the stored table."""
+    """Test the daily MRR table stored for ``data_dir``, which is built first if there is none."""
     ensure_utc(spark)
-    build_daily_mrr_table(read_table(spark, data_dir, "invoices"))
-    return significant_changes_from_store(spark)
+    return significant_changes_from_store(spark, read_table(spark, data_dir, "invoices"), source_root(spark, data_dir))
 
 
 def run_zscore_window_sweep(spark: SparkSession, data_dir: str) -> DataFrame:
