@@ -17,6 +17,7 @@ many tasks.  Equal vectors are compared once and counted by their weight.
 from __future__ import annotations
 
 from collections.abc import Iterator
+from functools import reduce
 
 import numpy as np
 import pyarrow as pa
@@ -28,12 +29,14 @@ from subrev.llm.components import connected_components
 from subrev.llm.frames import durable, sorted_groups
 from subrev.sources.tables import read_table
 
-#: Vectors the codebooks are fitted on, chosen by a hash of the vector.
-SAMPLE = 10_000
+#: The fewest vectors the codebooks are fitted on, chosen by a hash of the vector, and how many for each centroid.
+SAMPLE, SAMPLE_PER_CENTROID = 10_000, 16
+#: The mean number of vectors in a cell, and the most centroids of a codebook; they keep it up to 268 million vectors.
+CELL_SIZE, MOST_CENTROIDS = 64, 2048
 #: Vectors of the sample that are compared with all vectors to learn how far apart links lie.
 QUERIES = 4096
 #: The most links, and the fewest, that the number of visits is fitted on.
-MOST_LINKS, FEWEST_LINKS = 10_000, 200
+MOST_LINKS, FEWEST_LINKS = 10_000, 1000
 #: Vectors of one cell in a task.
 BLOCK = 4096
 #: The most cells a vector may visit; a grid that needs more is too fine.
@@ -44,7 +47,7 @@ def _centroids(points: np.ndarray, k: int, rounds: int = 12) -> np.ndarray:
     """k-means centroids, started from points far apart in the sample's order."""
     found = points[np.linspace(0, len(points) - 1, min(k, len(points))).astype(int)]
     for _ in range(rounds):
-        own = _distances(points, found).argmin(axis=1)
+        own = np.concatenate([_distances(points[i:i + 4096], found).argmin(axis=1) for i in range(0, len(points), 4096)])
         sums = np.zeros_like(found)
         np.add.at(sums, own, points)
         counts = np.bincount(own, minlength=len(found))[:, None]
@@ -83,9 +86,11 @@ class MultiIndex:
         near, far = [], []
         for part, book in zip((vectors[:, :self.half], vectors[:, self.half:]), self.books):
             distances = _distances(part, book)
-            order = np.argsort(distances, axis=1, kind="stable")[:, :n]
-            near.append(order)
-            far.append(np.take_along_axis(distances, order, axis=1))
+            some = np.argpartition(distances, n - 1, axis=1)[:, :n] if n < len(book) else np.arange(len(book))[None].repeat(len(part), 0)
+            nearest = np.take_along_axis(distances, some, axis=1)
+            order = np.argsort(nearest, axis=1, kind="stable")
+            near.append(np.take_along_axis(some, order, axis=1))
+            far.append(np.take_along_axis(nearest, order, axis=1))
         i, j = np.array([(i, j) for i in range(near[0].shape[1]) for j in range(min(near[1].shape[1], n // (i + 1)))]).T
         order = np.argsort(far[0][:, i] + far[1][:, j], axis=1, kind="stable")[:, :n]
         return np.take_along_axis(near[0][:, i] * self.k + near[1][:, j], order, axis=1)
@@ -177,29 +182,43 @@ def _compare(group: pa.Table, dimension: int, threshold: float) -> pa.RecordBatc
 def link_vectors(rows: DataFrame, threshold: float = 0.9, recall: float = 0.995) -> DataFrame:
     """``vec_id, n_links, component_id, kept`` of each row of ``rows`` (``vec_id, embedding``).
 
-    Vectors link at a cosine of ``threshold`` or more.  NULL, zero and empty
-    vectors, those with NULL or non-finite components, and those of another
-    length than most link with nothing.  Equal vectors link with each other.
-    Rows that share an id share their links; a row without an id has none.
+    Vectors link at a cosine of ``threshold`` or more; only those of equal length
+    are compared, and each length has an index of its own.  NULL, zero and empty
+    vectors and those with NULL or non-finite components link with nothing.
+    Equal vectors link with each other.  Rows that share an id share their
+    links; a row without an id has none.
     """
     values = F.col("embedding").cast("array<double>")
     finite = F.forall(values, lambda x: x.isNotNull() & ~F.isnan(x) & (F.abs(x) < float("inf")))
-    rows = rows.select(F.col("vec_id").cast("long").alias("vec_id"), F.when(finite & F.exists(values, lambda x: x != 0), values).alias("v"))
+    # A power of two brings the largest component near 1, so that no square gets lost; it changes no cosine.
+    largest = F.array_max(F.transform(values, F.abs))
+    scaled = F.transform(values, lambda x: x / F.pow(F.lit(2.0), F.floor(F.log2("largest"))))
+    # A vector of one component gets a second one, as an index needs two halves.
+    padded = F.when(F.size(scaled) == 1, F.concat(scaled, F.array(F.lit(0.0)))).otherwise(scaled)
+    rows = (rows.select(F.col("vec_id").cast("long").alias("vec_id"), "embedding", F.when(finite, largest).alias("largest"))
+            .select("vec_id", F.when(F.col("largest") > 0, F.size("embedding")).alias("length"), F.when(F.col("largest") > 0, padded).alias("v")))
     valid = rows.where("v IS NOT NULL AND vec_id IS NOT NULL")
-    lengths = valid.groupBy(F.size("v").alias("n")).count().orderBy(F.desc("count"), "n").first()
-    dimension = lengths["n"] if lengths else 0
-    same = valid.where(F.size("v") == dimension)
-    distinct = durable(same.groupBy("v").agg(F.min("vec_id").alias("vec_id"), F.count("*").alias("weight")))
-    sample = np.array([r["v"] for r in distinct.orderBy(F.xxhash64("v")).limit(SAMPLE).collect()]).reshape(-1, dimension or 1)
-    alone = rows.select("vec_id", F.lit(0).cast("long").alias("n_links"), F.col("vec_id").alias("component_id"), F.lit(True).alias("kept"))
-    if not len(sample) or dimension < 2:
-        return alone
-    sample /= np.linalg.norm(sample, axis=1, keepdims=True)
+    lengths = [r["length"] for r in valid.select("length").distinct().collect()]
+    alone = (rows.where("v IS NULL OR vec_id IS NULL")
+             .select("vec_id", F.lit(0).cast("long").alias("n_links"), F.col("vec_id").alias("component_id"), F.lit(True).alias("kept")))
+    parts = [_link_equal_lengths(valid.where(F.col("length") == n).select("vec_id", "v"), max(n, 2), threshold, recall) for n in sorted(lengths)]
+    return reduce(DataFrame.union, parts, alone)
+
+
+def _link_equal_lengths(rows: DataFrame, dimension: int, threshold: float, recall: float) -> DataFrame:
+    """The result of ``link_vectors`` for vectors ``v`` of one length."""
+    distinct = durable(rows.groupBy("v").agg(F.min("vec_id").alias("vec_id"), F.count("*").alias("weight")))
     n = distinct.count()
-    links = known_links(distinct, sample[:QUERIES], threshold)
+    k = int(np.clip((n / CELL_SIZE) ** 0.5, 4, MOST_CENTROIDS))
+    sample = np.array([r["v"] for r in distinct.orderBy(F.xxhash64("v")).limit(max(SAMPLE, SAMPLE_PER_CENTROID * k)).collect()])
+    sample /= np.linalg.norm(sample, axis=1, keepdims=True)
+    # Codebooks lie closer to the vectors they are fitted on, so other ones tell how many visits are needed.
+    n_queries = max(1, min(QUERIES, len(sample) // 2))
+    queries, rest = sample[:n_queries], sample[n_queries:] if len(sample) > 1 else sample
+    links = known_links(distinct, queries, threshold)
     if (missing := FEWEST_LINKS - len(links[0])) > 0:
-        links = tuple(map(np.concatenate, zip(links, made_up_links(sample, threshold, missing))))
-    index = MultiIndex(sample, int(np.clip((n / 64) ** 0.5, 4, 256)), links, recall)
+        links = tuple(map(np.concatenate, zip(links, made_up_links(queries, threshold, missing))))
+    index = MultiIndex(rest, k, links, recall)
     shared = rows.sparkSession.sparkContext.broadcast(index)
 
     def assign(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -218,8 +237,9 @@ def link_vectors(rows: DataFrame, threshold: float = 0.9, recall: float = 0.995)
             yield _compare(group, dimension, threshold)
 
     placed = durable(distinct.mapInArrow(assign, "vec_id long, weight long, own int, visited array<int>, vector binary"))
-    blocks = placed.groupBy(F.col("own").alias("cell")).agg(F.ceil(F.count("*") / BLOCK).cast("int").alias("blocks"))
-    visits = placed.withColumn("cell", F.explode("visited")).join(F.broadcast(blocks), "cell")  # at most 256 * 256 cells
+    blocks = (placed.groupBy(F.col("own").alias("cell")).agg(F.ceil(F.count("*") / BLOCK).cast("int").alias("blocks"))
+              .where("blocks > 1"))  # few cells, as each holds more than BLOCK vectors
+    visits = placed.withColumn("cell", F.explode("visited")).join(blocks, "cell", "left").na.fill(1, ["blocks"])
     block = F.pmod(F.xxhash64("vec_id"), F.col("blocks")).cast("int")
     # In its own cell a vector lives in one block and visits the blocks before it.
     dealt = (visits.withColumn("home_block", F.when(F.col("cell") == F.col("own"), block))
@@ -231,12 +251,11 @@ def link_vectors(rows: DataFrame, threshold: float = 0.9, recall: float = 0.995)
     counts = found.groupBy(F.col("a").alias("first")).agg(F.sum("n").alias("n"))
     components = connected_components(found.where("b IS NOT NULL").select("a", "b"))
     classes = distinct.select("v", F.col("vec_id").alias("first"), "weight")
-    linked = (rows.join(classes, "v", "left").join(counts, "first", "left")
+    linked = (rows.join(classes, "v").join(counts, "first", "left")
               .join(components, F.col("first") == F.col("node"), "left"))
-    component = F.when(F.col("vec_id").isNotNull(), F.coalesce("component", "first", "vec_id"))
-    return linked.select("vec_id", F.when(F.col("vec_id").isNull(), 0).otherwise(F.coalesce("n", F.lit(0)) + F.coalesce("weight", F.lit(1)) - 1)
-                         .cast("long").alias("n_links"), component.alias("component_id")).withColumn(
-        "kept", F.coalesce(F.col("vec_id") == F.col("component_id"), F.lit(True)))
+    return linked.select(
+        "vec_id", (F.coalesce("n", F.lit(0)) + F.col("weight") - 1).cast("long").alias("n_links"),
+        F.coalesce("component", "first").alias("component_id")).withColumn("kept", F.col("vec_id") == F.col("component_id"))
 
 
 def run_vector_links(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -139,6 +139,31 @@ def test_vector_links_of_small_groups_outside_the_sample(spark, monkeypatch):
     assert pairs > 1000 and 0.97 * pairs <= found <= pairs
 
 
+def test_vectors_of_odd_lengths_and_sizes(spark):
+    rng = np.random.default_rng(4)
+    many = rng.normal(size=(40, 6))
+    rows = [*enumerate(many.tolist()), (100, [1.0]), (101, [2.5]), (102, [-3.0]), (103, [1e-200, 2e-200, 0.0]), (104, [1.0, 2.0, 0.1]),
+            (105, [1e300, -1e300, 1e300]), (106, [5e-324, 5e-324, 0.0]), (107, [0.0]), (108, []), (109, [1e-200, 2e-200, 0.0]), (None, [1.0])]
+    table = spark.createDataFrame(rows, "vec_id long, embedding array<double>").selectExpr("*", "1 AS v", "2 AS length")
+    got = {r["vec_id"]: (r["n_links"], r["component_id"]) for r in vector_links.link_vectors(table).collect()}
+    unit = many / np.linalg.norm(many, axis=1, keepdims=True)
+    assert [got[i][0] for i in range(40)] == ((unit @ unit.T >= 0.9).sum(1) - 1).tolist() and len(got) == len(rows)
+    assert {i: got[i] for i in (*range(100, 110), None)} == {
+        100: (1, 100), 101: (1, 100), 102: (0, 102), 103: (3, 103), 104: (3, 103), 105: (0, 105), 106: (3, 103), 107: (0, 107), 108: (0, 108),
+        109: (3, 103), None: (0, None)}
+
+
+def test_vector_cells_stay_small_as_the_table_grows():
+    rng, sizes = np.random.default_rng(1), []
+    for n in (4_000, 64_000):
+        vectors = rng.normal(size=(n, 16))
+        vectors /= np.linalg.norm(vectors, axis=1, keepdims=True)
+        k = int((n / vector_links.CELL_SIZE) ** 0.5)
+        index = vector_links.MultiIndex(vectors[:10_000], k, (vectors[:50], vectors[:50]), 0.9)
+        sizes.append(n / len(np.unique(index.cells(vectors, 1))))
+    assert sizes[1] < 2 * sizes[0]
+
+
 def test_vector_grid_is_coarse_enough_for_the_target_recall():
     sample = np.random.default_rng(2).normal(size=(10_000, 64))
     sample /= np.linalg.norm(sample, axis=1, keepdims=True)
