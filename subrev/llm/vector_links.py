@@ -21,6 +21,7 @@ from functools import reduce
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -179,6 +180,30 @@ def _compare(group: pa.Table, dimension: int, threshold: float) -> pa.RecordBatc
         "n": pa.array([*counts[found].tolist(), *[0] * len(links)], pa.int64())})
 
 
+def _scaled(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """``vec_id, length, v`` of each vector, with a NULL ``v`` for those that link with nothing.
+
+    A power of two brings the largest component near 1, so that no square gets
+    lost; it changes no cosine.  A vector of one component gets a zero as its
+    second one, as an index needs two halves.
+    """
+    for batch in batches:
+        lengths = pc.list_value_length(batch.column("v")).fill_null(0).to_numpy()
+        flat = batch.column("v").flatten().to_numpy(zero_copy_only=False)  # NULL becomes NaN
+        largest = np.zeros(len(lengths))
+        if len(flat):
+            filled = lengths > 0
+            largest[filled] = np.maximum.reduceat(np.abs(flat), (np.cumsum(lengths) - lengths)[filled])
+        usable = np.isfinite(largest) & (largest > 0)
+        flat = np.ldexp(flat, np.repeat(-np.frexp(np.where(usable, largest, 1))[1], lengths))[np.repeat(usable, lengths)]
+        kept = np.where(usable, lengths, 0)
+        flat = np.insert(flat, np.cumsum(kept)[kept == 1], 0.0)
+        ends = np.cumsum([0, *np.where(kept == 1, 2, kept)])
+        yield pa.RecordBatch.from_arrays(
+            [batch.column("vec_id"), pa.array(lengths, pa.int32()),
+             pa.ListArray.from_arrays(pa.array(ends, pa.int32()), pa.array(flat), mask=pa.array(~usable))], ["vec_id", "length", "v"])
+
+
 def link_vectors(rows: DataFrame, threshold: float = 0.9, recall: float = 0.995) -> DataFrame:
     """``vec_id, n_links, component_id, kept`` of each row of ``rows`` (``vec_id, embedding``).
 
@@ -188,15 +213,8 @@ def link_vectors(rows: DataFrame, threshold: float = 0.9, recall: float = 0.995)
     Equal vectors link with each other.  Rows that share an id share their
     links; a row without an id has none.
     """
-    values = F.col("embedding").cast("array<double>")
-    finite = F.forall(values, lambda x: x.isNotNull() & ~F.isnan(x) & (F.abs(x) < float("inf")))
-    # A power of two brings the largest component near 1, so that no square gets lost; it changes no cosine.
-    largest = F.array_max(F.transform(values, F.abs))
-    scaled = F.transform(values, lambda x: x / F.pow(F.lit(2.0), F.floor(F.log2("largest"))))
-    # A vector of one component gets a second one, as an index needs two halves.
-    padded = F.when(F.size(scaled) == 1, F.concat(scaled, F.array(F.lit(0.0)))).otherwise(scaled)
-    rows = (rows.select(F.col("vec_id").cast("long").alias("vec_id"), "embedding", F.when(finite, largest).alias("largest"))
-            .select("vec_id", F.when(F.col("largest") > 0, F.size("embedding")).alias("length"), F.when(F.col("largest") > 0, padded).alias("v")))
+    rows = (rows.select(F.col("vec_id").cast("long").alias("vec_id"), F.col("embedding").cast("array<double>").alias("v"))
+            .mapInArrow(_scaled, "vec_id long, length int, v array<double>"))
     valid = rows.where("v IS NOT NULL AND vec_id IS NOT NULL")
     lengths = [r["length"] for r in valid.select("length").distinct().collect()]
     alone = (rows.where("v IS NULL OR vec_id IS NULL")
