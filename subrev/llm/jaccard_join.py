@@ -8,11 +8,14 @@ postings, but more required matches leave fewer candidates.
 
 * Equal sets are joined once, through their document with the smallest id.
 * In short posting lists every pair is counted, and pairs that share enough
-  shingles are candidates.  A long list, which a cluster of near copies makes,
-  links all its documents to the first one, so rows stay proportional to postings.
+  shingles are candidates.  Most documents have fewer shingles with long lists than
+  they must share with a similar one, so short lists alone find all their pairs.
+* Only documents with more frequent shingles than that, such as clusters of near copies,
+  are looked up in long lists, which link them to the first one of the list, so
+  rows stay proportional to postings.
 * Each connected group of candidates is then compared exactly, with every set
   sent once, and only links that connect something new are returned.  A group
-  above a fixed size is cut into blocks, and pairs of blocks are compared.
+  with more shingles than a fixed number is cut into blocks, and pairs of blocks are compared.
 """
 
 from __future__ import annotations
@@ -32,17 +35,18 @@ from subrev.sources.tables import read_table
 
 #: Counters of the frequency sketch (log2); 8 MB on the driver and in each task, whatever the corpus.
 SKETCH_BITS = 20
-#: The most matches a document may ask for.
-MAX_MATCHES = 4
+#: The fewest and the most matches a document may ask for, if it has as many shingles.
+MIN_MATCHES, MAX_MATCHES = 4, 8
 #: Posting lists up to this length are joined pair by pair.
 SHORT_LIST = 32
-#: Sets compared in one task; larger candidate groups are cut into blocks of half the size.
-GROUP_SETS = 4096
+#: Shingles of the sets compared in one task, about; larger candidate groups are cut into blocks of half the size.
+GROUP_SHINGLES = 4_000_000
 
 
-def shingle_counts(docs: DataFrame, k: int, bits: int = SKETCH_BITS) -> np.ndarray:
-    """How many documents hold the shingles of each sketch cell (by their top ``bits`` hash bits)."""
-    slices = 64
+def shingle_counts(docs: DataFrame, k: int) -> np.ndarray:
+    """How many documents hold the shingles of each sketch cell (by their top ``SKETCH_BITS`` hash bits)."""
+    bits = SKETCH_BITS
+    slices = min(64, 1 << bits)
     width = (1 << bits) // slices
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -82,9 +86,10 @@ def adaptive_prefix(shingles: np.ndarray, counts: np.ndarray, percent: int) -> t
     order = np.lexsort((shingles, seen))[:base + MAX_MATCHES - 1]
     postings = np.cumsum(seen[order])
     # A prefix of base + m - 1 shingles meets at most postings / m documents m times.
-    costs = [postings[n - 1] * 0.1 + n + postings[n - 1] / m for m in range(1, MAX_MATCHES + 1)
+    fewest = min(MIN_MATCHES, int(least_overlap(len(shingles), percent)))
+    costs = [postings[n - 1] * 0.1 + n + postings[n - 1] / m for m in range(fewest, MAX_MATCHES + 1)
              if (n := base + m - 1) <= len(order)]
-    matches = int(np.argmin(costs)) + 1
+    matches = int(np.argmin(costs)) + fewest
     return shingles[order[:base + matches - 1]], matches
 
 
@@ -112,21 +117,34 @@ def shingle_sets(docs: DataFrame, k: int, percent: int, counts: np.ndarray) -> D
 
 
 def candidate_links(sets: DataFrame, percent: int) -> DataFrame:
-    """Pairs ``a, b`` of document ids; sets that are similar enough are connected by them."""
+    """Pairs ``a, b`` of document ids; sets that are similar enough are connected by them.
+
+    Two similar documents share as many prefix shingles as the one with fewer
+    ``matches`` asks for.  At most as many of these have long lists as the one
+    with fewer such shingles has, and they meet in short lists for all others.
+    """
     postings = sets.select(F.explode("prefix").alias("shingle"), "doc_id", "n_shingles", "matches")
-    lists = postings.groupBy("shingle").agg(F.count("*").alias("n"), F.min("doc_id").alias("first")).where("n > 1")
+    lists = postings.groupBy("shingle").agg(F.count("*").alias("n")).where("n > 1")
     listed = durable(postings.join(lists, "shingle"))
-    short = listed.where(F.col("n") <= SHORT_LIST)
+    frequent = listed.where(F.col("n") > SHORT_LIST)
+    # How many shingles with long lists a document has; most have none.
+    numbers = durable(frequent.groupBy("doc_id").agg(F.count("*").alias("frequent")))
+    short = listed.where(F.col("n") <= SHORT_LIST).select("shingle", "doc_id", "n_shingles", "matches")
     left, right = short.alias("l"), short.alias("r")
     pairs = (left.join(right, (F.col("l.shingle") == F.col("r.shingle")) & (F.col("l.doc_id") < F.col("r.doc_id"))
                        & (F.col("l.n_shingles") * 100 >= F.col("r.n_shingles") * percent)
                        & (F.col("r.n_shingles") * 100 >= F.col("l.n_shingles") * percent))
              .groupBy(F.col("l.doc_id").alias("a"), F.col("r.doc_id").alias("b"))
              .agg(F.count("*").alias("shared"), F.min(F.least("l.matches", "r.matches")).alias("needed")))
-    # A pair that meets in a long list is connected through that list's first document.
-    long = listed.where(F.col("n") > SHORT_LIST)
-    return (pairs.where("shared >= needed").select("a", "b")
-            .union(long.select(F.col("first").alias("a"), F.col("doc_id").alias("b")).distinct()))
+    own = lambda c: numbers.select(F.col("doc_id").alias(c), F.col("frequent").alias(f"frequent_{c}"))
+    enough = F.col("shared") >= F.col("needed") - F.least(*(F.coalesce(f"frequent_{c}", F.lit(0)) for c in "ab"))
+    met = pairs.where(F.col("shared") >= F.col("needed")).select("a", "b").union(
+        pairs.where(F.col("shared") < F.col("needed")).join(own("a"), "a").join(own("b"), "b").where(enough).select("a", "b"))
+    # The fewest matches that any similar document, which may be smaller, asks for.
+    fewest = F.least(F.lit(MIN_MATCHES), F.ceil(F.ceil(F.col("n_shingles") * percent / 100) * percent / 100))
+    long = frequent.join(numbers, "doc_id").where(F.col("frequent") >= fewest)
+    first = long.groupBy("shingle").agg(F.min("doc_id").alias("first"))
+    return met.union(long.join(first, "shingle").where("doc_id > first").select(F.col("first").alias("a"), F.col("doc_id").alias("b")).distinct())
 
 
 def spanning_links(ids: np.ndarray, sets: list[np.ndarray], side: np.ndarray, percent: int) -> list[tuple[int, int]]:
@@ -157,9 +175,10 @@ def spanning_links(ids: np.ndarray, sets: list[np.ndarray], side: np.ndarray, pe
     return links
 
 
-def similar_links(docs: DataFrame, groups: DataFrame, k: int, percent: int) -> DataFrame:
-    """Exact links ``a, b`` within candidate ``groups`` (``node, component``) that connect all similar sets."""
-    sizes = groups.groupBy("component").agg(F.ceil(F.count("*") / (GROUP_SETS // 2)).cast("int").alias("blocks"))
+def similar_links(docs: DataFrame, sets: DataFrame, groups: DataFrame, k: int, percent: int) -> DataFrame:
+    """Exact links ``a, b`` within candidate ``groups`` (``node, component``) that connect all similar ``sets``."""
+    sizes = (groups.join(sets.select(F.col("doc_id").alias("node"), "n_shingles"), "node").groupBy("component")
+             .agg(F.ceil(F.sum("n_shingles") / (GROUP_SHINGLES // 2)).cast("int").alias("blocks")))
     own = F.when(F.col("blocks") > 2, F.pmod(F.xxhash64("node"), F.col("blocks")).cast("int")).otherwise(0)
     members = groups.join(sizes, "component").select(F.col("node").alias("doc_id"), "component", "blocks", own.alias("own"))
     chosen = docs.join(members, "doc_id")
@@ -207,7 +226,7 @@ def similar_documents(docs: DataFrame, k: int = 5, percent: int = 80) -> DataFra
     copies = usable.select("doc_id", "set_key").join(first, "set_key").where("doc_id > first").select("first", "doc_id")
     distinct_sets = usable.join(first, "set_key").where("doc_id = first").dropDuplicates(["doc_id", "set_key"])
     groups = connected_components(candidate_links(distinct_sets, percent))
-    links = similar_links(docs, groups, k, percent)
+    links = similar_links(docs, distinct_sets, groups, k, percent)
     found = connected_components(links.union(copies))
     return (sets.select("doc_id", "n_shingles").join(found, F.col("doc_id") == F.col("node"), "left")
             .select("doc_id", "n_shingles", F.coalesce("component", "doc_id").alias("component_id")))

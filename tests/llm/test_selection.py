@@ -39,8 +39,10 @@ def test_jaccard_groups_equal_all_pairs(spark, monkeypatch):
             words[rng.randrange(len(words))] = rng.choice(WORDS)
         texts[i] = " ".join(words)
     docs = spark.createDataFrame([*texts.items()], "doc_id long, text string")
-    for group_sets in (4096, 16):  # the second cuts groups into blocks
-        monkeypatch.setattr(jaccard_join, "GROUP_SETS", group_sets)
+    for shingles, short, bits in ((4_000_000, 32, 20), (1500, 4, 20), (4_000_000, 8, 4)):  # then small blocks, long lists, and a full sketch
+        monkeypatch.setattr(jaccard_join, "GROUP_SHINGLES", shingles)
+        monkeypatch.setattr(jaccard_join, "SHORT_LIST", short)
+        monkeypatch.setattr(jaccard_join, "SKETCH_BITS", bits)
         got = {r["doc_id"]: r["component_id"] for r in jaccard_join.similar_documents(docs, 3, 90).collect()}
         assert got == _similar(texts, 3, 90)
     twice = docs.union(docs.where("doc_id IN (1, 7)")).withColumn("component", F.lit("clash"))
