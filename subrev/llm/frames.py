@@ -35,6 +35,13 @@ def others(df: DataFrame, *names: str) -> list[str]:
     return [c for c in df.columns if c.lower() not in taken]
 
 
+def unused(df: DataFrame, name: str) -> str:
+    """``name``, with underscores behind it if ``df`` has such a column."""
+    while len(others(df, name)) < len(df.columns):
+        name += "_"
+    return name
+
+
 def text_blocks(batches: Iterator[pa.RecordBatch], column: str = "text",
                 max_bytes: int = 4 << 20) -> Iterator[pa.RecordBatch]:
     """Cut batches so that the texts of each block take about ``max_bytes``; a longer text is alone."""

@@ -15,7 +15,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from subrev.llm.frames import durable, stored
+from subrev.llm.frames import durable, stored, unused
 from subrev.sources.tables import read_table
 
 #: Sketch size (log2 of its buckets); the relative standard error is about 1.04 / sqrt(2 ** 11).
@@ -60,11 +60,12 @@ def drop_shared_lines(docs: DataFrame, min_sites: int = 10, text: str = "text",
                    .select("text_key", "site", "pos", _line_key(F.col("raw")).alias("line"))
                    .where("line IS NOT NULL"), "lines")
     shared = durable(shared_lines(lines, min_sites))
+    own, key, drop = (unused(docs, c) for c in ("own_key", "text_key", "drop"))
     found = (lines.join(shared, "line", "left_semi").select("text_key", "pos").distinct()
-             .groupBy("text_key").agg(F.collect_list("pos").alias("_drop")))
-    kept = F.array_join(F.filter(parts, lambda x, i: ~F.array_contains("_drop", i)), "\n")
-    joined = docs.withColumn("_key", at).join(found, F.col("_key") == F.col("text_key"), "left")
-    return joined.withColumn(text, F.when(F.col("_drop").isNull(), F.col(text)).otherwise(kept)).select(columns)
+             .groupBy(F.col("text_key").alias(key)).agg(F.collect_list("pos").alias(drop)))
+    kept = F.array_join(F.filter(parts, lambda x, i: ~F.array_contains(drop, i)), "\n")
+    joined = docs.withColumn(own, at).join(found, F.col(own) == F.col(key), "left")
+    return joined.withColumn(text, F.when(F.col(drop).isNull(), F.col(text)).otherwise(kept)).select(columns)
 
 
 def run_line_spread(spark: SparkSession, data_dir: str) -> DataFrame:

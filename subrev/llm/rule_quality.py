@@ -9,6 +9,7 @@ Spark column expression over the statistics, so scoring needs no model object.
 from __future__ import annotations
 
 from functools import reduce
+from math import log
 from operator import add, and_
 
 from pyspark.ml.classification import LogisticRegression, RandomForestClassifier
@@ -81,6 +82,8 @@ def fit_rules(rows: DataFrame, names: list[str], label: str, trees: int = 20, de
     vectors = VectorAssembler(inputCols=names, outputCol="features").transform(rows)
     forest = RandomForestClassifier(labelCol=label, numTrees=trees, maxDepth=depth, seed=seed).fit(vectors)
     rules = sorted({rule for tree in forest.trees for rule in tree_rules(tree, names)})
+    if not rules:  # the statistics tell nothing about the classes
+        return log(classes.get(1, 1) / classes.get(0, 1)), {}
     columns = [rule_column(rule).alias(f"rule_{i}") for i, rule in enumerate(rules)]
     matrix = VectorAssembler(inputCols=[f"rule_{i}" for i in range(len(rules))], outputCol="features").transform(
         rows.select(label, *columns)).select(label, "features")

@@ -16,7 +16,7 @@ import random
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from subrev.llm.frames import durable
+from subrev.llm.frames import durable, unused
 from subrev.sources.tables import read_table
 
 #: Items per shard: bundles of small groups, and at most as many large groups.
@@ -111,18 +111,19 @@ def pack_groups(rows: DataFrame, group: str, size: str, n_shards: int | None = N
     column ``shard`` is replaced, and an empty table stays empty.
     """
     rows = rows.drop("shard")
-    groups = durable(rows.groupBy(F.col(group).alias("_group")).agg(F.sum(size).cast("long").alias("_size")))
+    key = unused(rows, "group_key")
+    groups = durable(rows.groupBy(F.col(group).alias(key)).agg(F.sum(size).cast("long").alias("_size")))
     total = groups.agg(F.sum("_size")).first()[0] or 0
     items = ITEMS_PER_SHARD * (n_shards or max(1, -(-total // capacity)))
-    item = F.when(F.col("_size") * items > total, F.concat(F.lit("group "), F.coalesce(F.col("_group").cast("string"), F.lit(""))))
-    item = F.coalesce(item, F.concat(F.lit("bundle "), F.pmod(F.xxhash64("_group"), F.lit(items)).cast("string")))
+    item = F.when(F.col("_size") * items > total, F.concat(F.lit("group "), F.coalesce(F.col(key).cast("string"), F.lit(""))))
+    item = F.coalesce(item, F.concat(F.lit("bundle "), F.pmod(F.xxhash64(key), F.lit(items)).cast("string")))
     groups = groups.withColumn("_item", item)
     listed = groups.groupBy("_item").agg(F.sum("_size").alias("_size")).orderBy("_item").collect()
     sizes = [r["_size"] for r in listed]
     bins = pack_evenly(sizes, n_shards) if n_shards else best_fit_decreasing(sizes, capacity)[0]
     packed = rows.sparkSession.createDataFrame([(r["_item"], b) for r, b in zip(listed, bins)], "_item string, shard int")
-    shards = groups.join(packed, "_item").select("_group", "shard")
-    return rows.join(shards, F.col(group).eqNullSafe(F.col("_group"))).drop("_group")
+    shards = groups.join(packed, "_item").select(key, "shard")
+    return rows.join(shards, F.col(group).eqNullSafe(F.col(key))).drop(key)
 
 
 def number_slots(rows: DataFrame, shard: str, key: str, rows_per_chunk: int = 100_000) -> DataFrame:
@@ -133,12 +134,14 @@ def number_slots(rows: DataFrame, shard: str, key: str, rows_per_chunk: int = 10
     holds a whole shard.
     """
     chunks = max(1, rows.count() // rows_per_chunk)
-    dealt = rows.withColumn("_chunk", F.pmod(F.xxhash64(key), F.lit(chunks)))
-    sizes = dealt.groupBy(shard, "_chunk").agg(F.count("*").alias("_n"))
-    before = F.sum("_n").over(Window.partitionBy(shard).orderBy("_chunk")) - F.col("_n")
-    at = F.row_number().over(Window.partitionBy(shard, "_chunk").orderBy(key)) - 1
-    return (dealt.withColumn("_at", at).join(sizes.select(shard, "_chunk", before.alias("_before")), [shard, "_chunk"])
-            .withColumn("slot", (F.col("_before") + F.col("_at")).cast("long")).drop("_chunk", "_at", "_before"))
+    rows = rows.drop("slot")
+    chunk, at, before = (unused(rows, c) for c in ("chunk", "at", "before"))
+    dealt = rows.withColumn(chunk, F.pmod(F.xxhash64(key), F.lit(chunks)))
+    sizes = dealt.groupBy(shard, chunk).agg(F.count("*").alias("n"))
+    earlier = F.sum("n").over(Window.partitionBy(shard).orderBy(chunk)) - F.col("n")
+    in_chunk = F.row_number().over(Window.partitionBy(shard, chunk).orderBy(key)) - 1
+    return (dealt.withColumn(at, in_chunk).join(sizes.select(shard, chunk, earlier.alias(before)), [shard, chunk])
+            .withColumn("slot", (F.col(before) + F.col(at)).cast("long")).drop(chunk, at, before))
 
 
 def shard_documents(docs: DataFrame, n_shards: int) -> DataFrame:
