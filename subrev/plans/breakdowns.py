@@ -12,7 +12,7 @@ from __future__ import annotations
 
 from decimal import Decimal
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from subrev.functions import (
@@ -24,9 +24,8 @@ from subrev.operators.lines import customer_period_revenue, revenue_lines
 from subrev.operators.periods import MONTH_GROWTH, add_growth, period_metrics
 from subrev.operators.versions import latest_by, latest_invoice_versions
 from subrev.plans import duckdb_sql as q
+from subrev.plans.jobs import table_job
 from subrev.plans.mrr import MONTHLY_COLUMNS
-from subrev.session import ensure_utc
-from subrev.sources import read_table
 
 MANUAL_CORRECTION = "manual_correction"
 FIXED_USD = Decimal("0.91")
@@ -61,8 +60,8 @@ def subscription_plans(subscriptions: DataFrame) -> DataFrame:
         F.when(plan.isNotNull(), F.col("billing_interval")).alias("billing_interval"))
 
 
-def mrr_by_plan(invoices: DataFrame, subscriptions: DataFrame) -> DataFrame:
-    """Monthly customers, ARPU and MRR per (plan, billing interval).
+def plan_lines(invoices: DataFrame, subscriptions: DataFrame) -> DataFrame:
+    """Distinct revenue lines with the plan and billing interval of their subscription.
 
     Qualifying invoices are first reduced to distinct (day, customer, amount,
     currency, subscription), then joined to the subscription table.
@@ -70,11 +69,15 @@ def mrr_by_plan(invoices: DataFrame, subscriptions: DataFrame) -> DataFrame:
     keyed = (invoices.where(is_paid_subscription())
              .select(utc_day("invoice_ts").alias("day"), "customer_id", "total", "currency",
                      "subscription").distinct())
-    lines = (keyed.join(subscription_plans(subscriptions), "subscription", "left")
-             .select("day", "customer_id", "total", "currency", "plan", "billing_interval")
-             .distinct()
-             .withColumn("revenue_eur", eur_value()))
-    metrics = period_metrics(lines, "month", by=["plan", "billing_interval"])
+    return (keyed.join(subscription_plans(subscriptions), "subscription", "left")
+            .select("day", "customer_id", "total", "currency", "plan", "billing_interval")
+            .distinct()
+            .withColumn("revenue_eur", eur_value()))
+
+
+def mrr_by_plan(invoices: DataFrame, subscriptions: DataFrame) -> DataFrame:
+    """Monthly customers, ARPU and MRR per (plan, billing interval)."""
+    metrics = period_metrics(plan_lines(invoices, subscriptions), "month", by=["plan", "billing_interval"])
     return metrics.orderBy("month_year", F.col("plan").asc_nulls_first(),
                            F.col("billing_interval").asc_nulls_first())
 
@@ -321,27 +324,18 @@ def arr_by_plan(subscriptions: DataFrame, invoices: DataFrame) -> DataFrame:
                      F.col("billing_interval").asc_nulls_first()))
 
 
-def _job(fn, *tables, **kwargs):
-    def job(spark: SparkSession, data_dir: str) -> DataFrame:
-        ensure_utc(spark)
-        return fn(*[read_table(spark, data_dir, t) for t in tables], **kwargs)
-    job.__name__ = f"run_{fn.__name__}"
-    job.__doc__ = f"Read {', '.join(tables)} from ``data_dir`` and run ``{fn.__name__}``."
-    return job
-
-
-run_mrr_by_currency = _job(mrr_by_currency, "invoices")
-run_mrr_by_coupon = _job(mrr_by_coupon, "invoices")
-run_mrr_by_plan = _job(mrr_by_plan, "invoices", "subscriptions")
-run_mrr_by_segment = _job(mrr_by_segment, "invoices", "customers")
-run_total_revenue = _job(total_revenue, "invoices")
-run_dated_currency_mrr = _job(dated_currency_mrr, "invoices", "fx_rates")
-run_normalized_mrr = _job(normalized_mrr, "invoices", "subscriptions")
-run_monthly_mrr_by_invoice = _job(monthly_mrr_by_invoice, "invoices")
-run_monthly_mrr_as_of_close = _job(monthly_mrr_as_of_close, "invoices")
-run_contracted_mrr_snapshot = _job(contracted_mrr_snapshot, "subscriptions",
+run_mrr_by_currency = table_job(mrr_by_currency, "invoices")
+run_mrr_by_coupon = table_job(mrr_by_coupon, "invoices")
+run_mrr_by_plan = table_job(mrr_by_plan, "invoices", "subscriptions")
+run_mrr_by_segment = table_job(mrr_by_segment, "invoices", "customers")
+run_total_revenue = table_job(total_revenue, "invoices")
+run_dated_currency_mrr = table_job(dated_currency_mrr, "invoices", "fx_rates")
+run_normalized_mrr = table_job(normalized_mrr, "invoices", "subscriptions")
+run_monthly_mrr_by_invoice = table_job(monthly_mrr_by_invoice, "invoices")
+run_monthly_mrr_as_of_close = table_job(monthly_mrr_as_of_close, "invoices")
+run_contracted_mrr_snapshot = table_job(contracted_mrr_snapshot, "subscriptions",
                                    first_month=SNAPSHOT_FIRST_MONTH, last_month=SNAPSHOT_LAST_MONTH)
-run_arr_by_plan = _job(arr_by_plan, "subscriptions", "invoices")
+run_arr_by_plan = table_job(arr_by_plan, "subscriptions", "invoices")
 
 
 _LINES = f"""lines AS (

@@ -7,16 +7,15 @@ numbers, revenue per customer and subscription survival tell why MRR moves.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from subrev.functions import eur_value, month_index, month_label, rounded_ratio, rounded_share, utc_day
 from subrev.functions.predicates import is_paid_subscription
 from subrev.operators.versions import latest_by, paid_rank
 from subrev.plans import duckdb_sql as q
+from subrev.plans.jobs import table_job
 from subrev.plans.mrr import MONTHLY_MRR_SQL, monthly_mrr
-from subrev.session import ensure_utc
-from subrev.sources import read_table
 
 #: The invoice status that each closing event of the change feed means.
 CLOSING_EVENTS = {"invoice.paid": "paid", "invoice.voided": "void", "invoice.marked_uncollectible": "uncollectible"}
@@ -113,19 +112,11 @@ def invoice_feed_reconciliation(invoices: DataFrame, updates: DataFrame) -> Data
                         F.col("feed.event_ts").alias("feed_ts")).where("issue IS NOT NULL")
 
 
-def _job(report, *tables: str):
-    def job(spark: SparkSession, data_dir: str) -> DataFrame:
-        ensure_utc(spark)
-        return report(*(read_table(spark, data_dir, t) for t in tables))
-    job.__doc__ = report.__doc__
-    return job
-
-
-run_refund_adjusted_mrr = _job(refund_adjusted_mrr, "invoices", "credit_notes", "refunds")
-run_mrr_trend_drivers = _job(mrr_trend_drivers, "invoices")
-run_subscription_survival = _job(subscription_survival, "subscriptions")
-run_possible_double_charges = _job(possible_double_charges, "invoices")
-run_invoice_feed_reconciliation = _job(invoice_feed_reconciliation, "invoices", "invoice_updates")
+run_refund_adjusted_mrr = table_job(refund_adjusted_mrr, "invoices", "credit_notes", "refunds")
+run_mrr_trend_drivers = table_job(mrr_trend_drivers, "invoices")
+run_subscription_survival = table_job(subscription_survival, "subscriptions")
+run_possible_double_charges = table_job(possible_double_charges, "invoices")
+run_invoice_feed_reconciliation = table_job(invoice_feed_reconciliation, "invoices", "invoice_updates")
 
 
 def latest_sql(*ties: str) -> str:

@@ -10,7 +10,7 @@ from __future__ import annotations
 
 from decimal import Decimal
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from subrev.functions import (
@@ -20,10 +20,9 @@ from subrev.functions.calendar import month_from_index
 from subrev.functions.money import amount_ratio
 from subrev.plans import duckdb_sql as q
 from subrev.plans.cohorts import new_customer_growth
+from subrev.plans.jobs import table_job
 from subrev.plans.mrr import monthly_mrr
 from subrev.plans.ranking import CUSTOMER_MONTHLY_MRR_SQL, customer_monthly_mrr
-from subrev.session import ensure_utc
-from subrev.sources import read_table
 
 USD_TO_EUR = Decimal("0.91")
 
@@ -238,25 +237,16 @@ def subscriptions_without_invoices(subscriptions: DataFrame, invoices: DataFrame
             .orderBy("subscription_id"))
 
 
-def _job(fn, *tables):
-    def job(spark: SparkSession, data_dir: str) -> DataFrame:
-        ensure_utc(spark)
-        return fn(*[read_table(spark, data_dir, t) for t in tables])
-    job.__name__ = f"run_{fn.__name__}"
-    job.__doc__ = f"Read {', '.join(tables)} from ``data_dir`` and run ``{fn.__name__}``."
-    return job
-
-
-run_churn_rate = _job(churn_rate, "invoices")
-run_lifetime_value = _job(lifetime_value, "invoices")
-run_ltv_to_cac = _job(ltv_to_cac, "invoices", "customers", "marketing_spend")
-run_cac_by_channel = _job(cac_by_channel, "marketing_spend", "customers")
-run_channel_payback = _job(channel_payback, "marketing_spend", "customers", "invoices")
-run_mrr_movements = _job(mrr_movements, "invoices")
-run_saas_quick_ratio = _job(saas_quick_ratio, "invoices")
-run_customer_tenure = _job(customer_tenure, "invoices")
-run_coupon_customer_retention = _job(coupon_customer_retention, "invoices")
-run_subscriptions_without_invoices = _job(subscriptions_without_invoices, "subscriptions", "invoices")
+run_churn_rate = table_job(churn_rate, "invoices")
+run_lifetime_value = table_job(lifetime_value, "invoices")
+run_ltv_to_cac = table_job(ltv_to_cac, "invoices", "customers", "marketing_spend")
+run_cac_by_channel = table_job(cac_by_channel, "marketing_spend", "customers")
+run_channel_payback = table_job(channel_payback, "marketing_spend", "customers", "invoices")
+run_mrr_movements = table_job(mrr_movements, "invoices")
+run_saas_quick_ratio = table_job(saas_quick_ratio, "invoices")
+run_customer_tenure = table_job(customer_tenure, "invoices")
+run_coupon_customer_retention = table_job(coupon_customer_retention, "invoices")
+run_subscriptions_without_invoices = table_job(subscriptions_without_invoices, "subscriptions", "invoices")
 
 
 _IDX = "(year({d}) * 12 + month({d}) - 1)"

@@ -12,8 +12,9 @@ from subrev.operators.events import EVENT_FIELDS, invoice_event_state, unique_ev
 from subrev.operators.quantiles import exact_lower_quantile
 from subrev.operators.versions import latest_invoice_versions
 from subrev.plans import duckdb_sql as q
-from subrev.plans.quality import bad_due_date
+from subrev.plans.jobs import table_job
 from subrev.plans.lifecycle import USD_TO_EUR
+from subrev.plans.quality import bad_due_date
 from subrev.plans.staging import source_root
 from subrev.session import checkpoint_root, ensure_utc
 from subrev.sources import read_table
@@ -163,19 +164,10 @@ def run_apply_invoice_updates(spark: SparkSession, data_dir: str) -> DataFrame:
     return current.select("invoice_id", *EVENT_FIELDS, "event_count", "last_event_ts")
 
 
-def _job(fn, *tables):
-    def job(spark: SparkSession, data_dir: str) -> DataFrame:
-        ensure_utc(spark)
-        return fn(*[read_table(spark, data_dir, t) for t in tables])
-    job.__name__ = f"run_{fn.__name__}"
-    job.__doc__ = f"Read {', '.join(tables)} from ``data_dir`` and run ``{fn.__name__}``."
-    return job
-
-
-run_receivables_aging = _job(receivables_aging, "invoices")
-run_days_to_pay = _job(days_to_pay, "invoices")
-run_payment_failure_rate = _job(payment_failure_rate, "invoice_updates")
-run_dunning_recovery = _job(dunning_recovery, "invoice_updates")
+run_receivables_aging = table_job(receivables_aging, "invoices")
+run_days_to_pay = table_job(days_to_pay, "invoices")
+run_payment_failure_rate = table_job(payment_failure_rate, "invoice_updates")
+run_dunning_recovery = table_job(dunning_recovery, "invoice_updates")
 
 _LATEST = """latest AS (
   SELECT * FROM (

@@ -185,14 +185,15 @@ def stream_invoice_state(spark: SparkSession, source: str, state_table: str, che
     return invoice_state(spark, state_table)
 
 
+MONTH_PARTITION = "event_month"
 _DAY_LOG_SCHEMA = T.StructType([
     T.StructField("event_date", T.DateType()),
     T.StructField("event_id", T.LongType()),
     T.StructField("invoice_id", T.StringType()),
     T.StructField("event_type", T.StringType()),
     T.StructField("late", T.BooleanType()),
+    T.StructField(MONTH_PARTITION, T.StringType()),
 ])
-MONTH_PARTITION = "event_month"
 _DAILY_SCHEMA = T.StructType([
     T.StructField("event_date", T.DateType()),
     *[T.StructField(c, T.LongType()) for c in DAILY_COLUMNS[1:]],
@@ -229,23 +230,24 @@ def stream_daily_payment_events(spark: SparkSession, source: str, event_table: s
                                 max_files_per_trigger: int | None = None) -> DataFrame:
     """Keep per-day payment event counts current; returns the results table after catching up.
 
-    Each micro-batch stores its new events (one partition per batch, ordered
-    by day), then recounts the months its events fall in and replaces those
-    month partitions of ``results_table``.  A late event therefore updates the
+    Each micro-batch stores its new events by month and batch, then recounts
+    the months its events fall in, of which alone it reads the stored events, and
+    replaces those month partitions of ``results_table``.  A late event therefore updates the
     day it belongs to, and a replayed batch recounts to the same values.  The
     list of touched months is bounded by the calendar span of the feed.
     """
     def handle(new: DataFrame, batch_id: int) -> None:
-        write_batch(_day_rows(new), event_table, batch_id, sort_by=["event_date"])
-        stored = read_batches(spark, event_table, _DAY_LOG_SCHEMA, upto=batch_id)
         month = F.date_format("event_date", "yyyy-MM")
+        (_day_rows(new).withColumns({MONTH_PARTITION: month, BATCH_COLUMN: F.lit(batch_id).cast("long")})
+         .write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+         .partitionBy(MONTH_PARTITION, BATCH_COLUMN).parquet(event_table))
+        stored = read_batches(spark, event_table, _DAY_LOG_SCHEMA, upto=batch_id)
         months = [r[0] for r in stored.where(F.col(BATCH_COLUMN) == batch_id)
-                  .select(month).distinct().collect()]
+                  .select(MONTH_PARTITION).distinct().collect()]
         if not months:
             return
-        touched = stored.where(F.col("event_date") >= F.to_date(F.lit(min(months) + "-01")))
-        counts = daily_payment_counts(touched.where(month.isin(months)))
-        (counts.withColumn(MONTH_PARTITION, F.date_format("event_date", "yyyy-MM"))
+        counts = daily_payment_counts(stored.where(F.col(MONTH_PARTITION).isin(months)))
+        (counts.withColumn(MONTH_PARTITION, month)
          .repartition(MONTH_PARTITION)
          .write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
          .partitionBy(MONTH_PARTITION).parquet(results_table))

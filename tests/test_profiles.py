@@ -1,4 +1,4 @@
-"""Customer profiles and channel payback against SQL and built rows."""
+"""Customer profiles, payback, plan migrations and churn causes against SQL and built rows."""
 
 from __future__ import annotations
 
@@ -9,11 +9,13 @@ import pytest
 
 from compare import check_against_sql
 from conftest import duckdb_tables
-from subrev.plans import lifecycle, profiles
+from subrev.plans import lifecycle, movements, profiles
 from subrev.sources.tables import CUSTOMERS_SCHEMA, INVOICES_SCHEMA
 
 CASES = {
     "profile": (profiles.run_customer_billing_profile, profiles.CUSTOMER_BILLING_PROFILE_SQL),
+    "migrations": (movements.run_plan_migrations, movements.PLAN_MIGRATIONS_SQL),
+    "causes": (movements.run_churn_causes, movements.CHURN_CAUSES_SQL),
     "payback": (lifecycle.run_channel_payback, lifecycle.CHANNEL_PAYBACK_SQL),
 }
 
@@ -43,3 +45,9 @@ def test_payback_takes_the_first_month_that_reaches_the_spend(spark):
                                   "spend_id long, spend_date date, channel string, campaign string, amount decimal(18,2), currency string")
     got = {(r["month_year"], r["channel"]): (float(r["revenue_eur"]), r["payback_months"]) for r in lifecycle.channel_payback(spend, customers, invoices).collect()}
     assert got == {("2024-02", "ads"): (35.0, 2), ("2024-02", "organic"): (0.0, 0), ("2024-03", "events"): (1.0, None), ("2024-06", "ads"): (0.0, None)}
+
+
+def test_causes_add_up_to_churn(spark, small_dir):
+    causes = movements.run_churn_causes(spark, small_dir).groupBy("month_year").sum("churned_customers").collect()
+    churned = {r["month_year"]: r["churned"] for r in lifecycle.run_churn_rate(spark, small_dir).collect()}
+    assert dict(map(tuple, causes)) == {m: n for m, n in churned.items() if n}
