@@ -28,7 +28,7 @@ def latest_versions(invoices: DataFrame, tie_break: list[str]) -> DataFrame:
                      [F.col("exported_at"), paid_rank(), F.col("paid_at_utc"), F.col("voided_at_utc")], tie_break)
 
 
-def _given_back(notes: DataFrame, key: str, name: str) -> DataFrame:
+def given_back(notes: DataFrame, key: str, name: str) -> DataFrame:
     """EUR given back per invoice, with every note counted once."""
     once = notes.groupBy(key).agg(F.max(F.struct("invoice_id", "amount", "currency")).alias("note")).select("note.*")
     return once.groupBy("invoice_id").agg(F.sum(eur_value("amount")).alias(name))
@@ -39,8 +39,8 @@ def refund_adjusted_mrr(invoices: DataFrame, credit_notes: DataFrame, refunds: D
     paid = (latest_versions(invoices, ["subscription", "currency", "total", "invoice_ts"]).where(is_paid_subscription())
             .select("invoice_id", month_label(utc_day("invoice_ts")).alias("month_year"), eur_value().alias("eur"))
             .where("eur IS NOT NULL AND month_year IS NOT NULL"))
-    joined = (paid.join(_given_back(credit_notes, "credit_note_id", "credited"), "invoice_id", "left")
-              .join(_given_back(refunds, "refund_id", "refunded"), "invoice_id", "left"))
+    joined = (paid.join(given_back(credit_notes, "credit_note_id", "credited"), "invoice_id", "left")
+              .join(given_back(refunds, "refund_id", "refunded"), "invoice_id", "left"))
     total = lambda c: F.coalesce(F.sum(c), F.lit(0)).cast("decimal(38,2)")
     sums = joined.groupBy("month_year").agg(total("eur").alias("gross_mrr_eur"), total("credited").alias("credited_eur"),
                                             total("refunded").alias("refunded_eur"))

@@ -1,4 +1,4 @@
-"""Customer profiles, payback, plan migrations and churn causes against SQL and built rows."""
+"""Customer profiles, invoice facts, payback, plan migrations and churn causes against SQL and built rows."""
 
 from __future__ import annotations
 
@@ -9,11 +9,12 @@ import pytest
 
 from compare import check_against_sql
 from conftest import duckdb_tables
-from subrev.plans import lifecycle, movements, profiles
+from subrev.plans import facts, lifecycle, movements, profiles
 from subrev.sources.tables import CUSTOMERS_SCHEMA, INVOICES_SCHEMA
 
 CASES = {
     "profile": (profiles.run_customer_billing_profile, profiles.CUSTOMER_BILLING_PROFILE_SQL),
+    "facts": (facts.run_invoice_fact_table, facts.INVOICE_FACT_TABLE_SQL),
     "migrations": (movements.run_plan_migrations, movements.PLAN_MIGRATIONS_SQL),
     "causes": (movements.run_churn_causes, movements.CHURN_CAUSES_SQL),
     "payback": (lifecycle.run_channel_payback, lifecycle.CHANNEL_PAYBACK_SQL),
