@@ -92,24 +92,30 @@ def customer_mrr_at_date(customers: DataFrame, invoices: DataFrame, dates: list[
     """Each known customer's revenue in the month ending on each date, by default every month end of the invoices.
 
     The month of a date d is (add_months(d, -1), d].  Revenue is summed per
-    customer and day first, which leaves a customer at most one entry for each
-    calendar day.  These entries meet the customer once, and the dates are
-    expanded after that join, so the result itself is never shuffled.
+    customer and date first, which leaves a customer one list with at most an
+    entry for each date.  The list meets the customer once, and the dates
+    without revenue are added after that join, so the result is never shuffled.
     """
-    per_day = (revenue_lines(invoices).where("customer_id IS NOT NULL").groupBy("customer_id", "day")
-               .agg(F.sum("revenue_eur").alias("eur")))
-    history = per_day.groupBy("customer_id").agg(F.collect_list(F.struct("day", "eur")).alias("history"))
-    listed = month_starts(invoices) if dates is None else F.array(*map(F.lit, dates)).cast("array<date>")
-    grid = (customers.select("customer_id").distinct().join(history, "customer_id", "left")
-            .select("customer_id", "history", F.explode(listed).alias("as_of_date")))
+    lines = revenue_lines(invoices).where("customer_id IS NOT NULL")
+    if dates is None:  # months by their first day; a line can only count for the end of its own month and of the next one
+        listed, as_of = month_starts(invoices), F.last_day("date")
+        near = F.array(F.trunc("day", "month"), F.trunc(F.add_months("day", 1), "month"))
+    else:
+        listed, as_of = F.array(*map(F.lit, dict.fromkeys(dates))).cast("array<date>"), F.col("date")
+        near = listed
+    sums = (lines.select("customer_id", "day", "revenue_eur", F.explode(near).alias("date"))
+            .where((F.add_months(as_of, -1) < F.col("day")) & (F.col("day") <= as_of))
+            .groupBy("customer_id", "date").agg(F.sum("revenue_eur").cast("decimal(38,2)").alias("eur")))
     if dates is None:
-        grid = grid.withColumn("as_of_date", F.last_day("as_of_date"))
-    before = F.add_months("as_of_date", -1)
-    values = F.transform(F.filter("history", lambda x: (x["day"] > before) & (x["day"] <= F.col("as_of_date"))), lambda x: x["eur"])
-    known = F.filter(values, lambda v: v.isNotNull())
-    total = F.aggregate(known, F.lit(0).cast("decimal(38,2)"), lambda a, v: (a + v).cast("decimal(38,2)"))
-    return grid.select("as_of_date", "customer_id", F.when(F.coalesce(F.size(values), F.lit(0)) <= 0, F.lit(0)).when(F.size(known) > 0, total)
-                       .cast("decimal(38,2)").alias("mrr_eur"))
+        sums = sums.where(F.col("date") <= invoice_day_bounds(invoices).select("hi").scalar())
+    by_date = sums.groupBy("customer_id").agg(F.collect_list(F.struct("date", "eur")).alias("sums"))
+    entries = "array<struct<date:date,eur:decimal(38,2)>>"
+    known = F.coalesce("sums", F.array().cast(entries))
+    without = F.array_except(listed, known["date"])
+    nothing = F.arrays_zip(without, F.array_repeat(F.lit(0).cast("decimal(38,2)"), F.size(without))).cast(entries)
+    return (customers.select("customer_id").distinct().join(by_date, "customer_id", "left")
+            .select("customer_id", F.inline(F.concat(known, nothing)))
+            .select(as_of.alias("as_of_date"), "customer_id", F.col("eur").alias("mrr_eur")))
 
 
 def run_invoice_date_spine(spark: SparkSession, data_dir: str) -> DataFrame:
