@@ -30,7 +30,7 @@ from subrev.sources.tables import read_table
 #: Shares are counted in units of one part in this many.
 UNITS = 1_000_000_000
 #: Nonzero counts in a block of the matrix, about.
-BLOCK_CELLS = 500_000
+BLOCK_CELLS = 100_000
 #: Pairs of quadrants walked at a time.
 MOST_PAIRS = 1 << 20
 
@@ -58,7 +58,7 @@ def term_counts(docs: DataFrame) -> DataFrame:
     """``lang, source, term, n, docs``: occurrences and documents of each term of a source; repeated rows count each time."""
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for block in text_blocks(batches, max_bytes=16 << 20):
+        for block in text_blocks(batches, max_bytes=8 << 20):
             terms, text, term, n = block_terms(block.column("text"))
             lang, source = (block.column(c).dictionary_encode() for c in ("lang", "source"))
             group = lang.indices.to_numpy().astype(np.int64) * len(source.dictionary) + source.indices.to_numpy()
