@@ -8,11 +8,12 @@ postings, but more required matches leave fewer candidates.
 
 * Equal sets are joined once, through their document with the smallest id.
 * In short posting lists every pair is counted, and pairs that share enough
-  shingles are candidates.  Most documents have fewer shingles with long lists than
-  they must share with a similar one, so short lists alone find all their pairs.
-* Only documents with more frequent shingles than that, such as clusters of near copies,
-  are looked up in long lists, which link them to the first one of the list, so
-  rows stay proportional to postings.
+  shingles are candidates.  Longer lists are first split by the size of the sets,
+  since similar sets have similar sizes, which leaves most of them short.
+* In lists that stay long, such as those of near copies, two documents are
+  linked if parity sketches of their sets do not rule out that they are similar.
+  So unrelated documents with a frequent shingle in common do not end up in one group.
+  Only the very longest lists link all their documents to the first one without a test.
 * Each connected group of candidates is then compared exactly, with every set
   sent once, and only links that connect something new are returned.  A group
   with more shingles than a fixed number is cut into blocks, and pairs of blocks are compared.
@@ -39,8 +40,14 @@ SKETCH_BITS = 20
 MIN_MATCHES, MAX_MATCHES = 4, 8
 #: Posting lists up to this length are joined pair by pair.
 SHORT_LIST = 32
+#: Posting lists up to this length, of sets of similar size, are compared by sketches in one task.
+LONG_LIST = 2048
+#: The most bits of a set's parity sketch; up to that, it has as many as the set has shingles.
+PARITY_BITS = 1 << 16
 #: Shingles of the sets compared in one task, about; larger candidate groups are cut into blocks of half the size.
 GROUP_SHINGLES = 4_000_000
+#: Bits of the table that tells which documents may be in a candidate group; 1 MB, whatever the corpus.
+MEMBER_BITS = 1 << 23
 
 
 def shingle_counts(docs: DataFrame, k: int) -> np.ndarray:
@@ -93,58 +100,105 @@ def adaptive_prefix(shingles: np.ndarray, counts: np.ndarray, percent: int) -> t
     return shingles[order[:base + matches - 1]], matches
 
 
+def parity_sketch(shingles: np.ndarray) -> bytes:
+    """For each cell of the hash range, if the set has an odd number of shingles there.
+
+    The sketches of two sets differ in no more bits than the sets in shingles.
+    """
+    bits = min(PARITY_BITS, max(64, 1 << (len(shingles) - 1).bit_length()))
+    cells = (shingles & np.uint64(bits - 1)).astype(np.int64)
+    return np.packbits((np.bincount(cells, minlength=bits) & 1).astype(bool)).tobytes()
+
+
 def shingle_sets(docs: DataFrame, k: int, percent: int, counts: np.ndarray) -> DataFrame:
-    """``doc_id, n_shingles, set_key, matches, prefix`` of each document."""
+    """``doc_id, n_shingles, set_key, matches, prefix, parity`` of each document."""
     shared = docs.sparkSession.sparkContext.broadcast(counts)
 
     def describe(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         hasher = ShingleHasher(k)
         for block in text_blocks(batches):
-            sizes, keys, matches, prefixes = [], [], [], []
+            sizes, keys, matches, prefixes, parities = [], [], [], [], []
             for s in hasher.sets(block.column("text")):
                 prefix, m = adaptive_prefix(s, shared.value, percent) if len(s) else (s, 0)
                 sizes.append(len(s))
                 keys.append(np.array([s.sum(), mix(s).sum()], np.uint64).tobytes())
                 matches.append(m)
                 prefixes.append(prefix.astype(np.int64))
+                parities.append(parity_sketch(s) if len(s) else b"")
             yield pa.RecordBatch.from_pydict({
                 "doc_id": block.column("doc_id"), "n_shingles": pa.array(sizes, pa.int64()),
                 "set_key": pa.array(keys, pa.binary()), "matches": pa.array(matches, pa.int32()),
-                "prefix": pa.array(prefixes, pa.list_(pa.int64()))})
+                "prefix": pa.array(prefixes, pa.list_(pa.int64())), "parity": pa.array(parities, pa.binary())})
 
     return docs.select(F.col("doc_id").cast("long").alias("doc_id"), "text").mapInArrow(
-        describe, "doc_id long, n_shingles long, set_key binary, matches int, prefix array<long>")
+        describe, "doc_id long, n_shingles long, set_key binary, matches int, prefix array<long>, parity binary")
+
+
+def merge_groups(group: np.ndarray, i: int, near: np.ndarray) -> np.ndarray:
+    """Put ``i`` and all groups of ``near`` into one; returns one of ``near`` from each of these groups."""
+    _, one = np.unique(group[near], return_index=True)
+    group[np.isin(group, group[near])] = group[i]
+    return near[one]
+
+
+def possible_links(ids: np.ndarray, sizes: np.ndarray, parities: list[bytes], percent: int) -> list[tuple[int, int]]:
+    """Links that connect all sets whose sizes and parity sketches allow them to be similar."""
+    width = min(map(len, parities))
+    # Folding a sketch in halves gives the sketch with half as many cells.
+    bits = np.stack([np.bitwise_xor.reduce(np.frombuffer(p, np.uint64).reshape(-1, width // 8), axis=0) for p in parities])
+    group, links = np.arange(len(ids)), []
+    for i in range(len(ids)):
+        other = np.flatnonzero(group != group[i])
+        if not len(other):
+            break
+        differ = np.bitwise_count(bits[other] ^ bits[i]).sum(axis=1, dtype=np.int64)
+        near = other[(100 + percent) * differ <= (100 - percent) * (sizes[other] + sizes[i])]
+        if len(near):
+            links += [(int(ids[i]), int(ids[j])) for j in merge_groups(group, i, near)]
+    return links
 
 
 def candidate_links(sets: DataFrame, percent: int) -> DataFrame:
     """Pairs ``a, b`` of document ids; sets that are similar enough are connected by them.
 
     Two similar documents share as many prefix shingles as the one with fewer
-    ``matches`` asks for.  At most as many of these have long lists as the one
-    with fewer such shingles has, and they meet in short lists for all others.
+    ``matches`` asks for.  Either they meet in short lists for all of these, or
+    in a long list for at least one.
     """
     postings = sets.select(F.explode("prefix").alias("shingle"), "doc_id", "n_shingles", "matches")
     lists = postings.groupBy("shingle").agg(F.count("*").alias("n")).where("n > 1")
     listed = durable(postings.join(lists, "shingle"))
-    frequent = listed.where(F.col("n") > SHORT_LIST)
-    # How many shingles with long lists a document has; most have none.
-    numbers = durable(frequent.groupBy("doc_id").agg(F.count("*").alias("frequent")))
-    short = listed.where(F.col("n") <= SHORT_LIST).select("shingle", "doc_id", "n_shingles", "matches")
+    # Similar sets are in the same band of sizes or in neighbouring ones; a little more than the ratio makes up for rounding.
+    own = F.floor(F.log("n_shingles") / math.log(100 / percent + 0.001)).cast("int")
+    banded = (listed.where(F.col("n") > SHORT_LIST).withColumn("own", own)
+              .withColumn("band", F.explode(F.array("own", F.col("own") + 1))).drop("n"))
+    crowded = durable(banded.groupBy("shingle", "band").agg(F.count("*").alias("n"), F.min("doc_id").alias("first"))
+                      .where(F.col("n") > SHORT_LIST))
+    short = (listed.where(F.col("n") <= SHORT_LIST).drop("n").withColumns({"own": F.lit(0), "band": F.lit(0)})
+             .unionByName(banded.join(crowded, ["shingle", "band"], "left_anti")))
     left, right = short.alias("l"), short.alias("r")
-    pairs = (left.join(right, (F.col("l.shingle") == F.col("r.shingle")) & (F.col("l.doc_id") < F.col("r.doc_id"))
-                       & (F.col("l.n_shingles") * 100 >= F.col("r.n_shingles") * percent)
-                       & (F.col("r.n_shingles") * 100 >= F.col("l.n_shingles") * percent))
-             .groupBy(F.col("l.doc_id").alias("a"), F.col("r.doc_id").alias("b"))
-             .agg(F.count("*").alias("shared"), F.min(F.least("l.matches", "r.matches")).alias("needed")))
-    own = lambda c: numbers.select(F.col("doc_id").alias(c), F.col("frequent").alias(f"frequent_{c}"))
-    enough = F.col("shared") >= F.col("needed") - F.least(*(F.coalesce(f"frequent_{c}", F.lit(0)) for c in "ab"))
-    met = pairs.where(F.col("shared") >= F.col("needed")).select("a", "b").union(
-        pairs.where(F.col("shared") < F.col("needed")).join(own("a"), "a").join(own("b"), "b").where(enough).select("a", "b"))
-    # The fewest matches that any similar document, which may be smaller, asks for.
-    fewest = F.least(F.lit(MIN_MATCHES), F.ceil(F.ceil(F.col("n_shingles") * percent / 100) * percent / 100))
-    long = frequent.join(numbers, "doc_id").where(F.col("frequent") >= fewest)
-    first = long.groupBy("shingle").agg(F.min("doc_id").alias("first"))
-    return met.union(long.join(first, "shingle").where("doc_id > first").select(F.col("first").alias("a"), F.col("doc_id").alias("b")).distinct())
+    met = (left.join(right, (F.col("l.shingle") == F.col("r.shingle")) & (F.col("l.band") == F.col("r.band"))
+                     & (F.greatest("l.own", "r.own") == F.col("l.band")) & (F.col("l.doc_id") < F.col("r.doc_id"))
+                     & (F.col("l.n_shingles") * 100 >= F.col("r.n_shingles") * percent)
+                     & (F.col("r.n_shingles") * 100 >= F.col("l.n_shingles") * percent))
+           .groupBy(F.col("l.doc_id").alias("a"), F.col("r.doc_id").alias("b"))
+           .agg(F.count("*").alias("shared"), F.min(F.least("l.matches", "r.matches")).alias("needed"))
+           .where("shared >= needed").select("a", "b"))
+    long = banded.select("shingle", "band", "doc_id").join(crowded, ["shingle", "band"])
+    longest = long.where((F.col("n") > LONG_LIST) & (F.col("doc_id") > F.col("first")))
+
+    def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for group in sorted_groups(batches, ["shingle", "band"]):
+            links = possible_links(group["doc_id"].to_numpy(), group["n_shingles"].to_numpy(), group["parity"].to_pylist(), percent)
+            if links:
+                a, b = zip(*links)
+                yield pa.RecordBatch.from_pydict({"a": pa.array(a, pa.int64()), "b": pa.array(b, pa.int64())})
+
+    keys = ["shingle", "band"]
+    tested = (long.where(F.col("n") <= LONG_LIST).select(*keys, "doc_id").join(sets.select("doc_id", "n_shingles", "parity"), "doc_id")
+              .select(*keys, "doc_id", "n_shingles", "parity").repartition(*keys).sortWithinPartitions(*keys)
+              .mapInArrow(compare, "a long, b long"))
+    return met.union(tested).union(longest.select(F.col("first").alias("a"), F.col("doc_id").alias("b")).distinct())
 
 
 def spanning_links(ids: np.ndarray, sets: list[np.ndarray], side: np.ndarray, percent: int) -> list[tuple[int, int]]:
@@ -169,19 +223,26 @@ def spanning_links(ids: np.ndarray, sets: list[np.ndarray], side: np.ndarray, pe
             similar &= side
         near = np.flatnonzero(similar)
         if len(near):
-            _, one = np.unique(group[near], return_index=True)
-            links += [(int(ids[i]), int(ids[j])) for j in near[one]]
-            group[np.isin(group, group[near])] = group[i]
+            links += [(int(ids[i]), int(ids[j])) for j in merge_groups(group, i, near)]
     return links
 
 
+def possible_members(docs: DataFrame, groups: DataFrame) -> DataFrame:
+    """``docs`` without most of those that are no ``node`` of ``groups``, found without a shuffle of the texts."""
+    place = lambda c: F.pmod(F.xxhash64(c), F.lit(MEMBER_BITS))
+    marks = (groups.select(place("node").alias("place")).groupBy(F.shiftright("place", 6).alias("word"))
+             .agg(F.expr("bit_or(shiftleft(1L, CAST(place % 64 AS INT)))").alias("marks")))
+    return (docs.withColumn("place", place("doc_id")).join(F.broadcast(marks), F.shiftright("place", 6) == F.col("word"))
+            .where(F.getbit("marks", (F.col("place") % 64).cast("int")) == 1).select(docs.columns))
+
+
 def similar_links(docs: DataFrame, sets: DataFrame, groups: DataFrame, k: int, percent: int) -> DataFrame:
     """Exact links ``a, b`` within candidate ``groups`` (``node, component``) that connect all similar ``sets``."""
     sizes = (groups.join(sets.select(F.col("doc_id").alias("node"), "n_shingles"), "node").groupBy("component")
              .agg(F.ceil(F.sum("n_shingles") / (GROUP_SHINGLES // 2)).cast("int").alias("blocks")))
     own = F.when(F.col("blocks") > 2, F.pmod(F.xxhash64("node"), F.col("blocks")).cast("int")).otherwise(0)
     members = groups.join(sizes, "component").select(F.col("node").alias("doc_id"), "component", "blocks", own.alias("own"))
-    chosen = docs.join(members, "doc_id")
+    chosen = possible_members(docs, groups).join(members, "doc_id")
 
     def hashed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         hasher = ShingleHasher(k)

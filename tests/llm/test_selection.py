@@ -51,6 +51,22 @@ def test_jaccard_groups_equal_all_pairs(spark, monkeypatch):
     assert jaccard_join.similar_documents(docs.limit(0)).count() == 0
 
 
+def test_common_phrases_do_not_group_unrelated_documents(spark, monkeypatch):
+    phrases, texts = [_text(1000 + i, 12) for i in range(10)], {}
+    for i in range(80):  # each has all phrases between words of its own; every tenth is a near copy of the one before
+        parts = [p for j, phrase in enumerate(phrases) for p in (_text(2000 + 10 * (i - (i % 10 == 9)) + j, 20), phrase)]
+        texts[i] = " ".join(parts) + (" end" if i % 10 == 9 else "")
+    docs = spark.createDataFrame([*texts.items()], "doc_id long, text string")
+    monkeypatch.setattr(jaccard_join, "SHORT_LIST", 8)
+    monkeypatch.setattr(jaccard_join, "SKETCH_BITS", 4)  # so full that common shingles look as rare as others
+    sets = jaccard_join.shingle_sets(docs, 3, 90, jaccard_join.shingle_counts(docs, 3))
+    links = {tuple(sorted(r)) for r in jaccard_join.candidate_links(sets, 90).collect()}
+    assert links == {(i - 1, i) for i in range(9, 80, 10)}
+    monkeypatch.setattr(jaccard_join, "LONG_LIST", 16)  # linked without a test, and then compared exactly
+    got = {r["doc_id"]: r["component_id"] for r in jaccard_join.similar_documents(docs, 3, 90).collect()}
+    assert got == _similar(texts, 3, 90)
+
+
 def test_shared_lines_go_but_copies_and_own_lines_stay(spark):
     rows = [(i, f"own line number {i} is long enough\n shared \n\nlast {i}", f"site{i % 12}") for i in range(24)]
     rows += [(100, None, "a"), (101, "", None), (102, "shared", "b"), (103, "own line\nown line", "b")]
