load_billing_csv_files: parse each CSV file once for its table and its report

Symptom: Loading CSV exports read every file five times: once for the state of its blocks, twice to write the table, and twice more to count rows for the load report.
Evidence: Over 0.09 GB of tables the job read 11.7 million rows; counting for the report took as long as parsing, and the second read of each pair looked for records that cross from one block into the next, of which there were none.
Fix: Parsed rows stay on the executors' disks until both the table and the report are done. Files are read again for crossing records only if there are any, and only the blocks concerned are split into records. The list of files now has a size that Spark knows, so it joins without a shuffle of the records.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 2010 -> 1511 s, shuffle 0.15 -> 0.00 GB, spill 0.00 -> 0.00 GB, read 22.15 -> 12.27 GB, longest task 31 -> 31 s, peak JVM execution memory of a task 604 -> 604 MB; at 6 GB of input CPU 8400 -> 6466 s, shuffle 0.92 -> 0.00 GB, spill 15.81 -> 17.13 GB, read 132.66 -> 73.21 GB, longest task 952 -> 42 s, peak JVM execution memory of a task 940 -> 940 MB; with hot keys, at 1 GB of input CPU 1908 -> 1479 s, shuffle 0.15 -> 0.00 GB, spill 0.00 -> 0.00 GB, read 21.96 -> 12.14 GB, longest task 30 -> 29 s, peak JVM execution memory of a task 604 -> 604 MB.

@@ -5,7 +5,8 @@ quoted field, so a block alone does not tell where its records begin.  Two passe
 settle it.  The first learns for each block how it ends, if it starts inside quotes
 and if it does not; following the blocks of a file then tells how each one starts.
 The second joins the lines of a block to records.  Only the pieces of records that
-cross from one block into the next are brought together in a shuffle.
+cross from one block into the next are brought together in a shuffle; the files are
+read a third time for them, and only if there are any.
 """
 
 from __future__ import annotations
@@ -57,16 +58,19 @@ def _block_ends(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
                                      ["file", "block", "outside", "inside"])
 
 
-def _open_blocks(lines: DataFrame) -> set[tuple[str, int]]:
-    """The blocks that start inside a quoted field; at most one for each block of the files."""
-    ends = lines.mapInArrow(_block_ends, "file string, block long, outside boolean, inside boolean")
+def _crossed_blocks(lines: DataFrame) -> dict[tuple[str, int], bool]:
+    """The blocks that start or end inside a quoted field, and whether they start so; at most one for each block of the files."""
+    quoted = lines.withColumn("line", F.when(F.contains("line", F.lit('"')), F.col("line")))  # no other line changes the state
+    ends = quoted.mapInArrow(_block_ends, "file string, block long, outside boolean, inside boolean")
     follow = lambda state, b: F.when(state["now"], b["inside"]).otherwise(b["outside"])
     # The state before each block is the state after those before it in the file.
     blocks = ends.groupBy("file").agg(F.array_sort(F.collect_list(F.struct("block", "outside", "inside"))).alias("blocks"))
-    none = F.struct(F.lit(False).alias("now"), F.array().cast("array<bigint>").alias("open"))
+    none = F.struct(F.lit(False).alias("now"), F.array().cast("array<struct<block: bigint, starts: boolean>>").alias("crossed"))
     walked = F.aggregate("blocks", none, lambda s, b: F.struct(
-        follow(s, b).alias("now"), F.when(s["now"], F.array_append(s["open"], b["block"])).otherwise(s["open"]).alias("open")))
-    return {(r["file"], r["block"]) for r in blocks.select("file", F.explode(walked["open"]).alias("block")).collect()}
+        follow(s, b).alias("now"),
+        F.when(s["now"] | follow(s, b), F.array_append(s["crossed"], F.struct(b["block"].alias("block"), s["now"].alias("starts"))))
+        .otherwise(s["crossed"]).alias("crossed")))
+    return {(r["file"], r["block"]): r["starts"] for r in blocks.select("file", F.inline(walked["crossed"])).collect()}
 
 
 def _records_of(lines: pa.Array, inside: bool) -> tuple[np.ndarray, bool]:
@@ -89,7 +93,8 @@ def csv_records(spark: SparkSession, paths: list[str]) -> DataFrame:
     """
     lines = spark.read.option("lineSep", "\n").text(paths).select(
         F.input_file_name().alias("file"), F.input_file_block_start().alias("block"), F.col("value").alias("line"))
-    shared = spark.sparkContext.broadcast(_open_blocks(lines))
+    crossed = _crossed_blocks(lines)
+    shared = spark.sparkContext.broadcast({block for block, starts in crossed.items() if starts})
 
     def join(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         key, inside, held, crosses = None, False, [], False
@@ -129,11 +134,14 @@ def csv_records(spark: SparkSession, paths: list[str]) -> DataFrame:
         if key:
             yield from close()
 
-    found = lines.mapInArrow(join, "file string, block long, is_first boolean, part string, record string")
-    whole = found.where("part = 'whole'").select("file", "is_first", "record")
-    pieces = found.where("part != 'whole'")
-    number = F.sum((F.col("part") == "start").cast("long")).over(Window.partitionBy("file").orderBy("block", F.col("part") == "start"))
-    joined = (pieces.withColumn("number", number).groupBy("file", "number")
-              .agg(F.max("is_first").alias("is_first"), F.array_sort(F.collect_list(F.struct("block", "record"))).alias("pieces"))
-              .select("file", "is_first", F.array_join("pieces.record", "\n").alias("record")))
-    return whole.union(joined).withColumn("record", F.regexp_replace("record", "\r$", "")).where("record != ''")
+    found = "file string, block long, is_first boolean, part string, record string"
+    records = lines.mapInArrow(join, found).where("part = 'whole'").select("file", "is_first", "record")
+    if crossed:  # only these blocks hold pieces of records, so no others are split into records again
+        files, blocks = ([*set(x)] for x in zip(*crossed))
+        pieces = lines.where(F.col("file").isin(files) & F.col("block").isin(blocks)).mapInArrow(join, found).where("part != 'whole'")
+        number = F.sum((F.col("part") == "start").cast("long")).over(Window.partitionBy("file").orderBy("block", F.col("part") == "start"))
+        joined = (pieces.withColumn("number", number).groupBy("file", "number")
+                  .agg(F.max("is_first").alias("is_first"), F.array_sort(F.collect_list(F.struct("block", "record"))).alias("pieces"))
+                  .select("file", "is_first", F.array_join("pieces.record", "\n").alias("record")))
+        records = records.union(joined)
+    return records.withColumn("record", F.regexp_replace("record", "\r$", "")).where("record != ''")

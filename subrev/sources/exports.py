@@ -16,6 +16,8 @@ from collections import defaultdict
 from collections.abc import Callable
 from functools import reduce
 
+import pyarrow as pa
+from pyspark import StorageLevel
 from pyspark.errors import AnalysisException
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -269,14 +271,20 @@ def load_csv_files(spark: SparkSession, files: dict[str, list[str]], mode: str =
             by_header[names].append(path)
         for names, paths in by_header.items():
             fields = F.from_csv("record", ", ".join(f"`{n}` string" for n in names), CSV_OPTIONS)
-            owners = spark.createDataFrame([(f, p) for p in paths for f in spark.read.text(p).inputFiles()], "file string, _path string")
+            owners = [(f, p) for p in paths for f in spark.read.text(p).inputFiles()]
+            # Of an Arrow table Spark knows the size, so it sends a short list of files to the records instead of shuffling them.
+            owners = spark.createDataFrame(pa.table([*zip(*owners)], ["file", "_path"]))
             rows = csv_records(spark, paths).where("NOT is_first").join(owners, "file").select("_path", fields.alias("fields"))
             tables.append(rows.select("_path", "fields.*").select("_path", *declared_columns(list(names), target)))
         if tables:
-            loaded = reduce(lambda a, b: a.unionByName(b, allowMissingColumns=True), tables)
-            columns = [c for c in loaded.columns if c != "_path"]
-            save_table(loaded.select(columns), target, mode, root)
-            filled = sum((F.col(f"`{c}`").isNotNull().cast("long") for c in columns), F.lit(0))
-            counts = {r[0]: r[1:] for r in loaded.groupBy("_path").agg(F.count("*"), F.sum(filled)).collect()}
+            # Kept on disk for this load, so that the counts need not read and parse the files again.
+            loaded = reduce(lambda a, b: a.unionByName(b, allowMissingColumns=True), tables).persist(StorageLevel.DISK_ONLY)
+            try:
+                columns = [c for c in loaded.columns if c != "_path"]
+                save_table(loaded.select(columns), target, mode, root)
+                filled = sum((F.col(f"`{c}`").isNotNull().cast("long") for c in columns), F.lit(0))
+                counts = {r[0]: r[1:] for r in loaded.groupBy("_path").agg(F.count("*"), F.sum(filled)).collect()}
+            finally:
+                loaded.unpersist()
             report += [(path, target, "loaded", *counts.get(path, (0, 0))) for path in accepted]
     return spark.createDataFrame(report, "path string, target_table string, status string, rows_loaded long, filled_values long")

@@ -9,9 +9,9 @@ import random
 
 import pytest
 
+from subrev.sources import exports, load_table, save_table
 from subrev.sources.csv_records import csv_records, ends_inside
 from subrev.sources.exports import load_csv_files
-from subrev.sources import load_table
 
 
 @pytest.fixture()
@@ -67,6 +67,37 @@ def test_a_large_file_loads_in_many_tasks_with_all_values(spark, scratch, small_
     assert sorted(map(tuple, table.collect())) == sorted(tuple(f or None for f in r) for r in rows)
 
 
+def test_files_are_read_again_only_for_records_that_cross_blocks(spark, scratch, small_blocks):
+    # Made-up files: records of one line, one long field that fills several blocks, and a quote that is never closed.
+    texts = {"short": 'id,email\n1,"a"\n2,c\n', "long": f'id,email\n1,"{"a" * 990 + chr(10)}b"\n2,c\n', "open": 'id,email\n1,c\n2,"a\nb\n'}
+    for name, text in texts.items():
+        with open(f"{scratch}/{name}.csv", "w", encoding="utf-8") as file:
+            file.write(text)
+    found = {name: csv_records(spark, [f"{scratch}/{name}.csv"]) for name in texts}
+    scans = {name: df._jdf.queryExecution().optimizedPlan().collectLeaves().length() for name, df in found.items()}
+    assert scans == {"short": 1, "long": 2, "open": 2}
+    assert {name: sorted(r["record"] for r in df.where("NOT is_first").collect()) for name, df in found.items()} == {
+        "short": ['1,"a"', "2,c"], "long": [f'1,"{"a" * 990}\nb"', "2,c"], "open": ["1,c", '2,"a\nb']}
+
+
+def test_the_report_counts_the_rows_that_were_stored(spark, scratch, monkeypatch):
+    path = f"{scratch}/changing.csv"
+
+    def write(text: str) -> None:
+        with open(path, "w", encoding="utf-8") as file:
+            file.write(text)
+
+    def save(*args):
+        stored = save_table(*args)
+        write("id,email\n1,a\n")  # the next export arrives while this one is loaded
+        return stored
+
+    write('id,email\n1,"a\nb"\n2,\n3,c\n')
+    monkeypatch.setattr(exports, "save_table", save)
+    report = load_csv_files(spark, {"customers": [path]}, root=f"{scratch}/changing").collect()
+    assert [tuple(r)[2:] for r in report] == [("loaded", 3, 5)]
+
+
 @pytest.mark.parametrize("line, outside, inside", [
     ("a,b", False, True), ('a,"b', True, False), ('a,"b"', False, False), ('"a,""b', True, False), ('5" pipe,b', False, False),
     ('b",c', False, False), ('b","c', True, True), ('b"",c', False, True), ('"a" x,"b', True, True), ('""', False, True), ('"', True, False)])
