apply_invoice_updates: shuffle each invoice version and event only once per step

Symptom: Merging the change feed into the invoices shuffled about eight times the size of its input, and over 0.10 GB of tables it was stopped for using more than 0.71 GB of disk.
Evidence: The choice of the latest version sent nearly every column twice, as the row and again as its ordering. Its result then lost its partitioning by invoice, so the join with the events shuffled all invoices again. Events were made unique three times.
Fix: The latest version, and the earliest copy of an event, are now the greatest or least of one struct that holds the row with its ordering columns first. The key stays a grouping column, so the join needs no shuffle. Events are made unique once, together with the stored ones.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 1161 -> 957 s, shuffle 8.21 -> 4.64 GB, spill 0.00 -> 0.00 GB, read 1.89 -> 1.78 GB, longest task 20 -> 14 s, peak JVM execution memory of a task 369 -> 369 MB; at 6 GB of input CPU 3553 -> 3463 s, shuffle 49.14 -> 27.83 GB, spill 0.00 -> 0.00 GB, read 11.25 -> 10.58 GB, longest task 25 -> 22 s, peak JVM execution memory of a task 570 -> 570 MB; with hot keys, at 1 GB of input CPU 951 -> 953 s, shuffle 8.12 -> 4.59 GB, spill 0.00 -> 0.00 GB, read 1.88 -> 1.77 GB, longest task 16 -> 15 s, peak JVM execution memory of a task 369 -> 369 MB.

@@ -10,9 +10,9 @@ EVENT_FIELDS = ("paid", "paid_at_utc", "voided_at_utc", "total", "status")
 
 def unique_events(updates: DataFrame) -> DataFrame:
     """One row per event_id: its earliest received copy (copies agree on the payload)."""
-    row = F.struct(*[F.col(c) for c in updates.columns])
-    order = F.struct("received_at", *[F.col(c) for c in updates.columns if c != "received_at"])
-    return updates.groupBy("event_id").agg(F.min_by(row, order).alias("_e")).select("_e.*")
+    event = F.struct("received_at", *(c for c in updates.columns if c not in ("received_at", "event_id")))
+    return (updates.groupBy("event_id").agg(F.min(event).alias("_e"))
+            .select(*(c if c == "event_id" else F.col("_e")[c].alias(c) for c in updates.columns)))
 
 
 def latest_field(field: str) -> Column:

@@ -110,8 +110,7 @@ def total_revenue(invoices: DataFrame) -> DataFrame:
     """Paid revenue per month, each invoice once, split into recurring and one-off."""
     paid = invoices.where(F.col("paid") & F.col("paid_at_utc").isNotNull())
     paid = paid.select("invoice_id", "exported_at", "total", "currency", "subscription", "invoice_ts", "customer_id")
-    chosen = latest_by(paid, "invoice_id", [F.col("exported_at"), F.col("total"), F.col("currency")],
-                       ["subscription", "invoice_ts", "customer_id"])
+    chosen = latest_by(paid, "invoice_id", ["exported_at", "total", "currency"], ["subscription", "invoice_ts", "customer_id"])
     valued = chosen.select(month_label(utc_day("invoice_ts")).alias("month_year"),
                            eur_value().alias("v"),
                            F.col("subscription").isNotNull().alias("recurring"))

@@ -25,7 +25,7 @@ def latest_versions(invoices: DataFrame, tie_break: list[str]) -> DataFrame:
     """The latest exported version of each invoice, with the columns of ``tie_break`` alone settling further ties."""
     order = ["exported_at", "paid", "paid_at_utc", "voided_at_utc"]
     return latest_by(invoices.select(*dict.fromkeys(["invoice_id", *order, *tie_break])), "invoice_id",
-                     [F.col("exported_at"), paid_rank(), F.col("paid_at_utc"), F.col("voided_at_utc")], tie_break)
+                     ["exported_at", paid_rank(), "paid_at_utc", "voided_at_utc"], tie_break)
 
 
 def given_back(notes: DataFrame, key: str, name: str) -> DataFrame:

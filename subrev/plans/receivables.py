@@ -147,7 +147,7 @@ def upsert_current_invoices(invoices: DataFrame, updates: DataFrame, table: str
     spark = invoices.sparkSession
     current = current_invoices(spark, table, root)
     events = KeyedTable(spark, f"{table}_events", "invoice_id", INVOICE_UPDATES_SCHEMA, root, current.buckets)
-    touched = events.upsert(unique_events(updates), unique_events)
+    touched = events.upsert(updates, unique_events)
     touched |= current.buckets_of(invoices)
     if touched:
         exported = [F.col(f"exported.{c}").alias(c) if c in EVENT_FIELDS else F.col(c) for c in INVOICES_SCHEMA.names]
