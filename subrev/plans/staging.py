idempotent_invoice_reload: find new rows with one aggregate instead of a distinct and a join

Symptom: Reloading an export that the table already holds cost more than the first load, although it adds nothing.
Evidence: The incoming rows were made distinct in one shuffle, then shuffled again for an anti join that sorted both sides by every column. That join was the slowest stage, with 19 of the job's task seconds.
Fix: Incoming and stored rows are grouped together by all their columns, and groups without a stored row are new. NULLs still count as equal, and each row is shuffled once.
Effect: at 1 GB of input CPU 1318 -> 921 s, shuffle 7.32 -> 5.52 GB, spill 0.00 -> 0.00 GB, read 4.41 -> 4.41 GB, longest task 20 -> 15 s, peak JVM execution memory of a task 436 -> 436 MB; at 6 GB of input CPU 5572 -> 3327 s, shuffle 43.92 -> 33.14 GB, spill 0.00 -> 0.00 GB, read 26.48 -> 26.48 GB, longest task 24 -> 19 s, peak JVM execution memory of a task 604 -> 638 MB; with hot keys, at 1 GB of input CPU 1068 -> 1026 s, shuffle 7.28 -> 5.48 GB, spill 0.00 -> 0.00 GB, read 4.35 -> 4.35 GB, longest task 12 -> 15 s, peak JVM execution memory of a task 436 -> 436 MB.

@@ -46,19 +46,22 @@ def reload_invoices(incoming: DataFrame, table: str = RELOADED_INVOICES_TABLE,
                     root: str | None = None) -> DataFrame:
     """Append the rows of ``incoming`` that the table does not hold yet.
 
-    Rows equal in every column are one row; the set difference runs as a
-    null-safe anti join on all columns.  A rerun, or a rerun after a failed
+    Rows equal in every column are one row, NULLs included; one aggregate over
+    the incoming and the stored rows finds the new ones.  A rerun, or a rerun after a failed
     job (whose output Spark's commit protocol discards), appends nothing new,
     so the table always holds each exported row once.  Of the table, only rows
     exported in the time span of ``incoming`` are compared, which the Parquet
     statistics of older loads rule out without reading them.
     """
     spark = incoming.sparkSession
-    new_rows = incoming.distinct()
     if table_exists(spark, table, root):
         first, last = incoming.agg(F.min("exported_at"), F.max("exported_at")).first()
         near = F.col("exported_at").isNull() | F.col("exported_at").between(F.lit(first), F.lit(last))
-        new_rows = new_rows.subtract(load_table(spark, table, root).where(near).select(*incoming.columns))
+        stored = load_table(spark, table, root).where(near).select(*incoming.columns)
+        rows = incoming.withColumn("_stored", F.lit(False)).union(stored.withColumn("_stored", F.lit(True)))
+        new_rows = rows.groupBy(*incoming.columns).agg(F.bool_or("_stored").alias("_stored")).where("NOT _stored").drop("_stored")
+    else:
+        new_rows = incoming.distinct()
     save_table(new_rows, table, "append", root)
     return load_table(spark, table, root)
 

@@ -9,7 +9,7 @@ import pytest
 from conftest import duckdb_tables
 from compare import check_against_sql
 from subrev.plans import staging as st
-from subrev.sources import read_table
+from subrev.sources import read_table, save_table
 from subrev.sources.tables import CUSTOMERS_SCHEMA
 
 CASES = {
@@ -38,6 +38,25 @@ def test_reload_twice_keeps_one_copy(spark, odd_dir, scratch):
     assert first == again == inv.distinct().count()
 
 
+def test_reload_shuffles_the_incoming_rows_once(spark, scratch, monkeypatch):
+    root, plans = f"{scratch}/reload-plan", []
+
+    def save(df, *args):
+        plans.append(df._jdf.queryExecution().executedPlan().toString())
+        return save_table(df, *args)
+
+    day = [dt.datetime(2024, 1, d, tzinfo=dt.timezone.utc) for d in (1, 2, 3)]
+    schema = "invoice_id string, total decimal(18,2), exported_at timestamp"
+    monkeypatch.setattr(st, "save_table", save)
+    first = [("a", None, day[0]), ("a", None, day[0]), (None, None, None), ("b", None, day[1])]
+    second = [("a", None, day[0]), (None, None, None), ("b", None, day[2]), ("b", None, day[2]), (None, None, day[1])]
+    for rows in (first, second, second):
+        table = st.reload_invoices(spark.createDataFrame(rows, schema), root=root)
+    assert table.count() == 5 and {r[0::2] for r in table.collect()} == {
+        (i, e and e.replace(tzinfo=None)) for i, _, e in {*first, *second}}
+    assert [("Join" in p, p.count("Exchange hashpartitioning")) for p in plans] == [(False, 1)] * 3
+
+
 def test_history_merge_adds_only_new_versions(spark, small_dir, scratch):
     customers = read_table(spark, small_dir, "customers")
     root = f"{scratch}/history"
